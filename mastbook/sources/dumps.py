@@ -1,7 +1,7 @@
 """Choosing dumps from a source's file listing, and reading their lines as records."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -15,6 +15,7 @@ from mastbook.functions.dump_format import (
     split_fields,
     tech_in_name,
 )
+from mastbook.functions.radio import mapped
 from mastbook.operators.frames import with_costly_columns
 from mastbook.operators.line_counts import lines_per_file
 from mastbook.schemas import CELL_TABLES, COUNTERPARTS, TECHNOLOGIES, Table
@@ -97,21 +98,15 @@ class Dumps:
 
     def newest(self) -> "Dumps":
         """The newest file of each technology."""
-        return self.where(F.col("is_newest")).announced(f"dated after {TOO_OLD}")
+        return self._pick(F.col("is_newest"), lambda _: f"dated after {TOO_OLD}")
 
     def dated(self, day: date) -> "Dumps":
         """The file of each technology that stands for a day."""
-        return self.primary().where(F.col("dump_date") == day).announced(f"dated {day}")
+        return self.primary()._pick(F.col("dump_date") == day, lambda _: f"dated {day}")
 
-    def announced(self, wanted: str) -> "Dumps":
-        """Log the file that a choice of one per technology opens, or that there is none."""
-        opened = {file.tech: file.file_name for file in self.files.head(len(self.technologies))}
-        for tech in self.technologies:
-            if tech in opened:
-                log.info("opening the %s dump %s", tech, opened[tech])
-            else:
-                log.warning("there is no %s dump %s", tech, wanted)
-        return self
+    def named(self, names: Mapping[str, str]) -> "Dumps":
+        """The file of each technology that has the name given for it."""
+        return self._pick(F.col("file_name") == mapped("tech", names), lambda t: f"named {names[t]}")
 
     def lines(self) -> DataFrame:
         """The lines as delivered, headers too, with their file's ``tech`` and ``dump_date``."""
@@ -149,7 +144,7 @@ class Dumps:
         """The valid records, typed, after ``tech``, ``file_id``, ``dump_date`` and ``line_no``.
 
         The files of one technology have the columns of its cell table, by default all of them.
-        Those of both technologies have the columns of ``COUNTERPARTS``.
+        Those of both technologies have the columns of ``COUNTERPARTS``, as text.
         """
         checked = self.checked(once)
         if len(self.technologies) == 1:
@@ -164,8 +159,19 @@ class Dumps:
             for tech in self.technologies
         }
 
+    def _pick(self, condition: Column, wanted: Callable[[str], str]) -> "Dumps":
+        """Choose a file per technology, and log which is opened or that there is none."""
+        picked = self.where(condition)
+        for tech in self.technologies:
+            if file := picked.of(tech).files.first():
+                log.info("opening the %s dump %s", tech, file.file_name)
+            else:
+                log.warning("there is no %s dump %s", tech, wanted(tech))
+        return picked
+
     def _counterpart(self, name: str, fields: Column) -> Column:
-        values = {tech: field_value(tech, own, fields) for tech, own in COUNTERPARTS[name].items()}
+        own_names = COUNTERPARTS[name].items()
+        values = {tech: field_value(tech, own, fields).cast("string") for tech, own in own_names}
         return self._by_tech(values).alias(name)
 
     def _by_tech(self, values: dict[str, Column]) -> Column:

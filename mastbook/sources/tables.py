@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from mastbook.schemas import ACTUAL, SCHEMAS, SETTINGS_TABLES, Table
+from mastbook.schemas import ACTUAL, DUMP_TABLES, SCHEMAS, SETTINGS_TABLES, Table
 
 
 class SchemaMismatch(ValueError):
@@ -83,6 +83,35 @@ class ParquetSource(Source):
         return reader.parquet(f"{self.folder}/{{{table}}}.parquet")
 
 
+@dataclass(frozen=True)
+class CombinedSource(Source):
+    """Takes the configuration tables from one source and the dumps from another."""
+
+    configuration: Source
+    dumps: Source
+
+    def read(self, table: Table) -> DataFrame:
+        return self._holder(table).read(table)
+
+    def stored_schema(self, table: Table) -> StructType:
+        return self._holder(table).stored_schema(table)
+
+    def stream(self, table: Table) -> DataFrame:
+        return self._holder(table).stream(table)
+
+    def actual(self, table: Table) -> DataFrame:
+        return self._holder(table).actual(table)
+
+    def dump_lines(self, file_ids: Sequence[int]) -> DataFrame:
+        return self.dumps.dump_lines(file_ids)
+
+    def check(self, table: Table) -> None:
+        self._holder(table).check(table)
+
+    def _holder(self, table: Table) -> Source:
+        return self.dumps if table in DUMP_TABLES else self.configuration
+
+
 SourceLike = Source | str
 
 
