@@ -157,7 +157,8 @@ def _pair(text: str) -> tuple[str, str]:
 def _typed(text: str, kind: type) -> object:
     if get_origin(kind) is Sequence:
         return [_typed(item, *get_args(kind)) for item in text.split(",")]
-    return _PARSERS.get(kind, str)(text)
+    plain, *_ = get_args(kind) or [kind]
+    return _PARSERS.get(plain, str)(text)
 
 
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:

@@ -41,8 +41,10 @@ JOBS = {
         report_tables.dump_hardware_summary,
         export.site_report_export,
         export.offline_report_export,
+        export.chosen_report_export,
         lookup.site_lookup_by_source,
         pull.live_pull_and_save,
+        pull.saved_dump_check,
         dump_checks.dump_catalog,
         dump_checks.dump_line_rejects,
         dump_checks.dump_completeness_check,
@@ -56,6 +58,7 @@ JOBS = {
         changes.module_swaps,
         drift.live_drift,
         registers.cell_history,
+        registers.cell_settings_on_date,
         registers.station_registry_upsert,
         registers.approx_archive_counts,
         merge.merge_loss_audit,

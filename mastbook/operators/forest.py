@@ -47,10 +47,11 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     each shuffle, so no object is ever paired with all of its descendants.
     """
     sums = [F.sum(name).alias(name) for name in weights]
+    one_step = F.lit(1).cast("bigint")
     families = nodes.groupBy(F.col("parent").alias("gid")).agg(
-        F.count("*").alias("children"), F.lit(1).cast("bigint").alias("height"), *sums
+        F.count("*").alias("children"), one_step.alias("height"), *sums
     )
-    links = nodes.select("gid", F.col("parent").alias("next"), F.lit(1).cast("bigint").alias("span"))
+    links = nodes.select("gid", F.col("parent").alias("next"), one_step.alias("span"))
 
     def hand_up(totals: DataFrame) -> DataFrame:
         """Totals cover the families less than ``span`` steps down; ``next`` is that far up."""

@@ -33,6 +33,11 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the rest."""
     with ThreadPoolExecutor() as pool:

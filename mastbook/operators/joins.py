@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastbook.operators.frames import shuffle_partitions
+
 ROWS_PER_SALT = 256
 
 
@@ -42,7 +44,7 @@ def salted_join(
     repeated = lookup(right, hot_keys, keys).select(
         *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    # A stated number of partitions keeps Spark from merging them for their small input.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted_key = [*keys, "_salt"]
-    return dealt.repartition(partitions, *salted_key).join(repeated, salted_key).drop("_salt")
+    # A stated number of partitions keeps Spark from merging them for their small input.
+    spread = dealt.repartition(shuffle_partitions(left), *salted_key)
+    return spread.join(repeated, salted_key).drop("_salt")

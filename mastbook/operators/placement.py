@@ -5,7 +5,9 @@ the dictionary, by far the largest table. Any number of settings tables are ther
 placed with a single join.
 """
 
+import operator
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +41,11 @@ def place(
     others by a ``reason``.
     """
     rows = stack(frame.withColumn("table_name", F.lit(table)) for table, frame in settings.items())
-    pairs = rows.join(
-        objects, F.col("obj_gid") == F.col("co_gid"), "left" if keep_rejects else "inner"
-    )
+    same_object = F.col("obj_gid") == F.col("co_gid")
+    if keep_rejects:
+        pairs = rows.join(objects, same_object, "left")
+    else:
+        pairs = rows.join(objects.where(_might_serve(settings)), same_object)
     numbered = with_costly_columns(
         pairs, station=_number(STATION_TAGS, settings), cell=_number(CELL_TAGS, settings)
     )
@@ -58,6 +62,14 @@ def place(
     return numbered.withColumn("reason", reason)
 
 
+def _might_serve(tables: Iterable[Table]) -> Column:
+    """A cheap test that keeps the paths which none of the tables could use out of the shuffle."""
+    rarest_tags = {CELL_TAGS.get(table) or STATION_TAGS.get(table) for table in tables}
+    if None in rarest_tags:
+        return F.lit(True)
+    return reduce(operator.or_, [F.col("co_dn").contains(f"{tag}-") for tag in sorted(rarest_tags)])
+
+
 def _comes_from(tables: Iterable[Table]) -> Column:
     return F.col("table_name").isin(sorted(table.value for table in tables))
 

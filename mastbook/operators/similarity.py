@@ -2,18 +2,21 @@
 
 Sets are sorted by a MinHash signature. Two sets share each further hash with a probability equal to
 their Jaccard similarity, so the sets that share the longest beginning with one, its likeliest
-neighbours, end up right beside it (Bawa et al., "LSH Forest", 2005). Several independent orderings
-make up for bad luck in one. The work per ordering is a sort, however many sets are alike.
+neighbours, end up right beside it (Bawa et al., "LSH Forest", 2005). Several orderings make up for
+bad luck in one. Every set takes part in each, and the work is a sort however many sets are alike.
 """
 
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mastbook.operators.frames import shuffle_partitions
 from mastbook.storage.scratch import staged
 
-SIGNATURE_LENGTH = 8
+# A signature is one number, made of this many hashes of this many bits each.
+_HASHES, _BITS = 7, 9
 
 # Neighbours aren't compared across the cut between two sorted pieces, so pieces are kept long.
 _SHORTEST_PIECE = 5_000
@@ -27,42 +30,69 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
 
 def orderings_for(sets: int) -> int:
     """How many orderings to search. The more sets there are, the more compete for a place."""
-    return max(16, math.ceil(4 * sets**0.2))
+    return max(32, math.ceil(6 * sets**0.2))
 
 
 def nearest_sets(sets: DataFrame, key: str, members: str) -> DataFrame:
     """Add to each row the ``neighbour`` found for its set, and their exact ``similarity``.
 
-    ``members`` is a sorted, non-empty array without repeats. A row without a neighbour, such as the
-    only one, has similarity 0.
+    ``key`` is unique, and ``members`` is a sorted, non-empty array without repeats. A row without a
+    neighbour, such as the only one, has similarity 0.
     """
-    sets = staged(sets.select(key, members))
+    sets = staged(sets)
+    pairs = _side_by_side(sets, key, members)
+    for side in ("low", "high"):
+        pairs = pairs.join(sets.select(key, members).toDF(side, f"{side}_members"), side)
+    ends = [
+        F.struct(F.col(one).alias(key), F.col(other).alias("neighbour"))
+        for one, other in (("low", "high"), ("high", "low"))
+    ]
+    scored = pairs.select("low", "high", jaccard("low_members", "high_members").alias("similarity"))
+    best = (
+        scored.select(F.inline(F.array(*ends)), "similarity")
+        .groupBy(key)
+        .agg(F.max(F.struct("similarity", "neighbour")).alias("best"))
+        .select(key, "best.neighbour", "best.similarity")
+    )
+    return sets.join(best, key, "left").fillna(0, ["similarity"])
+
+
+def _side_by_side(sets: DataFrame, key: str, members: str) -> DataFrame:
+    """The keys, ``low`` and ``high``, of the sets that are adjacent in some ordering."""
     count = sets.count()
     orderings = orderings_for(count)
-    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = max(1, min(partitions, count * orderings // _SHORTEST_PIECE))
+    pieces = max(1, min(shuffle_partitions(sets), count * orderings // _SHORTEST_PIECE))
 
-    def min_hash(position: Column) -> Column:
-        hashes = F.transform(members, lambda member: F.xxhash64(member, "ordering", position))
-        return F.array_min(hashes)
+    # All orderings draw on one pool of hashes, each starting with a different one.
+    generator = random.Random(0)
+    draws = [
+        [first, *generator.sample([n for n in range(orderings) if n != first], _HASHES - 1)]
+        for first in range(orderings)
+    ]
 
+    def min_hash(seed: Column) -> Column:
+        least = F.array_min(F.transform(members, lambda member: F.xxhash64(member, seed)))
+        return F.pmod(least, 2**_BITS)
+
+    def signature(draw: Column) -> Column:
+        start = F.lit(0).cast("bigint")
+        return F.aggregate(draw, start, lambda head, n: head * 2**_BITS + F.get("pool", n))
+
+    pool = F.transform(F.sequence(F.lit(1), F.lit(orderings)), min_hash)
+    signatures = F.transform(F.from_json(F.lit(str(draws)), "array<array<int>>"), signature)
     # Equal sets sort together by their own hash, and the key then lets a run of them be cut.
-    signature = F.array_append(
-        F.transform(F.sequence(F.lit(1), F.lit(SIGNATURE_LENGTH)), min_hash), F.xxhash64(members)
-    )
+    order = ["signature", "whole", key]
     placed = (
         sets.repartition(pieces, key)
-        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .withColumn("signature", signature)
-        .repartitionByRange(pieces, "ordering", "signature", key)
+        .select(key, F.hash(members).alias("whole"), pool.alias("pool"))
+        .select(key, "whole", F.posexplode(signatures).alias("ordering", "signature"))
+        .repartitionByRange(pieces, "ordering", *order)
         .withColumn("piece", F.spark_partition_id())
     )
-    in_order = Window.partitionBy("piece", "ordering").orderBy("signature", key)
-    row = F.struct(key, members)
-    beside = F.array(F.lag(row).over(in_order), F.lead(row).over(in_order))
-    pairs = placed.withColumn("beside", beside).select(key, members, F.explode("beside").alias("b"))
-    match = F.struct(jaccard(members, f"b.{members}").alias("similarity"), F.col(f"b.{key}"))
-    best = F.max(F.when(F.isnotnull("b"), match))
-    return pairs.groupBy(key, F.size(members).alias("size")).agg(
-        best[key].alias("neighbour"), F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity")
+    before = F.lag(key).over(Window.partitionBy("piece", "ordering").orderBy(*order))
+    return (
+        placed.withColumn("before", before)
+        .where(F.isnotnull("before"))
+        .select(F.least(key, "before").alias("low"), F.greatest(key, "before").alias("high"))
+        .distinct()
     )

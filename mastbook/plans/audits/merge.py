@@ -14,7 +14,8 @@ def merge_loss_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The LTE cells that drop out of the wide table, and for lack of what."""
     network = read_network(spark, source, WIDE_TABLES)
     cells = network.lte_cells().groupBy("CELLID").agg(F.count("*").alias("lost_rows"))
-    cells = cells.join(network.antennas(), "CELLID", "left").withColumn("MRBTS", station_of("CELLID"))
+    cells = cells.join(network.antennas(), "CELLID", "left")
+    cells = cells.withColumn("MRBTS", station_of("CELLID"))
     counts = {"no_modules": "module_rows", "no_sharing": "sharing_rows", "no_ip": "ip_rows"}
     audited = lookup(cells, network.equipment_counts(), ["MRBTS"]).select(
         "CELLID",

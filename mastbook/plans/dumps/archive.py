@@ -76,8 +76,7 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store(spark: SparkSession, folder: str, dumps: Dumps) -> None:
     """Write all the dumps as drafts, one job per table, then publish them date by date."""
-    rejects = dumps.rejects().distinct()
-    rejects = rejects.join(dumps.files.select("file_id", "tech", "dump_date"), "file_id")
+    rejects = dumps.rejects().join(dumps.files.select("file_id", "tech", "dump_date"), "file_id")
     writers = {LINE_QUARANTINE: rejects.write.partitionBy("tech", "dump_date")}
     for tech, table in HISTORY_TABLES.items():
         records = dumps.of(tech).records(once=True).drop("tech", "file_id")
@@ -85,7 +84,7 @@ def _store(spark: SparkSession, folder: str, dumps: Dumps) -> None:
 
     with drafting(spark, folder) as draft:
         together(spark, [partial(writers[table].parquet, f"{draft}/{table}") for table in writers])
-        for file in dumps.files.coalesce(1).toLocalIterator():
+        for file in dumps.files.collect():
             for table in (HISTORY_TABLES[file.tech], f"{LINE_QUARANTINE}/tech={file.tech}"):
                 partition = f"{table}/dump_date={file.dump_date}"
                 # A dump without such rows gets an empty folder, which replaces any earlier rows.

@@ -19,7 +19,7 @@ def load_pending(
     loads: int = 1,
     again: Collection[date] = (),
 ) -> None:
-    """Call ``take_in`` for the dumps that ``folder`` hasn't had yet, split into some loads.
+    """Call ``take_in`` for the primary dumps that ``folder`` hasn't had yet, in some loads.
 
     Each finished load leaves a receipt per dump. A dump that has since grown or been delivered anew
     no longer matches its receipt, and is pending like those of the dates in ``again``. A load that
@@ -27,14 +27,11 @@ def load_pending(
     """
     spark = dumps.files.sparkSession
     receipt = F.concat_ws("_", "tech", "dump_date", F.unix_micros("modified_at"), "line_count")
-    listing = dumps.with_line_counts().withColumn("receipt", receipt).coalesce(1)
-    listing = listing.sortWithinPartitions("modified_at", "file_id")
+    # A technology has one primary dump per date, so this list doesn't grow with the network.
+    listing = dumps.primary().with_line_counts().withColumn("receipt", receipt).collect()
     receipts = set(names_in(spark, f"{folder}/{RECEIPTS}"))
-    pending = [
-        file
-        for file in listing.toLocalIterator()
-        if file.receipt not in receipts or file.dump_date in again
-    ]
+    pending = [file for file in listing if file.receipt not in receipts or file.dump_date in again]
+    pending.sort(key=lambda file: (file.modified_at, file.file_id))
     size = max(1, math.ceil(len(pending) / loads))
     for start in range(0, len(pending), size):
         load = pending[start : start + size]

@@ -4,6 +4,8 @@ Each stored row keeps the dump dates on which it was seen. That is all a merge n
 late dump, or to see a dump twice without counting it twice, so no earlier dump is ever read again.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,8 @@ from mastbook.sources.tables import SourceLike
 from mastbook.storage.keyed_table import KeyedTable
 from mastbook.storage.scratch import output_folder
 
+EXAMPLE_DAY = date(2018, 2, 10)
+
 VERSIONED_SETTINGS = ("FreqBW", "phyCellId", "pMax", "dlMimoMode", "TXRX")
 
 HISTORY_SCHEMA = """
@@ -42,14 +46,36 @@ def cell_history(
     A version holds from ``valid_from`` until just before ``valid_to``. A dump that lacks the cell
     neither ends nor starts one.
     """
+    return _updated_history(spark, source, folder, loads).read().drop("seen_on")
+
+
+def cell_settings_on_date(
+    spark: SparkSession, source: SourceLike, folder: str | None = None, day: date = EXAMPLE_DAY
+) -> DataFrame:
+    """Each LTE cell's radio settings as last known on a day, such as that of an old drive test.
+
+    ``confirmed_on`` is the latest dump up to that day that shows the cell. The stored history is
+    brought up to date first.
+    """
+    versions = _updated_history(spark, source, folder, loads=1).read()
+    in_force = (F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day))
+    confirmed_on = F.array_max(F.filter("seen_on", lambda seen: seen <= day)).alias("confirmed_on")
+    return versions.where(in_force).select(
+        "CELLID", "valid_from", confirmed_on, *VERSIONED_SETTINGS
+    )
+
+
+def _updated_history(
+    spark: SparkSession, source: SourceLike, folder: str | None, loads: int
+) -> KeyedTable:
     path = f"{output_folder(spark, folder, 'cell_history')}/cell_history"
     history = KeyedTable(spark, path, StructType.fromDDL(HISTORY_SCHEMA), ["CELLID"])
 
     def take_in(dumps: Dumps) -> None:
         history.replace(merge_versions(history.read(), states(dumps, "CELLID", VERSIONED_SETTINGS)))
 
-    load_pending(Dumps.open(spark, source).of(LTE).primary(), path, take_in, loads)
-    return history.read().drop("seen_on")
+    load_pending(Dumps.open(spark, source).of(LTE), path, take_in, loads)
+    return history
 
 
 def merge_versions(history: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -94,7 +120,7 @@ def station_registry_upsert(
     def take_in(dumps: Dumps) -> None:
         registry.replace(merge_stations(registry.read(), dumps.records("station", "Site", "IP")))
 
-    load_pending(Dumps.open(spark, source).primary(), path, take_in, loads)
+    load_pending(Dumps.open(spark, source), path, take_in, loads)
     return registry.read().drop("seen_on")
 
 
@@ -143,9 +169,10 @@ def approx_archive_counts(
             F.hll_sketch_agg(column, SKETCH_BITS).alias(name)
             for name, column in SKETCHED_COLUMNS.items()
         ]
-        summaries.replace(records.groupBy("dump_date").agg(F.count("*").alias("records"), *sketches))
+        by_dump = records.groupBy("dump_date")
+        summaries.replace(by_dump.agg(F.count("*").alias("records"), *sketches))
 
-    load_pending(Dumps.open(spark, source).of(LTE).primary(), path, take_in)
+    load_pending(Dumps.open(spark, source).of(LTE), path, take_in)
     periods = F.explode(F.array(F.date_format("dump_date", "yyyy-MM"), F.lit("all")))
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in SKETCHED_COLUMNS]
     by_period = summaries.read().withColumn("period", periods).groupBy("period")

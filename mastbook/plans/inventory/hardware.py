@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from mastbook.codebooks import UNKNOWN_PRODUCT
 from mastbook.functions.radio import layer_names
 from mastbook.functions.text import commonest
+from mastbook.operators.frames import shuffle_partitions
 from mastbook.operators.joins import lookup
 from mastbook.plans.cells.network import HARDWARE_TABLES, read_network
 from mastbook.sources.tables import SourceLike
@@ -64,9 +65,9 @@ def module_combinations(
     if needed > stations:
         found = kits.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
-        # The miner takes a share and rounds up; half a station less makes that land on ``needed``.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        miner = FPGrowth(minSupport=(needed - 0.5) / stations, numPartitions=partitions)
+        # The miner takes the ceiling of a share; half a station less makes that ``needed``.
+        share = (needed - 0.5) / stations
+        miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(kits))
         found = miner.fit(kits).freqItemsets
     return found.select(
         F.array_join(F.sort_array("items"), " + ").alias("products"),

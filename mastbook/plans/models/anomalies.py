@@ -75,30 +75,46 @@ def learn_tree(rows: DataFrame, attributes: Sequence[str]) -> dict[str, str | No
 
 
 def surprise(rows: DataFrame, tree: Mapping[str, str | None]) -> DataFrame:
-    """Add to distinct rows their ``score`` under the tree, and its largest part.
+    """Add to each row its ``score`` under the tree, and the largest part of that.
 
     Each row is judged by the other rows alone, so a one-off doesn't vouch for itself.
     """
-    readings = rows.select("*", F.inline(_readings(tree.items())))
-    counts = staged(readings.groupBy(*_READING).count())
-    model = counts
-    for name, keys in (("of_value", ["value"]), ("of_given", ["given_value"]), ("of_all", [])):
-        totals = counts.groupBy("parameter", *keys).agg(F.sum("count").alias(name))
-        model = lookup(model, totals, ["parameter", *keys])
-    chance = (F.col("count") - 1 + F.col("of_value") / F.col("of_all")) / F.col("of_given")
-    model = staged(model.select(*_READING, "count", (-F.log2(chance)).alias("bits")))
-    usual = F.sum(F.col("bits") * F.col("count")) / F.sum("count")
-    model = lookup(model, model.groupBy("parameter").agg(usual.alias("usual")), ["parameter"])
-
-    excess = F.col("bits") - F.col("usual")
-    context = F.concat("given", F.lit("="), F.coalesce("given_value", F.lit("")))
-    largest = F.max(F.struct(excess, "parameter", "value", context.alias("context")))
-    return lookup(readings, model, _READING).groupBy(*rows.columns).agg(
-        F.round(F.sum(excess), 6).alias("score"),
-        largest["parameter"].alias("unusual_parameter"),
-        largest["value"].alias("unusual_value"),
-        largest["context"].alias("unusual_given"),
-    )
+    model = staged(_excess_bits(rows, tree))
+    scored, parts = rows, []
+    for name, given in tree.items():
+        keys = {"value": name, "given_value": given} if given else {"value": name}
+        own = model.where(F.col("parameter") == name).select(*keys, "excess")
+        scored = lookup(scored, own.toDF(*keys.values(), f"_{name}"), list(keys.values()))
+        context = F.concat_ws("=", F.lit(given), given) if given else F.lit(None).cast("string")
+        parts.append(
+            F.struct(
+                F.col(f"_{name}").alias("excess"),
+                F.lit(name).alias("unusual_parameter"),
+                F.col(name).alias("unusual_value"),
+                context.alias("unusual_given"),
+            )
+        )
+    score = F.round(sum(F.col(f"_{name}") for name in tree), 6)
+    scored = scored.select(*rows.columns, score.alias("score"), F.greatest(*parts).alias("largest"))
+    return scored.select(*rows.columns, "score", "largest.*").drop("excess")
+
+
+def _excess_bits(rows: DataFrame, tree: Mapping[str, str | None]) -> DataFrame:
+    """For each value and given value, its bits beyond the average of its attribute."""
+
+    def with_total(table: DataFrame, total: Column, *keys: str) -> DataFrame:
+        return lookup(table, counts.groupBy("parameter", *keys).agg(total), ["parameter", *keys])
+
+    count = F.col("count")
+    counts = staged(rows.select(F.inline(_readings(tree.items()))).groupBy(*_READING).count())
+    model = with_total(counts, F.sum(count).alias("of_value"), "value")
+    model = with_total(model, F.sum(count).alias("of_given"), "given_value")
+    model = with_total(model, F.sum(count).alias("of_all"))
+    chance = (count - 1 + F.col("of_value") / F.col("of_all")) / F.col("of_given")
+    model = model.withColumn("bits", -F.log2(chance))
+    usual = (F.sum(F.col("bits") * count) / F.sum(count)).alias("usual")
+    model = lookup(model, model.groupBy("parameter").agg(usual), ["parameter"])
+    return model.select(*_READING, (F.col("bits") - F.col("usual")).alias("excess"))
 
 
 def _readings(pairs: Iterable[tuple[str, str | None]]) -> Column:

@@ -1,5 +1,7 @@
 """Grouping sites into a few types by the layers that they carry."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,13 @@ POSSIBLE_PATTERNS = 2 ** len(LAYERS)
 RANDOM_STARTS = 20
 
 
+class Grouping(NamedTuple):
+    """Each point's group, and its squared distance from the group's weighted mean."""
+
+    groups: np.ndarray
+    distances: np.ndarray
+
+
 def site_archetypes(spark: SparkSession, source: SourceLike, types: int = 5) -> DataFrame:
     """Each site's layer ``pattern``, its k-means ``archetype`` and its squared distance from that.
 
@@ -43,22 +52,22 @@ def site_archetypes(spark: SparkSession, source: SourceLike, types: int = 5) ->
     )
 
 
-def weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Each distinct point's group, and its squared distance from the group's weighted mean.
+def weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int) -> Grouping:
+    """Divide distinct, weighted points into at most ``k`` groups.
 
     The best of several starts wins. One start is the first ``k`` points, so the result is never
     worse than using those as centres.
     """
     if len(points) <= k:
-        return np.arange(len(points)), np.zeros(len(points))
+        return Grouping(np.arange(len(points)), np.zeros(len(points)))
     random = np.random.default_rng(0)
     chances = weights / weights.sum()
     starts = [random.choice(len(points), k, replace=False, p=chances) for _ in range(RANDOM_STARTS)]
     outcomes = [_descend(points, weights, points[start]) for start in [np.arange(k), *starts]]
-    return min(outcomes, key=lambda outcome: outcome[1] @ weights)
+    return min(outcomes, key=lambda outcome: outcome.distances @ weights)
 
 
-def _descend(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+def _descend(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> Grouping:
     """Lloyd's iteration, for as long as it lowers the weighted sum of distances."""
     cost = np.inf
     while True:
@@ -68,5 +77,5 @@ def _descend(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tu
             centres[group] = np.average(points[inside], axis=0, weights=weights[inside])
         distances = ((points - centres[groups]) ** 2).sum(axis=1)
         if distances @ weights >= cost:
-            return groups, distances
+            return Grouping(groups, distances)
         cost = distances @ weights

@@ -24,7 +24,7 @@ def similar_stations(spark: SparkSession, source: SourceLike) -> DataFrame:
     stations = features.dropna().groupBy("MRBTS").agg(feature_ids.alias("features"))
     return nearest_sets(stations, "MRBTS", "features").select(
         "MRBTS",
-        F.col("size").cast("bigint").alias("feature_count"),
+        F.size("features").cast("bigint").alias("feature_count"),
         F.col("neighbour").alias("similar_station"),
         "similarity",
     )

@@ -1,12 +1,14 @@
--- The rows with a site of both cell tables in one layout: live, newest and of each dump date.
--- uses: lte_wide, umts_cells, lte_records, umts_records
+-- The rows with a site of both cell tables in one layout: live, newest, chosen and by dump date.
+-- uses: lte_wide, umts_cells, lte_records, umts_records, dump_reload_chosen
 WITH lte AS (
     SELECT 'live' AS source, * FROM lte_wide
     UNION ALL BY NAME SELECT 'newest' AS source, * FROM lte_records WHERE is_newest
+    UNION ALL BY NAME SELECT 'chosen' AS source, * FROM dump_reload_chosen WHERE tech = 'LTE'
     UNION ALL BY NAME SELECT dump_date::VARCHAR AS source, * FROM lte_records WHERE is_primary
 ), umts AS (
     SELECT 'live' AS source, * FROM umts_cells
     UNION ALL BY NAME SELECT 'newest' AS source, * FROM umts_records WHERE is_newest
+    UNION ALL BY NAME SELECT 'chosen' AS source, * FROM dump_reload_chosen WHERE tech = '3G'
     UNION ALL BY NAME SELECT dump_date::VARCHAR AS source, * FROM umts_records WHERE is_primary
 )
 SELECT source, 'LTE' AS tech, MRBTS AS station, Site, CellName AS sector_name,

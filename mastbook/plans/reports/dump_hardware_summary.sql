@@ -1,13 +1,2 @@
--- uses: lte_dump_newest
-SELECT Site, Layer,
-    (row_number() OVER (PARTITION BY Site ORDER BY Layer))::INTEGER AS layer_no,
-    count(ID) AS ID,
-    array_to_string(list_sort(list(DISTINCT coalesce(RMOD, 'nan'))), ', ') AS RMOD,
-    array_to_string(list_sort(list(DISTINCT coalesce(Rfsharing, 'nan'))), ', ') AS Rfsharing,
-    array_to_string(list_sort(list(DISTINCT coalesce(TXRX, 'nan'))), ', ') AS TXRX,
-    array_to_string(list_sort(list(DISTINCT coalesce(dlMimoMode, 'nan'))), ', ') AS dlMimoMode,
-    array_to_string(list_sort(list(DISTINCT coalesce(pMax::VARCHAR, 'nan'))), ', ') AS pMax,
-    array_to_string(list_sort(list(DISTINCT coalesce(FreqBW, 'nan'))), ', ') AS FreqBW
-FROM lte_dump_newest
-WHERE Site IS NOT NULL AND Layer IS NOT NULL
-GROUP BY Site, Layer
+-- uses: observed_hardware
+SELECT * EXCLUDE (source) FROM observed_hardware WHERE source = 'newest'

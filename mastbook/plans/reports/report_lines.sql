@@ -1,11 +1,11 @@
 -- The numbered lines of the three reports, by origin.
--- uses: cells_by_origin, site_hardware_summary, dump_hardware_summary
+-- uses: cells_by_origin, site_hardware_summary, observed_hardware
 WITH hardware AS (
     SELECT 'live' AS source, * FROM site_hardware_summary
     UNION ALL
-    SELECT 'newest', * FROM dump_hardware_summary
+    SELECT * FROM observed_hardware
 ), cells AS (
-    FROM cells_by_origin WHERE source IN ('live', 'newest')
+    FROM cells_by_origin WHERE source IN ('live', 'newest', 'chosen')
 ), report_rows AS (
     SELECT DISTINCT source, Site, 'ips' AS report, if(tech = 'LTE', 0, 1) AS block, [IP] AS fields
     FROM cells

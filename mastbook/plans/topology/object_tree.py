@@ -13,7 +13,7 @@ from mastbook.storage.scratch import staged
 def object_tree_depth(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Trace every object to its root, exposing branches on a missing parent or in a circle."""
     objects = open_source(spark, source).read(Table.OBJECTS)
-    nodes = objects.groupBy(F.col("co_gid").alias("gid")).agg(F.min("co_parent_gid").alias("parent"))
+    nodes = objects.groupBy("co_gid").agg(F.min("co_parent_gid")).toDF("gid", "parent")
     return trace_to_top(staged(nodes)).withColumnsRenamed({"gid": "co_gid", "top": "top_gid"})
 
 

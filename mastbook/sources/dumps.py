@@ -47,16 +47,24 @@ def catalog(listing: DataFrame, too_old: date = TOO_OLD) -> DataFrame:
     )
 
 
-def bad_lines(checked: DataFrame) -> DataFrame:
-    """The rejected ones among checked lines, with their reason."""
-    return checked.where(F.isnotnull("reason")).select("file_id", "line_no", "reason", "line")
+def check_lines(lines: DataFrame, technologies: Sequence[str] = TECHNOLOGIES) -> DataFrame:
+    """Add to lines of the given technologies their ``fields`` and any ``reason`` to reject them."""
+    line, fields = F.col("line"), F.col("fields")
+    reason = _by_tech({tech: line_fault(tech, line, fields) for tech in technologies})
+    return with_costly_columns(lines, fields=split_fields(line)).withColumn("reason", reason)
 
 
-def typed_records(checked: DataFrame, tech: str, columns: Sequence[str] = ()) -> DataFrame:
-    """A technology's valid records among checked lines, with some or all of its columns."""
+def bad_lines(lines: DataFrame, technologies: Sequence[str] = TECHNOLOGIES) -> DataFrame:
+    """The bad ones among lines of the given technologies, each once, with their reason."""
+    bad = check_lines(lines, technologies).where(F.isnotnull("reason"))
+    return bad.select("file_id", "line_no", "reason", "line").distinct()
+
+
+def typed_records(lines: DataFrame, tech: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The valid records among lines of one technology, with some or all of its columns."""
     fields = F.col("fields")
     values = [field_value(tech, n, fields).alias(n) for n in columns or CELL_TABLES[tech].names]
-    return checked.where((F.col("tech") == tech) & F.isnull("reason")).select(*_ORIGIN, *values)
+    return check_lines(lines, [tech]).where(F.isnull("reason")).select(*_ORIGIN, *values)
 
 
 @dataclass(frozen=True)
@@ -106,7 +114,8 @@ class Dumps:
 
     def named(self, names: Mapping[str, str]) -> "Dumps":
         """The file of each technology that has the name given for it."""
-        return self._pick(F.col("file_name") == mapped("tech", names), lambda t: f"named {names[t]}")
+        has_name = F.col("file_name") == mapped("tech", names)
+        return self._pick(has_name, lambda tech: f"named {names[tech]}")
 
     def lines(self) -> DataFrame:
         """The lines as delivered, headers too, with their file's ``tech`` and ``dump_date``."""
@@ -124,33 +133,28 @@ class Dumps:
         counts = lines_per_file(self.lines(), line_count=F.col("line_no") > 0)
         return self.files.join(counts, "file_id", "left").fillna(0, ["line_count"])
 
-    def checked(self, once: bool = False) -> DataFrame:
-        """The lines below the headers, with their ``fields`` and the ``reason`` to reject them.
-
-        Dropping second deliveries shuffles every line, so it is done only if ``once`` asks for it.
-        Most jobs aggregate in ways that repeats can't disturb.
-        """
-        lines = self.lines().where(F.col("line_no") > 0)
-        line, fields = F.col("line"), F.col("fields")
-        split = with_costly_columns(lines.distinct() if once else lines, fields=split_fields(line))
-        reason = self._by_tech({tech: line_fault(tech, line, fields) for tech in self.technologies})
-        return split.withColumn("reason", reason)
+    def body(self) -> DataFrame:
+        """The lines below the headers, as delivered."""
+        return self.lines().where(F.col("line_no") > 0)
 
     def rejects(self) -> DataFrame:
-        """The bad lines as delivered, with their reason."""
-        return bad_lines(self.checked())
+        """The bad lines, each once, with their reason."""
+        return bad_lines(self.body(), self.technologies)
 
     def records(self, *columns: str, once: bool = False) -> DataFrame:
         """The valid records, typed, after ``tech``, ``file_id``, ``dump_date`` and ``line_no``.
 
         The files of one technology have the columns of its cell table, by default all of them.
         Those of both technologies have the columns of ``COUNTERPARTS``, as text.
+
+        Dropping second deliveries shuffles every line, so it is done only if ``once`` asks for it.
+        Most jobs aggregate in ways that repeats can't disturb.
         """
-        checked = self.checked(once)
+        lines = self.body().distinct() if once else self.body()
         if len(self.technologies) == 1:
-            return typed_records(checked, self.technologies[0], columns)
-        values = [self._counterpart(name, F.col("fields")) for name in columns or COUNTERPARTS]
-        return checked.where(F.isnull("reason")).select(*_ORIGIN, *values)
+            return typed_records(lines, self.technologies[0], columns)
+        values = map(_counterpart, columns or COUNTERPARTS)
+        return check_lines(lines).where(F.isnull("reason")).select(*_ORIGIN, *values)
 
     def cell_tables(self) -> dict[str, DataFrame]:
         """The records of each technology, in the same schemas as the live cell tables."""
@@ -169,14 +173,16 @@ class Dumps:
                 log.warning("there is no %s dump %s", tech, wanted(tech))
         return picked
 
-    def _counterpart(self, name: str, fields: Column) -> Column:
-        own_names = COUNTERPARTS[name].items()
-        values = {tech: field_value(tech, own, fields).cast("string") for tech, own in own_names}
-        return self._by_tech(values).alias(name)
-
-    def _by_tech(self, values: dict[str, Column]) -> Column:
-        first, *others = self.technologies
-        value = values[first]
-        for tech in others:
-            value = F.when(F.col("tech") == tech, values[tech]).otherwise(value)
-        return value
+
+def _counterpart(name: str) -> Column:
+    fields, own_names = F.col("fields"), COUNTERPARTS[name].items()
+    values = {tech: field_value(tech, own, fields).cast("string") for tech, own in own_names}
+    return _by_tech(values).alias(name)
+
+
+def _by_tech(values: Mapping[str, Column]) -> Column:
+    """The value for the row's own technology, which must be among those given."""
+    (_, value), *others = values.items()
+    for tech, other in others:
+        value = F.when(F.col("tech") == tech, other).otherwise(value)
+    return value

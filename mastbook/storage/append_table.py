@@ -32,15 +32,13 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(*self._loads().values())
 
     def add(self, rows: DataFrame, within: Column) -> None:
-        """Store those of ``rows`` that are new.
+        """Store those of ``rows``, which must not repeat each other, that are new.
 
         ``within`` is a condition that all of ``rows`` meet. Only stored rows that meet it are
         compared, so the others can be skipped by their Parquet statistics.
         """
         loads = self._loads()
-        fresh = rows.select(*self.schema.names).distinct()
-        if loads:
-            fresh = fresh.join(self.read().where(within), self.keys, "left_anti")
+        fresh = rows.join(self.read().where(within), self.keys, "left_anti") if loads else rows
         number = max(loads, default=-1) + 1
         save_table(fresh.select(*self.schema.names), f"{self.path}/load={number}")
 

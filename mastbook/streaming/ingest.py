@@ -28,11 +28,11 @@ def stream_dump_ingest(
     """
     path = f"{output_folder(spark, folder, 'stream')}/ingest"
     dumps = Dumps.open(spark, source, streaming=True)
-    checked = dumps.checked()
-    routes = {name: partial(typed_records, tech=tech) for tech, name in RECORD_TABLES.items()}
+    lines = dumps.body()
+    routes = {name: partial(_records, tech) for tech, name in RECORD_TABLES.items()}
     routes[LINE_QUARANTINE] = bad_lines
     tables = {
-        name: AppendTable(spark, f"{path}/{name}", route(checked).schema, ["file_id", "line_no"])
+        name: AppendTable(spark, f"{path}/{name}", route(lines).schema, ["file_id", "line_no"])
         for name, route in routes.items()
     }
 
@@ -44,7 +44,7 @@ def stream_dump_ingest(
         finally:
             batch.unpersist()
 
-    drain(checked, path, write)
+    drain(lines, path, write)
 
     stored = stack(table.read() for table in tables.values())
     counts = stored.groupBy("file_id").agg(
@@ -53,3 +53,7 @@ def stream_dump_ingest(
         F.count_distinct("Site").alias("sites"),
     )
     return dumps.files.select("file_id", "tech", "dump_date").join(counts, "file_id")
+
+
+def _records(tech: str, lines: DataFrame) -> DataFrame:
+    return typed_records(lines.where(F.col("tech") == tech).distinct(), tech)

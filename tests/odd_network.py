@@ -13,7 +13,7 @@ from mastbook.schemas import LTE, UMTS, Table
 
 SITES = ["KV41207C", "ZZ00000X", "ZZ00000X", "KV00001A", "kv41207c", "AB01234C", "AB01234D"]
 ODD_NAMES = [None, "", "L", "NA", "nan", " LKV41207C", 'L"a",b\tc', "𝐋𝐊V4120Ö7C", "L￮", "L#\\N "]
-LINE_BREAKS = ["Lx\ny", "Lx\r\ny\r", "L\x00z "]
+LINE_BREAKS = ["Lx\ny", "Lx\r\ny\r", "L\x00z\u2028"]
 STATIONS = ["0042", "42", *map(str, range(100, 118))]
 CELL_NUMBERS = ["0", "1", "1", "01", "2", "2", "3", "10", "11", "12", "70", "110", "111", "9" * 20]
 ADDRESSES = ["10.0.0.1", "10.0.0.2", "0.0.0.0", " 10.0.0.1", "10.0.0.256", "10.00.0.1", "fd::1", ""]

@@ -70,7 +70,8 @@ def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in Table:
         path = Path(folder) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection
 
 

@@ -12,7 +12,7 @@ from mastbook.functions.dump_format import dump_name, header_line
 from mastbook.plans.dumps import archive
 from mastbook.plans.dumps import pull as pulling
 from mastbook.plans.dumps.checks import dump_catalog, dump_line_rejects
-from mastbook.plans.dumps.pull import pull
+from mastbook.plans.dumps.pull import pull, saved_dump_check
 from mastbook.plans.dumps.reload import dump_reload_chosen, lte_dump_newest, umts_dump_newest
 from mastbook.schemas import LTE, TECHNOLOGIES, UMTS, Table
 from mastbook.sources.dump_folder import DumpFolderSource, write_dump
@@ -39,7 +39,8 @@ def test_a_rerun_replaces_its_own_date_only(spark, mini, odd, tmp_path):
 
     assert bag(again[LTE]) == bag(defined_rows(mini, "lte_wide"))
     assert files_below(tmp_path / dump_name(LTE, DAY)) == untouched
-    assert visible(tmp_path) == sorted(dump_name(t, d) for t in TECHNOLOGIES for d in (DAY, NEXT_DAY))
+    names = [dump_name(tech, day) for tech in TECHNOLOGIES for day in (DAY, NEXT_DAY)]
+    assert visible(tmp_path) == sorted(names)
 
 
 def test_a_stopped_pull_shows_no_dump_and_can_be_restarted(spark, mini, tmp_path):
@@ -70,6 +71,21 @@ def test_saved_dumps_are_standard_csv_and_reload_through_the_folder(spark, sampl
     assert {t: bag(c) for t, c in dumps.cell_tables().items()} == {t: bag(saved[t]) for t in saved}
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_only_line_breaks_and_overlong_numbers_are_lost_on_reload(request, spark, tables):
+    def unreadable(value):
+        return abs(value) >= 10**18 if isinstance(value, int) else {"\r", "\n"} & set(value or "")
+
+    source = request.getfixturevalue(tables)
+    saved = defined_rows(source, "live_pull_and_save")
+    broken = [row for row in saved if any(map(unreadable, row.values()))]
+    assert bool(broken) == (tables == "odd")
+    checked = saved_dump_check(spark, source).collect()
+    for column, rows in (("saved_rows", saved), ("lost_rows", broken)):
+        counts = {(row.tech, row.Site): row[column] for row in checked if row[column]}
+        assert counts == bag((row["tech"], row["Site"]) for row in rows)
+
+
 def test_an_empty_table_gives_a_dump_with_a_header(spark, empty, tmp_path):
     cells = Dumps.open(spark, empty).cell_tables()[UMTS]
     write_dump(cells, UMTS, str(tmp_path / "dump"))
@@ -114,7 +130,7 @@ def test_reloading_says_what_it_opens_and_keeps_bad_lines(spark, odd, empty, tmp
 
     catalog = defined_rows(odd, "dump_catalog")
     (newest,) = [file["file_id"] for file in catalog if file["is_newest"] and file["tech"] == LTE]
-    expected = [line for line in defined_rows(odd, "dump_line_rejects") if line["file_id"] == newest]
+    expected = [row for row in defined_rows(odd, "dump_line_rejects") if row["file_id"] == newest]
     assert expected and bag(spark.read.parquet(f"{tmp_path}/dump_line_rejects")) == bag(expected)
 
 

@@ -141,8 +141,8 @@ def test_every_cell_gets_one_finite_anomaly_score(spark, source):
 
 
 def test_common_values_that_do_not_go_together_score_highest(spark):
-    generator = random.Random(11)
-    rows = [(n, f"layer{n % 3}", f"carrier{n % 3}", generator.choice(["p", "q", None])) for n in range(600)]
+    noise = random.Random(11).choices(["p", "q", None], k=600)
+    rows = [(n, f"layer{n % 3}", f"carrier{n % 3}", value) for n, value in enumerate(noise)]
     rows.append((-1, "layer0", "carrier1", "p"))
     cells = frame(spark, rows, "id int, layer string, carrier string, noise string")
 

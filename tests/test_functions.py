@@ -69,7 +69,13 @@ def applied(spark):
         ),
         pytest.param(
             lambda x: radio.carrier_text(F.lit(675), x),
-            {100: "675/10", 14: "675/1.4", -5: "675/-0.5", 2**31 - 1: "675/214748364.7", None: None},
+            {
+                100: "675/10",
+                14: "675/1.4",
+                -5: "675/-0.5",
+                2**31 - 1: "675/214748364.7",
+                None: None,
+            },
             id="carrier_text",
         ),
         pytest.param(
@@ -81,7 +87,8 @@ def applied(spark):
             lambda x: radio.is_usable_ipv4(x),
             {
                 **dict.fromkeys(["10.0.0.1", "255.255.255.255", "0.0.0.1"], True),
-                **dict.fromkeys(["0.0.0.0", "10.0.0.256", "10.0.00.1", "10.0.0.1\n", "1.1.1"], False),
+                **dict.fromkeys(["0.0.0.0", "10.0.0.256", "10.0.00.1", "1.1.1"], False),
+                "10.0.0.1\n": False,
             },
             id="is_usable_ipv4",
         ),
@@ -95,7 +102,8 @@ def applied(spark):
             {
                 "2018-2-7_x": date(2018, 2, 7),
                 "2016-02-29": date(2016, 2, 29),
-                **dict.fromkeys(["2018-02-29", "2018-13-40", "2018-01-011", "x2018-01-01", "18-1-1"]),
+                **dict.fromkeys(["2018-02-29", "2018-13-40", "2018-01-011", "18-1-1"]),
+                "x2018-01-01": None,
             },
             id="date_in_name",
         ),

@@ -43,7 +43,9 @@ def test_lte_cells(spark, mini):
 
 def test_wide_table_repeats_cells_per_address_and_keeps_what_it_sets_aside(spark, mini, tmp_path):
     assert bag(tables.lte_wide(spark, mini, str(tmp_path))) == bag(
-        (*cell, ANTENNAS[cell[0]], MODULES, "none", ip) for cell in LTE_CELLS[:3] for ip in ADDRESSES
+        (*cell, ANTENNAS[cell[0]], MODULES, "none", ip)
+        for cell in LTE_CELLS[:3]
+        for ip in ADDRESSES
     )
     kept = spark.read.parquet(str(tmp_path / "source_rejects"))
     assert kept.select("table_name", "obj_gid", "ch_direction", "reason").collect() == [
@@ -69,9 +71,10 @@ def test_an_address_of_both_technologies_is_listed_twice(spark, mini):
 
 
 def test_hardware_check_has_all_layers_and_counts_repeats(spark, mini):
+    station = (MODULES, "none")
     filled = [
-        (SITE, "L2100", 1, 2, MODULES, "none", "2TX2RX", "Closed Loop MIMO (4x4)", "430", "2050/10"),
-        (SITE, "L1900", 2, 2, MODULES, "none", "1TX2RX", "TXDiv", "460", "675/1.4"),
+        (SITE, "L2100", 1, 2, *station, "2TX2RX", "Closed Loop MIMO (4x4)", "430", "2050/10"),
+        (SITE, "L1900", 2, 2, *station, "1TX2RX", "TXDiv", "460", "675/1.4"),
     ]
     unused = [(SITE, layer, n, 0, *[None] * 6) for n, layer in enumerate(LAYERS[2:], start=3)]
     assert bag(site_hardware_summary(spark, mini)) == bag(filled + unused)

@@ -117,7 +117,8 @@ def test_trace_to_top(spark, parents):
         chain = lineage(parents, gid)
         if chain is None:
             return gid, "cycle", None, None
-        return gid, "rooted" if parents[chain[-1]] is None else "orphaned", chain[-1], len(chain) - 1
+        top = chain[-1]
+        return gid, "rooted" if parents[top] is None else "orphaned", top, len(chain) - 1
 
     nodes = frame(spark, parents.items(), "gid bigint, parent bigint")
     assert bag(trace_to_top(nodes)) == bag(map(expected, parents))
@@ -155,5 +156,6 @@ def test_equal_sets_find_each_other_however_many_there_are(spark):
 
 
 def test_a_lone_set_has_no_neighbour(spark):
-    found = nearest_sets(frame(spark, [(1, [4, 5])], "key int, members array<int>"), "key", "members")
-    assert found.collect() == [(1, 2, None, 0.0)]
+    sets = frame(spark, [(1, [4, 5])], "key int, members array<int>")
+    found = nearest_sets(sets, "key", "members")
+    assert found.collect() == [(1, [4, 5], None, 0.0)]
