@@ -8,10 +8,19 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+LONGEST_VALUE_LIST = 1_000
 
 Result = TypeVar("Result")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty, so that it drops the joins with it."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).limit(0).select(*nulls)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. A column that a frame lacks is null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
@@ -33,6 +42,12 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
+def few_values(rows: DataFrame, column: Column | str) -> list | None:
+    """A column's different values, for a filter that reaches a scan; ``None`` if there are many."""
+    found = rows.select(column).distinct().head(LONGEST_VALUE_LIST + 1)
+    return [value for (value,) in found] if len(found) <= LONGEST_VALUE_LIST else None
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the frame's session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

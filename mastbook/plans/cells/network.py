@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastbook.codebooks import UNKNOWN_PRODUCT
-from mastbook.functions.paths import cell_key
+from mastbook.functions.paths import cell_key, path_number
 from mastbook.functions.radio import carrier_text, label_of, layer_of, site_of
-from mastbook.operators.frames import stack
+from mastbook.operators.frames import few_values, stack
 from mastbook.operators.joins import lookup
 from mastbook.operators.placement import PLACED_TABLES, place
 from mastbook.operators.tally import antenna_layouts, tally
 from mastbook.schemas import CELL_TABLES, LTE, UMTS, Table
-from mastbook.sources.tables import SourceLike, open_source
+from mastbook.sources.tables import Source, SourceLike, open_source
 from mastbook.storage.files import save_table
 from mastbook.storage.scratch import staged
 
@@ -152,7 +152,7 @@ class StagedPlacement:
     def __init__(
         self, settings: Mapping[Table, DataFrame], objects: DataFrame, keep_rejects: bool = False
     ):
-        placed = place(settings, objects.hint("merge"), keep_rejects).drop("co_gid")
+        placed = place(settings, objects, keep_rejects).drop("co_gid")
         if Table.UMTS_CELLS not in settings:
             placed = placed.drop("co_name")
         rejected = F.isnotnull("reason") if keep_rejects else F.lit(False)
@@ -172,23 +172,37 @@ class StagedPlacement:
         return self._rows.where(F.col("part") == self._REJECTS).drop("part")
 
 
+def dictionary_for(tables: Source, sites: Sequence[str] | None = None) -> DataFrame:
+    """The dictionary for placing several tables at once: all of it, or enough for some sites.
+
+    Ordinary sites need a few hundred objects. Those are found by scans alone, and are then so few
+    that no settings table has to be shuffled. Sites with very many cells get the whole dictionary.
+    """
+    objects = tables.read(Table.OBJECTS)
+    needed = None if sites is None else _needed_for(tables, sites)
+    # Both sides compress so well that their file sizes would let Spark broadcast far too much.
+    return objects.hint("merge") if needed is None else staged(objects.where(needed))
+
+
 def read_network(
     spark: SparkSession,
     source: SourceLike,
     in_one_pass: Sequence[Table] = (),
     quarantine_in: str | None = None,
+    sites: Sequence[str] | None = None,
 ) -> Network:
     """The actual configuration of a source.
 
     A job that needs several placed tables names them in ``in_one_pass``, and the dictionary is then
     read once for all of them. Any other table gets a join of its own when it is asked for. With
-    ``quarantine_in``, the named tables' rows that can't be placed are kept in that folder.
+    ``quarantine_in``, the named tables' rows that can't be placed are kept in that folder. With
+    ``sites``, rows that don't bear on the cells of those sites may be left out.
     """
     tables = open_source(spark, source)
     placement = None
     if in_one_pass:
         settings = {table: tables.actual(table) for table in in_one_pass}
-        placement = StagedPlacement(settings, tables.read(Table.OBJECTS), bool(quarantine_in))
+        placement = StagedPlacement(settings, dictionary_for(tables, sites), bool(quarantine_in))
         if quarantine_in:
             save_table(placement.rejects(), f"{quarantine_in}/{SOURCE_QUARANTINE}")
 
@@ -200,3 +214,16 @@ def read_network(
         return tables.actual(table)
 
     return Network(rows_of)
+
+
+def _needed_for(tables: Source, sites: Sequence[str]) -> Column | None:
+    """A test for the sites' 3G cells, the children of their LTE cells and all on those stations."""
+    lte_cells = tables.actual(Table.LTE_CELLS).where(site_of("lncel_cell_name").isin(*sites))
+    cell_ids = few_values(lte_cells, "obj_gid")
+    if cell_ids is None:
+        return None
+    is_child, station = F.col("co_parent_gid").isin(cell_ids), path_number("co_dn", "MRBTS")
+    stations = few_values(tables.read(Table.OBJECTS).where(is_child), station)
+    if stations is None:
+        return None
+    return is_child | site_of("co_name").isin(*sites) | station.isin(stations)

@@ -23,19 +23,21 @@ def dump_archive_load(
     spark: SparkSession,
     source: SourceLike,
     folder: str | None = None,
+    only: Sequence[date] = (),
     again: Sequence[date] = (),
     loads: int = 1,
 ) -> DataFrame:
     """Add the primary dumps that the archive lacks, and describe what it holds of each.
 
-    Dates in ``again`` are loaded anew; no other date is touched. Splitting a long backlog into
-    several ``loads`` limits the work that a stop can cost.
+    A run may be limited to the dates in ``only``. Dates in ``again`` are loaded anew, and no other
+    stored date is touched. Splitting a backlog into several ``loads`` limits what a stop can cost.
     """
     folder = output_folder(spark, folder, "dump_archive_load")
     dumps = Dumps.open(spark, source).primary()
     for table in (*HISTORY_TABLES.values(), LINE_QUARANTINE):
         make_folder(spark, f"{folder}/{table}")
-    load_pending(dumps, folder, partial(_store, spark, folder), loads, again)
+    wanted = dumps.where(F.col("dump_date").isin(*only)) if only else dumps
+    load_pending(wanted, folder, partial(_store, spark, folder), loads, again)
 
     stored = stack(
         read_history(spark, folder, tech).select(

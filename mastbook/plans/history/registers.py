@@ -2,6 +2,7 @@
 
 Each stored row keeps the dump dates on which it was seen. That is all a merge needs to fit in a
 late dump, or to see a dump twice without counting it twice, so no earlier dump is ever read again.
+Merges only add and correct: if a dump is replaced by one that lacks a cell, the cell stays seen.
 """
 
 from datetime import date

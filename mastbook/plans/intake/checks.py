@@ -9,7 +9,7 @@ from mastbook.functions.radio import label_of
 from mastbook.operators.frames import stack
 from mastbook.operators.joins import lookup
 from mastbook.operators.placement import STATION_TAGS, place
-from mastbook.plans.cells.network import SOURCE_QUARANTINE
+from mastbook.plans.cells.network import SOURCE_QUARANTINE, dictionary_for
 from mastbook.schemas import LTE, SETTINGS_TABLES, UMTS, Table, parameters_of
 from mastbook.sources.tables import SourceLike, open_source
 from mastbook.storage.files import save_table
@@ -30,7 +30,7 @@ def source_rejects(
     """
     tables = open_source(spark, source)
     settings = {table: tables.actual(table) for table in STATION_TAGS}
-    placed = place(settings, tables.read(Table.OBJECTS), keep_rejects=True)
+    placed = place(settings, dictionary_for(tables), keep_rejects=True)
     target = f"{output_folder(spark, folder, 'source_rejects')}/{SOURCE_QUARANTINE}"
     bad = placed.where(F.isnotnull("reason")).drop("co_gid", "co_parent_gid", "co_name")
     rejects = save_table(bad, target)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from mastbook.operators.frames import stack
 from mastbook.operators.joins import lookup
-from mastbook.plans.cells.network import HARDWARE_TABLES, WIDE_TABLES, Network, StagedPlacement
+from mastbook.plans.cells.network import (
+    HARDWARE_TABLES,
+    WIDE_TABLES,
+    Network,
+    StagedPlacement,
+    dictionary_for,
+)
 from mastbook.schemas import ACTUAL, CELL_TABLES, LTE, Table, parameters_of
 from mastbook.sources.tables import SourceLike, open_source
 from mastbook.storage.keyed_table import KeyedTable
@@ -59,7 +65,7 @@ def lte_wide_refresh(
     tables = open_source(spark, source)
     is_actual, is_planned = F.col("conf_id") == ACTUAL, F.col("conf_id") == plan
     settings = {table: tables.read(table).where(is_actual | is_planned) for table in WIDE_TABLES}
-    placement = StagedPlacement(settings, tables.read(Table.OBJECTS))
+    placement = StagedPlacement(settings, dictionary_for(tables))
 
     def rows_of(table: Table) -> DataFrame:
         return placement.rows_of(table) if table in WIDE_TABLES else tables.read(table)

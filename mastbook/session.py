@@ -18,8 +18,16 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and those of ``spark-submit`` win over the recommended ones."""
-    builder = SparkSession.builder.appName("mastbook").config("spark.ui.enabled", "false")
+    """Start a session without Spark's web page.
+
+    ``settings`` and those of ``spark-submit`` win over the recommended ones.
+    """
+    builder = (
+        SparkSession.builder.appName("mastbook")
+        .config("spark.ui.enabled", "false")
+        # Noting the Python line of every column expression slows down the building of plans.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():

@@ -156,12 +156,15 @@ class Dumps:
         values = map(_counterpart, columns or COUNTERPARTS)
         return check_lines(lines).where(F.isnull("reason")).select(*_ORIGIN, *values)
 
-    def cell_tables(self) -> dict[str, DataFrame]:
-        """The records of each technology, in the same schemas as the live cell tables."""
-        return {
-            tech: self.of(tech).records(once=True).select(*CELL_TABLES[tech].names)
-            for tech in self.technologies
-        }
+    def cell_tables(self, condition: Column | None = None) -> dict[str, DataFrame]:
+        """Each technology's records, or those that meet a condition, in its cell table's schema."""
+
+        def each_once(dumps: Dumps) -> DataFrame:
+            if condition is None:
+                return dumps.records(once=True)
+            return dumps.records().where(condition).distinct()
+
+        return {t: each_once(self.of(t)).select(*CELL_TABLES[t].names) for t in self.technologies}
 
     def _pick(self, condition: Column, wanted: Callable[[str], str]) -> "Dumps":
         """Choose a file per technology, and log which is opened or that there is none."""

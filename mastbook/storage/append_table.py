@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mastbook.operators.frames import few_values, no_rows
 from mastbook.storage.files import names_in, save_table
 
-LONGEST_VALUE_LIST = 1_000
-
 
 def covering(rows: DataFrame, column: str) -> Column:
     """A condition that all of ``rows`` meet: a list of their values in a column, if it is short."""
-    values = [row[column] for row in rows.select(column).distinct().head(LONGEST_VALUE_LIST + 1)]
-    return F.col(column).isin(values) if len(values) <= LONGEST_VALUE_LIST else F.lit(True)
+    values = few_values(rows, column)
+    return F.lit(True) if values is None else F.col(column).isin(values)
 
 
 class AppendTable:
@@ -29,7 +28,9 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows that are stored now."""
-        return self.spark.read.schema(self.schema).parquet(*self._loads().values())
+        if loads := self._loads():
+            return self.spark.read.schema(self.schema).parquet(*loads.values())
+        return no_rows(self.spark, self.schema)
 
     def add(self, rows: DataFrame, within: Column) -> None:
         """Store those of ``rows``, which must not repeat each other, that are new.
@@ -37,9 +38,8 @@ class AppendTable:
         ``within`` is a condition that all of ``rows`` meet. Only stored rows that meet it are
         compared, so the others can be skipped by their Parquet statistics.
         """
-        loads = self._loads()
-        fresh = rows.join(self.read().where(within), self.keys, "left_anti") if loads else rows
-        number = max(loads, default=-1) + 1
+        fresh = rows.join(self.read().where(within), self.keys, "left_anti")
+        number = max(self._loads(), default=-1) + 1
         save_table(fresh.select(*self.schema.names), f"{self.path}/load={number}")
 
     def _loads(self) -> dict[int, str]:

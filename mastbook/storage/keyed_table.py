@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from mastbook.operators.frames import stack
+from mastbook.operators.frames import no_rows, stack
 from mastbook.operators.joins import lookup
 from mastbook.storage.files import names_in, save_table
 
@@ -34,8 +34,10 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at the latest or the given version."""
-        snapshots, changes = self._folders(version)
-        rows = self.spark.read.schema(self.schema).parquet(*snapshots)
+        snapshot, changes = self._folders(version)
+        if snapshot is None:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(snapshot)
         if not changes:
             return rows
         changed = self.spark.read.schema(StructType([*self.schema, *_CHANGE_FIELDS]))
@@ -75,11 +77,11 @@ class KeyedTable:
         matches = map(pattern.fullmatch, names_in(self.spark, self.path))
         return [(match[1], int(match[2])) for match in matches if match]
 
-    def _folders(self, version: int | None) -> tuple[list[str], list[str]]:
+    def _folders(self, version: int | None) -> tuple[str | None, list[str]]:
         """The snapshot, if there is one, and the later changes that make up a version."""
         stored = [(kind, n) for kind, n in self._stored() if version is None or n <= version]
         if not stored:
-            return [], []
+            return None, []
         base = max(n for kind, n in stored if kind == _SNAPSHOT)
         changes = [self._folder(kind, n) for kind, n in stored if n > base]
-        return [self._folder(_SNAPSHOT, base)], changes
+        return self._folder(_SNAPSHOT, base), changes

@@ -148,6 +148,8 @@ def test_archive_survives_stops_and_touches_only_the_dates_it_loads(spark, odd,
     source = write_tables(tmp_path / "source", {**rows, Table.DUMP_LINES: on_time})
     folder = tmp_path / "archive"
 
+    archive.dump_archive_load(spark, source, str(folder), only=[date(2018, 2, 5)])
+    assert visible(folder / "lte_history") == ["dump_date=2018-02-05"]
     with stop_at(archive, "publish", call=4), pytest.raises(Stopped):
         archive.dump_archive_load(spark, source, str(folder))
     archive.dump_archive_load(spark, source, str(folder), loads=2)

@@ -4,9 +4,12 @@ import csv
 
 import pytest
 
+from mastbook.operators import frames
+from mastbook.plans.cells.network import dictionary_for
 from mastbook.plans.reports.export import HEADERS, offline_report_export, site_report_export
 from mastbook.plans.reports.lookup import LIVE, NEWEST, load_cell_tables, look_up_sites
 from mastbook.schemas import CELL_TABLES, LTE, UMTS
+from mastbook.sources.tables import ParquetSource
 from tests.mini_network import SITE
 from tests.support import bag, defined_rows, settings
 
@@ -65,6 +68,20 @@ def test_a_lookup_is_the_all_sites_report_of_those_sites(spark, odd, tmp_path, c
         assert len(written(tmp_path / LIVE, report)) == len(expected) > 0
 
 
+@pytest.mark.parametrize("longest_list", [1, 1000])
+def test_narrowing_the_dictionary_to_sites_loses_nothing(spark, odd, monkeypatch, longest_list):
+    monkeypatch.setattr(frames, "LONGEST_VALUE_LIST", longest_list)
+    whole = {LTE: defined_rows(odd, "lte_wide"), UMTS: defined_rows(odd, "umts_cells")}
+    sites = sorted({row["Site"] for rows in whole.values() for row in rows} - {None})[::2]
+    for tech, cells in load_cell_tables(spark, odd, LIVE, sites).items():
+        assert bag(cells) == bag(row for row in whole[tech] if row["Site"] in sites)
+
+
+def test_an_ordinary_site_needs_a_sliver_of_the_dictionary(spark, sample):
+    tables = ParquetSource(spark, sample)
+    assert 0 < dictionary_for(tables, ["KV41207C"]).count() < dictionary_for(tables).count() / 50
+
+
 def test_reports_on_no_site_still_have_their_headers(spark, odd, tmp_path):
     assert look_up_sites(spark, odd, NEWEST, ["nowhere"], str(tmp_path)).not_found == ["nowhere"]
     assert all(written(tmp_path / NEWEST, report) == [] for report in HEADERS)
