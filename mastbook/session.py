@@ -4,6 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be set before the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Jobs share most of their stages, but have more of them than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     # Staging stations and placeholder sites make hot join keys normal: always split them.
     "spark.sql.adaptive.enabled": "true",
@@ -18,17 +27,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session without Spark's web page.
-
-    ``settings`` and those of ``spark-submit`` win over the recommended ones.
-    """
-    builder = (
-        SparkSession.builder.appName("mastbook")
-        .config("spark.ui.enabled", "false")
-        # Noting the Python line of every column expression slows down the building of plans.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session. A recommended setting yields to ``settings`` and to the cluster's own."""
+    builder = SparkSession.builder.appName("mastbook")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not given.contains(name):
