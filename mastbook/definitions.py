@@ -20,9 +20,12 @@ def statements() -> dict[str, str]:
 
 
 def definition(name: str) -> str:
-    """A statement over the source tables alone, with those it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{statements()[step]})" for step in _steps_up_to(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """A statement over the source tables alone, with those it uses as common table expressions.
+
+    Each is materialized, or DuckDB may reorder their joins into one that squares a hot station.
+    """
+    steps = [f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in _steps_up_to(name)]
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 
 def _steps_up_to(name: str) -> list[str]:
