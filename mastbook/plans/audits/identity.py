@@ -7,8 +7,9 @@ from mastbook.functions.radio import channel_of, is_usable_ipv4
 from mastbook.functions.text import commonest
 from mastbook.operators.frames import stack
 from mastbook.operators.joins import lookup
-from mastbook.plans.cells.network import read_network
-from mastbook.plans.reports.tables import site_cell_list
+from mastbook.operators.site_reports import in_common_layout
+from mastbook.plans.cells.network import HARDWARE_TABLES, read_network
+from mastbook.schemas import LTE, UMTS, Table
 from mastbook.sources.tables import SourceLike
 from mastbook.storage.scratch import staged
 
@@ -104,7 +105,10 @@ def pci_psc_collisions(spark: SparkSession, source: SourceLike) -> DataFrame:
         "channel": channel_of("freq_bw"),
         "sector": F.concat_ws(":", "station", "sector_name"),
     }
-    cells = site_cell_list(spark, source).dropna(subset=["freq_bw", "pci_psc"]).withColumns(derived)
+    network = read_network(spark, source, (*HARDWARE_TABLES, Table.UMTS_CELLS))
+    tables = {LTE: network.equipped_carriers(), UMTS: network.umts_cells()}
+    cells = in_common_layout(tables, ("Site", "station", "sector_name", "freq_bw", "pci_psc"))
+    cells = cells.dropna(subset=["freq_bw", "pci_psc"]).withColumns(derived)
     sectors = F.collect_set("sector")
     groups = cells.groupBy(*key).agg(
         F.size(sectors).cast("bigint").alias("cells"),

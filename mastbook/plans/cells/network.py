@@ -101,22 +101,31 @@ class Network:
 
     def equipped_carriers(self) -> DataFrame:
         """The carriers that reach the wide table, with ``TXRX`` but without its repeats."""
-        carriers = self.carriers().join(self.antennas().select("CELLID", "TXRX"), "CELLID")
-        return lookup(carriers, self.equipped_stations(), ["MRBTS"], "left_semi")
+        return self._merged(self.carriers(), self.equipped_stations().select("MRBTS"))
 
-    def lte_wide(self) -> DataFrame:
-        """Each LTE cell with its antennas, once per sharing row and address of its station.
+    def equipped_cells(self) -> DataFrame:
+        """Like ``equipped_carriers``, with barring."""
+        return self._merged(self.lte_cells(), self.equipped_stations().select("MRBTS"))
 
-        The three station tables are merged first, so the cells pass through one join on the
-        station, where a hot one can be split.
-        """
-        equipment = (
+    def lte_wide(self) -> DataFrame:
+        """Each LTE cell with its antennas, once per sharing row and address of its station."""
+        stations = (
             self.module_tallies()
             .join(self.sharing_modes(), "MRBTS")
             .join(self.addresses(), "MRBTS")
         )
-        cells = self.lte_cells().join(self.antennas(), "CELLID")
-        return lookup(cells, equipment, ["MRBTS"], "inner").select(*CELL_TABLES[LTE].names)
+        return self._merged(self.lte_cells(), stations).select(*CELL_TABLES[LTE].names)
+
+    def counted_wide(self) -> DataFrame:
+        """The wide table without ``IP``, with a station's repeats as a number of ``copies``."""
+        sharing = self.sharing_modes().groupBy("MRBTS", "Rfsharing").agg(F.count("*").alias("rows"))
+        stations = (
+            self.module_tallies()
+            .join(self.addresses().groupBy("MRBTS").count(), "MRBTS")
+            .join(sharing, "MRBTS")
+            .select("MRBTS", "RMOD", "Rfsharing", (F.col("rows") * F.col("count")).alias("copies"))
+        )
+        return self._merged(self.lte_cells(), stations)
 
     def umts_cells(self) -> DataFrame:
         """The 3G cell table. Its ``co_dn`` is the station number, as in the dumps."""
@@ -136,6 +145,15 @@ class Network:
         """The wide LTE table and the 3G cell table, by technology."""
         return {LTE: self.lte_wide(), UMTS: self.umts_cells()}
 
+    def _merged(self, cells: DataFrame, stations: DataFrame) -> DataFrame:
+        """Cells with their antennas and their station's rows.
+
+        All that is known of a station comes merged already, so the cells pass through one join on
+        the station, where a hot one can be split.
+        """
+        with_antennas = cells.join(self.antennas().select("CELLID", "TXRX"), "CELLID")
+        return lookup(with_antennas, stations, ["MRBTS"], "inner")
+
     def _by_station(self, table: Table, value: Column) -> DataFrame:
         return self.rows_of(table).select(F.col("station").alias("MRBTS"), value)
 

@@ -5,26 +5,31 @@ from pyspark.sql import functions as F
 
 from mastbook.operators.frames import stack
 from mastbook.operators.site_reports import DRIVE_TEST_COLUMNS, drive_test_list
-from mastbook.plans.reports.lookup import LIVE, NEWEST, load_cell_tables
+from mastbook.plans.cells.network import ALL_TABLES, read_network
+from mastbook.schemas import LTE, TECHNOLOGIES, UMTS
+from mastbook.sources.dumps import Dumps
 from mastbook.sources.tables import SourceLike
 
 
 def live_drift(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The cells whose drive-test data in the newest dumps is stale: new, gone or changed."""
-    listed = stack(
-        drive_test_list(load_cell_tables(spark, source, origin)).withColumn("origin", F.lit(origin))
-        for origin in (LIVE, NEWEST)
-    )
+    dumps = Dumps.open(spark, source).newest()
+    network = read_network(spark, source, ALL_TABLES)
+    sides = {
+        "live": {LTE: network.equipped_cells(), UMTS: network.umts_cells()},
+        "dumped": {tech: dumps.of(tech).records() for tech in TECHNOLOGIES},
+    }
+    listed = stack(drive_test_list(sides[side]).withColumn("side", F.lit(side)) for side in sides)
     # A dump can't tell an empty site from a missing one, so neither is compared.
     settings = (
         listed.where(F.col("Site") != "")
         .groupBy("tech", *DRIVE_TEST_COLUMNS)
-        .agg(*[F.bool_or(F.col("origin") == origin).alias(origin) for origin in (LIVE, NEWEST)])
+        .agg(*[F.bool_or(F.col("side") == side).alias(side) for side in sides])
     )
     status = (
-        F.when(~F.bool_or(NEWEST), "new")
-        .when(~F.bool_or(LIVE), "gone")
-        .when(F.bool_or(F.col(LIVE) != F.col(NEWEST)), "changed")
+        F.when(~F.bool_or("dumped"), "new")
+        .when(~F.bool_or("live"), "gone")
+        .when(F.bool_or(F.col("live") != F.col("dumped")), "changed")
     )
     cells = settings.groupBy("tech", "station", "Site", "sector_name").agg(status.alias("status"))
     return cells.where(F.isnotnull("status"))

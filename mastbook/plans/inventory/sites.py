@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from mastbook.codebooks import BARRED_STATES, LAYERS, LOCKED_STATES, RESERVED_STATES
 from mastbook.operators.frames import stack
-from mastbook.plans.cells.network import HARDWARE_TABLES, read_network
-from mastbook.plans.reports.tables import site_cell_list
-from mastbook.schemas import Table
+from mastbook.operators.site_reports import drive_test_list
+from mastbook.plans.cells.network import ALL_TABLES, HARDWARE_TABLES, read_network
+from mastbook.schemas import LTE, UMTS, Table
 from mastbook.sources.tables import SourceLike
 
 # What keeps a cell off the air: the column that says so, and its labels that do.
@@ -54,8 +54,9 @@ def site_drive_test_readiness(spark: SparkSession, source: SourceLike) -> DataFr
     hindered = F.greatest(*flags.values())
     has_gap = any_row(F.greatest(*[F.isnull(name) for name, _ in OBSTACLES.values()]))
     flags |= {"unknown": ~hindered & has_gap, "on_air": ~hindered & ~has_gap}
+    network = read_network(spark, source, ALL_TABLES)
     cells = (
-        site_cell_list(spark, source)
+        drive_test_list({LTE: network.equipped_cells(), UMTS: network.umts_cells()})
         .groupBy("Site", "tech", "station", "sector_name")
         .agg(*[flag.alias(kind) for kind, flag in flags.items()])
     )

@@ -8,15 +8,21 @@ from mastbook.operators.site_reports import (
     hardware_check,
     observed_hardware_check,
 )
-from mastbook.plans.cells.network import ALL_TABLES, WIDE_TABLES, read_network
-from mastbook.schemas import LTE
+from mastbook.plans.cells.network import ALL_TABLES, HARDWARE_TABLES, WIDE_TABLES, read_network
+from mastbook.schemas import LTE, UMTS, Table
 from mastbook.sources.dumps import Dumps
 from mastbook.sources.tables import SourceLike
 
 
 def site_ip_list(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The LTE and 3G management addresses of every site."""
-    return address_list(read_network(spark, source, ALL_TABLES).cell_tables())
+    """The LTE and 3G management addresses of every site.
+
+    Addresses are joined to a site's stations, and not to each of their cells.
+    """
+    network = read_network(spark, source, (*HARDWARE_TABLES, Table.UMTS_CELLS))
+    stations = network.equipped_carriers().select("Site", "MRBTS").distinct()
+    lte = stations.join(network.addresses(), "MRBTS")
+    return address_list({LTE: lte, UMTS: network.umts_cells()})
 
 
 def site_hardware_summary(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -24,7 +30,7 @@ def site_hardware_summary(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     Every site has all eleven layers. ``ID`` counts rows of the wide table, repeats included.
     """
-    return hardware_check(read_network(spark, source, WIDE_TABLES).lte_wide())
+    return hardware_check(read_network(spark, source, WIDE_TABLES).counted_wide())
 
 
 def site_cell_list(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -32,7 +32,7 @@ _ORIGIN = ("tech", "file_id", "dump_date", "line_no")
 log = logging.getLogger(__name__)
 
 
-def catalog(listing: DataFrame, too_old: date = TOO_OLD) -> DataFrame:
+def catalog(listing: DataFrame) -> DataFrame:
     """The dumps in a file listing, with ``tech``, ``dump_date``, ``is_primary`` and ``is_newest``.
 
     The first listed file of a technology and date is primary: it stands for that date.
@@ -43,7 +43,7 @@ def catalog(listing: DataFrame, too_old: date = TOO_OLD) -> DataFrame:
     first_of_date = day.isNotNull() & ~day.eqNullSafe(F.lag(day).over(newest_first))
     first_of_all = day.isNotNull() & (F.row_number().over(newest_first) == 1)
     return dumps.where(F.isnotnull("tech")).withColumns(
-        {"is_primary": first_of_date, "is_newest": first_of_all & (day > too_old)}
+        {"is_primary": first_of_date, "is_newest": first_of_all & (day > TOO_OLD)}
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from mastbook.jobs import JOBS
 from mastbook.schemas import Table
-from tests.support import bag, defined_rows, final_plan, settings
+from tests.mini_network import TABLES
+from tests.support import bag, defined_rows, final_plan, settings, write_tables
 
 # As on a cluster, where no table is small enough to broadcast or to fit one partition.
 LARGE_TABLES = {
@@ -69,3 +70,13 @@ def test_one_dump_is_picked_in_the_scan_and_split_once(plans_of):
     (lines,) = scans(plans, Table.DUMP_LINES)
     assert "EqualTo(file_id," in lines
     assert plans.count("split(line") == 1
+
+
+def test_reports_count_a_crowded_station_without_multiplying_it_out(spark, tmp_path):
+    repeats = 30_000
+    crowded = {table: TABLES[table] * repeats for table in (Table.ADDRESSES, Table.SHARING)}
+    source = write_tables(tmp_path, TABLES | crowded)
+    counts = {row.Layer: row.ID for row in JOBS["site_hardware_summary"](spark, source).collect()}
+    assert counts["L2100"] == 2 * repeats**2
+    assert JOBS["site_ip_list"](spark, source).count() == 3
+    assert JOBS["site_drive_test_readiness"](spark, source).first().cells == 5
