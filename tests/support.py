@@ -19,6 +19,16 @@ from pyspark.sql.types import StructType
 from mastbook.definitions import definition
 from mastbook.schemas import SCHEMAS, Table
 
+# Makes Spark treat test-sized partitions as it would large ones, with no split forced on it.
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.shuffle.partitions": 32,
+}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""

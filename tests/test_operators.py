@@ -14,15 +14,7 @@ from mastbook.operators.line_counts import lines_per_file
 from mastbook.operators.numbering import PIECE, number_within, sorted_copy
 from mastbook.operators.similarity import nearest_sets
 from mastbook.operators.tally import tally
-from tests.support import Stopped, bag, final_plan, frame, settings
-
-SPLIT_SMALL_PARTITIONS = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.shuffle.partitions": 32,
-}
+from tests.support import SPLIT_SMALL_PARTITIONS, Stopped, bag, final_plan, frame, settings
 
 
 def test_tally_orders_by_code_point_and_keeps_empty_text(spark):

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrameWriter
 from mastbook.jobs import JOBS
 from mastbook.schemas import Table
 from tests.mini_network import TABLES
-from tests.support import bag, defined_rows, final_plan, settings, write_tables
+from tests.support import (
+    SPLIT_SMALL_PARTITIONS,
+    bag,
+    defined_rows,
+    final_plan,
+    settings,
+    write_tables,
+)
 
 # As on a cluster, where no table is small enough to broadcast or to fit one partition.
 LARGE_TABLES = {
@@ -80,3 +87,18 @@ def test_reports_count_a_crowded_station_without_multiplying_it_out(spark, tmp_p
     assert counts["L2100"] == 2 * repeats**2
     assert JOBS["site_ip_list"](spark, source).count() == 3
     assert JOBS["site_drive_test_readiness"](spark, source).first().cells == 5
+
+
+def test_the_wide_table_splits_a_station_that_has_most_cells(spark, tmp_path):
+    gids = range(1_000, 31_000, 3)
+    more = {
+        Table.OBJECTS: [(gid + 1, gid, f"MRBTS-0100/LNCEL-{gid}", None) for gid in gids]
+        + [(gid + 2, 1, f"MRBTS-0100/LCELL-{gid}", None) for gid in gids],
+        Table.LTE_CELLS: [(gid, 1, f"LZZ00000X_{gid}", gid, 1, 430, 1) for gid in gids],
+        Table.CARRIERS: [(gid + 1, 1, 2050, 100, 0) for gid in gids],
+        Table.CHANNELS: [(gid + 2, 1, 1) for gid in gids],
+    }
+    source = write_tables(tmp_path, {t: rows + more.get(t, []) for t, rows in TABLES.items()})
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
+        plan = final_plan(JOBS["lte_wide"](spark, source))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(MRBTS", plan)
