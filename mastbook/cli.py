@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import Path
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mastbook.jobs import JOBS
@@ -16,7 +17,7 @@ from mastbook.plans.cells.tables import umts_site_listing
 from mastbook.plans.dumps.checks import dump_catalog
 from mastbook.plans.dumps.pull import pull
 from mastbook.plans.intake.landing import extract_database
-from mastbook.plans.reports.lookup import LIVE, look_up_sites
+from mastbook.plans.reports.lookup import LIVE, NEWEST, look_up_sites
 from mastbook.schemas import TECHNOLOGIES
 from mastbook.session import build_session
 from mastbook.sources.database import DatabaseSource
@@ -43,6 +44,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         args.action(spark, _source(spark, args), args)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(2, f"mastbook: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.exit(2, f"mastbook: {error.getMessage()}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -67,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     sites = command("sites", _sites)
     sites.add_argument("sites", nargs="+", metavar="SITE")
     origin = sites.add_mutually_exclusive_group()
-    origin.add_argument("--origin", default=LIVE, help="live, newest or a dump date as YYYY-MM-DD")
+    origin.add_argument("--origin", help="live (the default, if on offer), newest or YYYY-MM-DD")
     origin.add_argument("--files", nargs=2, metavar=("LTE", "3G"), help="two dumps by name")
 
     saving = command("pull", _pull)
@@ -88,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sites(spark: SparkSession, source: Source, args: argparse.Namespace) -> None:
     """Report on some sites: addresses, hardware check and drive-test list."""
-    origin = dict(zip(TECHNOLOGIES, args.files)) if args.files else args.origin
+    usual = LIVE if args.tables or args.database else NEWEST
+    origin = dict(zip(TECHNOLOGIES, args.files)) if args.files else args.origin or usual
     reports = look_up_sites(spark, source, origin, args.sites, args.folder).reports
     _show(reports.ips.orderBy("Site", "tech", "IP", ascending=[True, False, True]), args)
     _show(reports.hardware.orderBy("Site", "layer_no"), args)

@@ -11,7 +11,7 @@ from mastbook.operators.frames import stack, together
 from mastbook.plans.dumps.checks import LINE_QUARANTINE
 from mastbook.plans.dumps.loads import load_pending
 from mastbook.schemas import CELL_TABLES, COUNTERPARTS, LTE, UMTS
-from mastbook.sources.dumps import Dumps
+from mastbook.sources.dumps import Dumps, records_to_store
 from mastbook.sources.tables import SourceLike
 from mastbook.storage.files import drafting, make_folder, publish
 from mastbook.storage.scratch import output_folder
@@ -81,7 +81,7 @@ def _store(spark: SparkSession, folder: str, dumps: Dumps) -> None:
     rejects = dumps.rejects().join(dumps.files.select("file_id", "tech", "dump_date"), "file_id")
     writers = {LINE_QUARANTINE: rejects.write.partitionBy("tech", "dump_date")}
     for tech, table in HISTORY_TABLES.items():
-        records = dumps.of(tech).records(once=True).drop("tech", "file_id")
+        records = records_to_store(dumps.of(tech).body(), tech).drop("tech", "file_id")
         writers[table] = records.write.partitionBy("dump_date")
 
     with drafting(spark, folder) as draft:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastbook.functions.radio import market_of
-from mastbook.functions.text import commonest
+from mastbook.functions.text import commonest, shown
 from mastbook.operators.joins import lookup
 from mastbook.plans.cells.network import Network, read_network
 from mastbook.schemas import Table
@@ -44,10 +44,10 @@ def config_anomaly_scores(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = (Table.CARRIERS, Table.CHANNELS, Table.MODULES, Table.SHARING)
     cells = staged(_described_cells(read_network(spark, source, tables)))
     scored = surprise(cells, learn_tree(cells, ATTRIBUTES))
-    worst = F.max(F.struct("score", "unusual_parameter", "unusual_value", "unusual_given", "Site"))
-    return scored.groupBy("CELLID", "MRBTS", "Layer").agg(worst.alias("worst")).select(
-        "CELLID", "MRBTS", "Layer", "worst.*"
-    )
+    verdict = ("score", "unusual_parameter", "unusual_value", "unusual_given")
+    worst = F.inline(F.array(F.max(F.struct(*verdict, "Site"))))
+    by_cell = scored.groupBy("CELLID", "MRBTS", "Layer").agg(worst)
+    return by_cell.select("CELLID", "MRBTS", "Site", "Layer", *verdict)
 
 
 def learn_tree(rows: DataFrame, attributes: Sequence[str]) -> dict[str, str | None]:
@@ -85,13 +85,13 @@ def surprise(rows: DataFrame, tree: Mapping[str, str | None]) -> DataFrame:
         keys = {"value": name, "given_value": given} if given else {"value": name}
         own = model.where(F.col("parameter") == name).select(*keys, "excess")
         scored = lookup(scored, own.toDF(*keys.values(), f"_{name}"), list(keys.values()))
-        context = F.concat_ws("=", F.lit(given), given) if given else F.lit(None).cast("string")
+        context = F.concat(F.lit(f"{given}="), shown(given)) if given else F.lit(None)
         parts.append(
             F.struct(
                 F.col(f"_{name}").alias("excess"),
                 F.lit(name).alias("unusual_parameter"),
                 F.col(name).alias("unusual_value"),
-                context.alias("unusual_given"),
+                context.cast("string").alias("unusual_given"),
             )
         )
     score = F.round(sum(F.col(f"_{name}") for name in tree), 6)

@@ -67,6 +67,16 @@ def typed_records(lines: DataFrame, tech: str, columns: Sequence[str] = ()) -> D
     return check_lines(lines, [tech]).where(F.isnull("reason")).select(*_ORIGIN, *values)
 
 
+def records_to_store(lines: DataFrame, tech: str) -> DataFrame:
+    """A technology's valid records among any lines, each once, laid out for a stored table.
+
+    The shuffle that drops second deliveries goes by ranges of lines. A written file then holds a
+    stretch of one or two dumps, and not a sliver of every one.
+    """
+    in_order = lines.where(F.col("tech") == tech).repartitionByRange("file_id", "line_no")
+    return typed_records(in_order.distinct(), tech)
+
+
 @dataclass(frozen=True)
 class Dumps:
     """A choice of dump files: their catalog rows, and the means to read their lines."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mastbook.operators.frames import stack, together
 from mastbook.plans.dumps.checks import LINE_QUARANTINE
 from mastbook.schemas import LTE, UMTS
-from mastbook.sources.dumps import Dumps, bad_lines, typed_records
+from mastbook.sources.dumps import Dumps, bad_lines, records_to_store
 from mastbook.sources.tables import SourceLike
 from mastbook.storage.append_table import AppendTable, covering
 from mastbook.storage.scratch import output_folder
@@ -29,7 +29,7 @@ def stream_dump_ingest(
     path = f"{output_folder(spark, folder, 'stream')}/ingest"
     dumps = Dumps.open(spark, source, streaming=True)
     lines = dumps.body()
-    routes = {name: partial(_records, tech) for tech, name in RECORD_TABLES.items()}
+    routes = {name: partial(records_to_store, tech=tech) for tech, name in RECORD_TABLES.items()}
     routes[LINE_QUARANTINE] = bad_lines
     tables = {
         name: AppendTable(spark, f"{path}/{name}", route(lines).schema, ["file_id", "line_no"])
@@ -53,7 +53,3 @@ def stream_dump_ingest(
         F.count_distinct("Site").alias("sites"),
     )
     return dumps.files.select("file_id", "tech", "dump_date").join(counts, "file_id")
-
-
-def _records(tech: str, lines: DataFrame) -> DataFrame:
-    return typed_records(lines.where(F.col("tech") == tech).distinct(), tech)
