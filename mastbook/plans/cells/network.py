@@ -92,12 +92,19 @@ class Network:
 
     def lte_cells(self) -> DataFrame:
         """The LTE cell table. A cell without barring settings stays, with nulls for them."""
-        barring = self.rows_of(Table.BARRING).select(
+        # Spark can't split a hot key on the right of a left join, so equal barring rows travel as a
+        # count. That leaves at most nine rows per parent, however many hang on it.
+        barring = self.rows_of(Table.BARRING).groupBy(
             F.col("co_parent_gid").alias("cell_gid"),
             label_of("sib_cll_barred").alias("cellBarred"),
             label_of("sib_ppcr_55").alias("primPlmnCellres"),
         )
-        return self.carriers().join(barring, "cell_gid", "left").drop("cell_gid")
+        return (
+            self.carriers()
+            .join(barring.count(), "cell_gid", "left")
+            .withColumn("repeat", F.explode_outer(F.sequence(F.lit(1), "count")))
+            .drop("cell_gid", "count", "repeat")
+        )
 
     def equipped_carriers(self) -> DataFrame:
         """The carriers that reach the wide table, with ``TXRX`` but without its repeats."""

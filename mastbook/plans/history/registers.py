@@ -91,13 +91,11 @@ def merge_versions(history: DataFrame, arrived: DataFrame) -> DataFrame:
     by_date = cell.orderBy("dump_date", "new")
     superseded = F.lead("dump_date").over(by_date).eqNullSafe(F.col("dump_date"))
     current = both.withColumn("keep", F.bool_or("new").over(cell) & ~superseded).where("keep")
-    starts_version = ~F.lag("settings").over(by_date).eqNullSafe(F.col("settings"))
-    versioned = current.withColumns(
-        {
-            "next_date": F.lead("dump_date").over(by_date),
-            "starts": starts_version.cast("int"),
-        }
-    ).withColumn("version", F.sum("starts").over(by_date).cast("int"))
+    versioned = (
+        current.withColumn("next_date", F.lead("dump_date").over(by_date))
+        .withColumn("differs", ~F.lag("settings").over(by_date).eqNullSafe(F.col("settings")))
+        .withColumn("version", F.count_if("differs").over(by_date).cast("int"))
+    )
     versions = versioned.groupBy("CELLID", "version", "settings").agg(
         F.min("dump_date").alias("valid_from"),
         F.max_by("next_date", "dump_date").alias("valid_to"),

@@ -10,6 +10,8 @@ from mastbook.storage.files import resolve, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_working_copies: list[str] = []
+
 log = logging.getLogger(__name__)
 
 
@@ -36,11 +38,23 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as a table.
 
     This cuts the lineage, outlives any executor, and lets each later reader prune columns and
-    plan its joins from true sizes. The copy is removed when the application ends.
+    plan its joins from true sizes. The copy is removed when the application ends, or earlier by
+    ``discard_working_copies``.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/{unique_name('staged')}"
     rows.write.parquet(path, partitionBy=list(partition_by))
     file_system, location = resolve(spark, path)
     file_system.deleteOnExit(location)
+    _working_copies.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def discard_working_copies(spark: SparkSession) -> None:
+    """Remove what ``staged`` has written in this process, to free space between jobs.
+
+    Results that rest on those copies can't be read afterwards. Published output isn't affected.
+    """
+    while _working_copies:
+        file_system, location = resolve(spark, _working_copies.pop())
+        file_system.delete(location, True)

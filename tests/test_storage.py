@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from mastbook.storage import keyed_table
+from mastbook.storage import keyed_table, scratch
 from mastbook.storage.append_table import AppendTable, covering
 from mastbook.storage.files import REPLACED, save_table
 from mastbook.storage.keyed_table import KeyedTable
@@ -29,9 +29,15 @@ def test_a_replaced_table_is_kept(spark, tmp_path):
     assert spark.read.parquet(str(earlier)).count() == 1
 
 
-def test_staged_rows_lie_in_the_shared_folder(spark):
-    folder = Path(spark.conf.get(SHARED_FOLDER_SETTING)).as_uri()
-    assert all(file.startswith(folder) for file in staged(spark.range(3)).inputFiles())
+def test_working_copies_lie_in_the_shared_folder_and_only_they_are_discarded(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_working_copies", [])
+    folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    (folder / "staged-by-someone-else").mkdir()
+    before = set(folder.iterdir())
+    files = staged(spark.range(3)).inputFiles()
+    assert files and all(file.startswith(folder.as_uri()) for file in files)
+    scratch.discard_working_copies(spark)
+    assert set(folder.iterdir()) == before
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
