@@ -76,8 +76,8 @@ def read_tables(folder: str) -> dict[Table, list[tuple]]:
 
 
 def database_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view of each of a folder's tables."""
-    connection = duckdb.connect()
+    """A DuckDB connection with a view of each of a folder's tables. It never spills to disk."""
+    connection = duckdb.connect(config={"temp_directory": ""})
     for table in Table:
         path = Path(folder) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
