@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastbook.operators.joins import lookup
-from mastbook.storage.scratch import staged
+from mastbook.storage.scratch import discard, staged
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def least_connected(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("least"))
     edges = staged(edges.where(F.col("node") != F.col("least")).distinct())
     while not _are_stars(edges):
-        edges = staged(_small_star(_large_star(edges)))
+        earlier, edges = edges, staged(_small_star(_large_star(edges)))
+        discard(earlier)
     return edges
 
 

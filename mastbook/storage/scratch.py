@@ -10,7 +10,7 @@ from mastbook.storage.files import resolve, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_working_copies: list[str] = []
+_working_copies: dict[DataFrame, str] = {}
 
 log = logging.getLogger(__name__)
 
@@ -39,22 +39,29 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
     This cuts the lineage, outlives any executor, and lets each later reader prune columns and
     plan its joins from true sizes. The copy is removed when the application ends, or earlier by
-    ``discard_working_copies``.
+    ``discard`` or ``discard_working_copies``.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/{unique_name('staged')}"
     rows.write.parquet(path, partitionBy=list(partition_by))
     file_system, location = resolve(spark, path)
     file_system.deleteOnExit(location)
-    _working_copies.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _working_copies[copy] = path
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Remove tables that ``staged`` returned, after their last use. Other frames are left alone."""
+    for copy in copies:
+        if path := _working_copies.pop(copy, None):
+            file_system, location = resolve(copy.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def discard_working_copies(spark: SparkSession) -> None:
-    """Remove what ``staged`` has written in this process, to free space between jobs.
+    """Remove what ``staged`` has written for a session, to free space between jobs.
 
     Results that rest on those copies can't be read afterwards. Published output isn't affected.
     """
-    while _working_copies:
-        file_system, location = resolve(spark, _working_copies.pop())
-        file_system.delete(location, True)
+    discard(*[copy for copy in list(_working_copies) if copy.sparkSession is spark])
