@@ -40,3 +40,16 @@ def number_within(rows: DataFrame, group: Sequence[str], name: str, start: int =
         .withColumn(name, F.col(POSITION) + F.col("_shift"))
         .drop(PIECE, POSITION, "_shift")
     )
+
+
+def running_total(rows: DataFrame, group: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add up ``amount`` within each group of a ``sorted_copy``, up to and including each row."""
+    runs = rows.groupBy(*group, PIECE).agg(F.sum(amount).alias("_run"))
+    earlier = F.sum("_run").over(Window.partitionBy(*group).orderBy(PIECE)) - F.col("_run")
+    shifts = runs.select(*group, PIECE, earlier.alias("_shift"))
+    in_run = F.sum(amount).over(Window.partitionBy(*group, PIECE).orderBy(POSITION))
+    return (
+        lookup(rows.withColumn(name, in_run), shifts, [*group, PIECE])
+        .withColumn(name, F.col(name) + F.col("_shift"))
+        .drop(PIECE, POSITION, "_shift")
+    )
