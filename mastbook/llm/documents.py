@@ -34,9 +34,17 @@ def text_digest() -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
 
 
-def with_text_results(
-    docs: DataFrame, work: Callable[[pa.Array], list], schema: str
-) -> DataFrame:
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once, with its ``digest`` and its least ``doc_id`` as ``first_id``.
+
+    Copies are merged before the shuffle, so a task gets at most one from each other task.
+    """
+    return docs.groupBy(text_digest().alias("digest")).agg(
+        F.min("doc_id").alias("first_id"), F.first(whole_text()).alias("text")
+    )
+
+
+def with_text_results(docs: DataFrame, work: Callable[[pa.Array], list], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` computes from a few megabytes of texts.
 
     Nothing is shuffled, and only the texts travel to Python.
@@ -77,6 +85,11 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """A stored table of the values that a column holds more than once, with their ``count``."""
+    return stored(rows.groupBy(column).count().where(F.col("count") > 1))
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, once per session."""

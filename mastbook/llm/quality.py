@@ -3,7 +3,8 @@
 After Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016). Each word and each of
 its character n-grams is hashed to a learned vector. A document is the average of its vectors and of
 one more that marks its end, and a softmax layer classifies that average. Case and punctuation are
-kept, since they say much about quality.
+kept, since they say much about quality. So does repetition, which no bag of words can see: a word
+bigram that recurs in a document therefore adds a vector for how far back it last stood.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,9 @@ from mastbook.llm.training import labelled_sample
 from mastbook.storage.scratch import discard
 
 NGRAM_LENGTHS = (3, 4, 5)
+# Bucket 0 marks the end, bucket b a bigram that recurs within 2**b words, and the rest are hashed.
 END_OF_TEXT = 0
+FIRST_HASHED = 32
 
 # The vectors that a document uses, and the share of each in its average.
 Bag = tuple[np.ndarray, np.ndarray]
@@ -35,7 +38,7 @@ class Training:
     buckets: int = 1 << 18
     dimensions: int = 16
     epochs: int = 6
-    learning_rate: float = 0.1
+    learning_rate: float = 0.3
     seed: int = 0
 
 
@@ -81,21 +84,24 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def classify(texts: pa.Array) -> list:
         words = Words.of(texts)
-        features = _features(words, buckets=shipped.value.shape[1])
+        subwords, recurrences = _subwords(words, shipped.value.shape[1]), _recurrences(words)
 
         def per_text(per_word: np.ndarray) -> np.ndarray:
             return words.codes.sums(per_word[words.codes.values])
 
         totals = [
-            per_text(features.sums(logits[features.values])) + logits[END_OF_TEXT]
+            per_text(subwords.sums(logits[subwords.values]))
+            + recurrences.sums(logits[recurrences.values])
+            + logits[END_OF_TEXT]
             for logits in shipped.value
         ]
-        return [_softmax(np.array(totals) / (per_text(features.lengths) + 1))[1]]
+        n_vectors = per_text(subwords.lengths) + recurrences.lengths + 1
+        return [_softmax(np.array(totals) / n_vectors)[1]]
 
     return with_text_results(docs, classify, "quality double")
 
 
-def _features(words: Words, buckets: int) -> Ragged:
+def _subwords(words: Words, buckets: int) -> Ragged:
     """The buckets of each word of the vocabulary: its own, then those of its n-grams."""
     marked = padded(words.vocabulary, " ", " ")
     joined = bytes_of(marked).values.tobytes().decode().encode("utf-32-le")
@@ -113,15 +119,29 @@ def _features(words: Words, buckets: int) -> Ragged:
         if length in NGRAM_LENGTHS:
             hashes[:, 1 + NGRAM_LENGTHS.index(length)] = scramble(gram)
     lengths = 1 + sum(np.maximum(letters.lengths - length + 1, 0) for length in NGRAM_LENGTHS)
-    return Ragged.of((hashes[used] % np.uint64(buckets - 1)).astype(np.int32) + 1, lengths)
+    hashed = (hashes[used] % np.uint64(buckets - FIRST_HASHED)).astype(np.int32)
+    return Ragged.of(FIRST_HASHED + hashed, lengths)
+
+
+def _recurrences(words: Words) -> Ragged:
+    """For each text, the buckets of the bigrams that it has used before."""
+    codes, places = words.codes.values.astype(np.int64), words.codes.places()
+    bigrams = np.roll(codes, 1) * len(words.vocabulary) + codes
+    order = np.argsort(bigrams, kind="stable")
+    distances = np.zeros(len(codes), np.int64)
+    distances[order[1:]] = np.diff(order) * (np.diff(bigrams[order]) == 0)
+    recurring = np.flatnonzero((distances > 0) & (distances < places))
+    return Ragged(np.frexp(distances[recurring])[1], np.searchsorted(recurring, words.codes.offsets))
 
 
 def _bags(texts: pa.Array, buckets: int) -> list[Bag]:
     bags = []
     for part in slices(texts, 1 << 19):
         words = Words.of(texts[part])
-        for features in words.codes.expand(_features(words, buckets)).rows():
-            rows, counts = np.unique(np.append(features, np.int32(END_OF_TEXT)), return_counts=True)
+        subwords = words.codes.expand(_subwords(words, buckets))
+        for features in zip(subwords.rows(), _recurrences(words).rows()):
+            everything = np.concatenate([*features, [END_OF_TEXT]], dtype=np.int32)
+            rows, counts = np.unique(everything, return_counts=True)
             bags.append((rows, (counts / counts.sum()).astype(np.float32)))
     return bags
 

@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastbook.llm.bpe import with_tokens
-from mastbook.llm.documents import read_table
+from mastbook.llm.decontamination import with_contamination
+from mastbook.llm.documents import read_table, stored, whole_text
+from mastbook.llm.jaccard import with_components
 from mastbook.llm.pii import KINDS, with_pii
 from mastbook.llm.quality import train_quality, with_quality
+from mastbook.llm.sharding import stored_size, with_shards
+from mastbook.llm.shingles import Similarity
+from mastbook.llm.substring_dedup import with_repeats_removed
 from mastbook.llm.token_files import read_documents, write_token_files
 from mastbook.llm.toxicity import train_toxicity, with_toxicity
 from mastbook.llm.training import is_held_out
@@ -19,6 +24,7 @@ from mastbook.storage.scratch import output_folder
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 END_OF_DOCUMENT = 2
+CLOSE_COPIES = Similarity(words=3, percent=90)
 
 
 def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
@@ -73,6 +79,59 @@ def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
+    """Whether benchmark items have leaked into each document, as they are or re-parameterised."""
+    benchmark = read_table(spark, corpus, "benchmark")
+    return with_contamination(_documents(spark, corpus), benchmark).drop("text")
+
+
+def shard_assignment(spark: SparkSession, corpus: str, shards: int = 24) -> DataFrame:
+    """Each document's place in shards of nearly equal bytes, divided by language and length.
+
+    ``law`` names what is balanced. ``grown_shard`` is null, since a tree with one more leaf is cut
+    anew and promises nothing about where a row goes.
+    """
+    metadata = read_table(spark, corpus, "documents").select(
+        "doc_id",
+        "lang",
+        stored_size().alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+    )
+    sharded = with_shards(
+        stored(metadata),
+        ["lang", "size"],
+        shards=shards,
+        size=F.col("size"),
+        group=F.col("text_crc32"),
+    )
+    return sharded.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's component, where a link means sharing 90% of all 3-word shingles."""
+    return with_components(_documents(spark, corpus), CLOSE_COPIES).drop("text")
+
+
+def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
+    """What each document loses when every 100-byte string is kept only where it first occurs."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return with_repeats_removed(_documents(spark, corpus)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        _sha256(F.col("kept"), "kept_sha256"),
+    )
+
+
 def training_labels(spark: SparkSession, corpus: str) -> DataFrame:
     """The labels that models may learn from."""
     return read_table(spark, corpus, "labels").where(~is_held_out())
