@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -53,9 +53,10 @@ def with_text_results(docs: DataFrame, work: Callable[[pa.Array], list], schema:
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
-    def text_results(texts: pa.Array) -> pa.Array:
-        parts = [work(texts[part]) for part in slices(texts)]
-        return pa.concat_arrays([pa.StructArray.from_arrays(p, fields.names) for p in parts])
+    def text_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts):
+                yield pa.StructArray.from_arrays(work(texts[part]), fields.names)
 
     # Behind a generator, a later filter on a result can't make Spark compute it twice.
     return docs.drop(*fields.names).select("*", F.inline(F.array(text_results(whole_text()))))
