@@ -6,21 +6,20 @@ neighbours, end up right beside it (Bawa et al., "LSH Forest", 2005). Several or
 bad luck in one. Every set takes part in each, and the work is a sort however many sets are alike.
 """
 
-import math
 import random
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastbook.operators.frames import shuffle_partitions
+from mastbook.operators.numbering import number_within, sorted_copy
 from mastbook.storage.scratch import staged
 
+ORDERINGS = 32
+
 # A signature is one number, made of this many hashes of this many bits each.
 _HASHES, _BITS = 7, 9
 
-# Neighbours aren't compared across the cut between two sorted pieces, so pieces are kept long.
-_SHORTEST_PIECE = 5_000
-
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """The number of members that two sets share, divided by the number that either has."""
@@ -28,19 +27,16 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
-def orderings_for(sets: int) -> int:
-    """How many orderings to search. The more sets there are, the more compete for a place."""
-    return max(32, math.ceil(6 * sets**0.2))
-
-
-def nearest_sets(sets: DataFrame, key: str, members: str) -> DataFrame:
+def nearest_sets(sets: DataFrame, key: str, members: str, orderings: int = ORDERINGS) -> DataFrame:
     """Add to each row the ``neighbour`` found for its set, and their exact ``similarity``.
 
     ``key`` is unique, and ``members`` is a sorted, non-empty array without repeats. A row without a
-    neighbour, such as the only one, has similarity 0.
+    neighbour, such as the only one, has similarity 0. More ``orderings`` find better neighbours at
+    proportional cost; keeping the same quality takes about 1.6 times as many for ten times the sets.
+    The result doesn't depend on how anything is partitioned.
     """
     sets = staged(sets)
-    pairs = _side_by_side(sets, key, members)
+    pairs = _side_by_side(sets, key, members, orderings)
     for side in ("low", "high"):
         pairs = pairs.join(sets.select(key, members).toDF(side, f"{side}_members"), side)
     ends = [
@@ -57,12 +53,8 @@ def nearest_sets(sets: DataFrame, key: str, members: str) -> DataFrame:
     return sets.join(best, key, "left").fillna(0, ["similarity"])
 
 
-def _side_by_side(sets: DataFrame, key: str, members: str) -> DataFrame:
+def _side_by_side(sets: DataFrame, key: str, members: str, orderings: int) -> DataFrame:
     """The keys, ``low`` and ``high``, of the sets that are adjacent in some ordering."""
-    count = sets.count()
-    orderings = orderings_for(count)
-    pieces = max(1, min(shuffle_partitions(sets), count * orderings // _SHORTEST_PIECE))
-
     # All orderings draw on one pool of hashes, each starting with a different one.
     generator = random.Random(0)
     draws = [
@@ -81,18 +73,16 @@ def _side_by_side(sets: DataFrame, key: str, members: str) -> DataFrame:
     pool = F.transform(F.sequence(F.lit(1), F.lit(orderings)), min_hash)
     signatures = F.transform(F.from_json(F.lit(str(draws)), "array<array<int>>"), signature)
     # Equal sets sort together by their own hash, and the key then lets a run of them be cut.
-    order = ["signature", "whole", key]
     placed = (
-        sets.repartition(pieces, key)
+        sets.repartition(shuffle_partitions(sets), key)
         .select(key, F.hash(members).alias("whole"), pool.alias("pool"))
         .select(key, "whole", F.posexplode(signatures).alias("ordering", "signature"))
-        .repartitionByRange(pieces, "ordering", *order)
-        .withColumn("piece", F.spark_partition_id())
     )
-    before = F.lag(key).over(Window.partitionBy("piece", "ordering").orderBy(*order))
+    in_order = sorted_copy(placed, "ordering", "signature", "whole", key)
+    ranked = number_within(in_order, ["ordering"], "rank")
+    before = ranked.select("ordering", (F.col("rank") + 1).alias("rank"), F.col(key).alias("before"))
     return (
-        placed.withColumn("before", before)
-        .where(F.isnotnull("before"))
+        ranked.join(before, ["ordering", "rank"])
         .select(F.least(key, "before").alias("low"), F.greatest(key, "before").alias("high"))
         .distinct()
     )

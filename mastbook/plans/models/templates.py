@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastbook.operators.frames import by_name
-from mastbook.operators.similarity import nearest_sets
+from mastbook.operators.similarity import ORDERINGS, nearest_sets
 from mastbook.plans.cells.network import HARDWARE_TABLES, read_network
 from mastbook.sources.tables import SourceLike
 
 FEATURE_PARAMETERS = ("FreqBW", "pMax", "dlMimoMode", "TXRX")
 
 
-def similar_stations(spark: SparkSession, source: SourceLike) -> DataFrame:
+def similar_stations(
+    spark: SparkSession, source: SourceLike, orderings: int = ORDERINGS
+) -> DataFrame:
     """For every LTE station, another that is configured nearly alike, and how alike they are.
 
     A station's features are its different (layer, parameter, value), and similarity is the share of
     two stations' features that both have. The search is approximate; the similarity is exact.
+    Each station is compared with two others in each of some ``orderings``.
     """
     carriers = read_network(spark, source, HARDWARE_TABLES).equipped_carriers()
     values = by_name({name: F.col(name).cast("string") for name in FEATURE_PARAMETERS})
     features = carriers.select("MRBTS", "Layer", F.explode(values).alias("parameter", "value"))
     feature_ids = F.sort_array(F.collect_set(F.xxhash64("Layer", "parameter", "value")))
     stations = features.dropna().groupBy("MRBTS").agg(feature_ids.alias("features"))
-    return nearest_sets(stations, "MRBTS", "features").select(
+    return nearest_sets(stations, "MRBTS", "features", orderings).select(
         "MRBTS",
         F.size("features").cast("bigint").alias("feature_count"),
         F.col("neighbour").alias("similar_station"),

@@ -151,3 +151,14 @@ def test_a_lone_set_has_no_neighbour(spark):
     sets = frame(spark, [(1, [4, 5])], "key int, members array<int>")
     found = nearest_sets(sets, "key", "members")
     assert found.collect() == [(1, [4, 5], None, 0.0)]
+
+
+def test_neighbours_do_not_depend_on_the_partitioning(spark):
+    draw = random.Random(4)
+    rows = [(key, sorted(draw.sample(range(40), 8))) for key in range(300)]
+    sets, found = frame(spark, rows, "key int, members array<int>"), []
+    for partitions in (1, 23):
+        pieces = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
+        with settings(spark, pieces):
+            found.append(bag(nearest_sets(sets, "key", "members", orderings=7)))
+    assert found[0] == found[1]
