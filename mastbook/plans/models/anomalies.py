@@ -3,7 +3,8 @@
 The model is a Chow-Liu tree: each attribute is explained by the one other attribute that tells most
 about it, such as the carrier by the layer. A cell's score is the number of bits that it takes to
 describe beyond an average cell's. Values that are each common thus still score high if they don't
-go together.
+go together. A station has any number of module products, so those are described beside the tree:
+each costs bits by how few stations have it.
 """
 
 import math
@@ -14,10 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastbook.functions.radio import market_of
-from mastbook.functions.text import commonest, shown
+from mastbook.functions.text import commonest, shown, value_list
 from mastbook.operators.joins import lookup
-from mastbook.plans.cells.network import Network, read_network
-from mastbook.schemas import Table
+from mastbook.plans.cells.network import WIDE_TABLES, Network, read_network
 from mastbook.sources.tables import SourceLike
 from mastbook.storage.scratch import staged
 
@@ -28,7 +28,11 @@ ATTRIBUTES = (
     "pMax",
     "dlMimoMode",
     "TXRX",
+    "administrativeState",
+    "cellBarred",
+    "primPlmnCellres",
     "Rfsharing",
+    "addresses",
     "main_product",
 )
 
@@ -39,11 +43,12 @@ def config_anomaly_scores(spark: SparkSession, source: SourceLike) -> DataFrame:
     """One row per LTE cell with its ``score``, and the parameter that adds most to it.
 
     Zero is average, and each further point halves the likelihood. Missing hardware counts as a
-    value of its own. A cell with contradictory rows is scored by the most unusual of them.
+    value of its own, and all of a station's sharing modes as one. A cell with contradictory rows is
+    scored by the most unusual of them.
     """
-    tables = (Table.CARRIERS, Table.CHANNELS, Table.MODULES, Table.SHARING)
-    cells = staged(_described_cells(read_network(spark, source, tables)))
-    scored = surprise(cells, learn_tree(cells, ATTRIBUTES))
+    network = read_network(spark, source, WIDE_TABLES)
+    cells = staged(_described_cells(network))
+    scored = surprise(cells, learn_tree(cells, ATTRIBUTES), further=["products"])
     verdict = ("score", "unusual_parameter", "unusual_value", "unusual_given")
     worst = F.inline(F.array(F.max(F.struct(*verdict, "Site"))))
     by_cell = scored.groupBy("CELLID", "MRBTS", "Layer").agg(worst)
@@ -74,31 +79,36 @@ def learn_tree(rows: DataFrame, attributes: Sequence[str]) -> dict[str, str | No
     return tree
 
 
-def surprise(rows: DataFrame, tree: Mapping[str, str | None]) -> DataFrame:
+def surprise(
+    rows: DataFrame, tree: Mapping[str, str | None], further: Sequence[str] = ()
+) -> DataFrame:
     """Add to each row its ``score`` under the tree, and the largest part of that.
 
-    Each row is judged by the other rows alone, so a one-off doesn't vouch for itself.
+    Each row is judged by the other rows alone, so a one-off doesn't vouch for itself. ``further``
+    names columns that hold more parts of the score, as made by ``_part``, or null.
     """
     model = staged(_excess_bits(rows, tree))
-    scored, parts = rows, []
+    scored, parts = rows, [F.col(name) for name in further]
     for name, given in tree.items():
         keys = {"value": name, "given_value": given} if given else {"value": name}
         own = model.where(F.col("parameter") == name).select(*keys, "excess")
         scored = lookup(scored, own.toDF(*keys.values(), f"_{name}"), list(keys.values()))
         context = F.concat(F.lit(f"{given}="), shown(given)) if given else F.lit(None)
-        parts.append(
-            F.struct(
-                F.col(f"_{name}").alias("excess"),
-                F.lit(name).alias("unusual_parameter"),
-                F.col(name).alias("unusual_value"),
-                context.cast("string").alias("unusual_given"),
-            )
-        )
-    score = F.round(sum(F.col(f"_{name}") for name in tree), 6)
+        parts.append(_part(F.col(f"_{name}"), name, F.col(name), context))
+    score = F.round(sum(F.coalesce(part["excess"], F.lit(0)) for part in parts), 6)
     scored = scored.select(*rows.columns, score.alias("score"), F.greatest(*parts).alias("largest"))
     return scored.select(*rows.columns, "score", "largest.*").drop("excess")
 
 
+def _part(excess: Column, parameter: str, value: Column, given: Column) -> Column:
+    return F.struct(
+        excess.alias("excess"),
+        F.lit(parameter).alias("unusual_parameter"),
+        value.alias("unusual_value"),
+        given.cast("string").alias("unusual_given"),
+    )
+
+
 def _excess_bits(rows: DataFrame, tree: Mapping[str, str | None]) -> DataFrame:
     """For each value and given value, its bits beyond the average of its attribute."""
 
@@ -130,11 +140,34 @@ def _readings(pairs: Iterable[tuple[str, str | None]]) -> Column:
 
 
 def _described_cells(network: Network) -> DataFrame:
-    stock = network.modules().groupBy("MRBTS", "product").count()
-    main_product = commonest("product", F.col("count"))["value"].alias("main_product")
-    sharing = network.sharing_modes().groupBy("MRBTS").agg(F.min("Rfsharing").alias("Rfsharing"))
-    stations = stock.groupBy("MRBTS").agg(main_product).join(sharing, "MRBTS", "full")
-    cells = network.carriers().join(network.antennas(), "CELLID", "left")
-    described = lookup(cells, stations, ["MRBTS"]).withColumn("market", market_of("Site"))
+    sharing = network.sharing_modes().groupBy("MRBTS").agg(value_list("Rfsharing").alias("Rfsharing"))
+    addresses = network.addresses().groupBy("MRBTS").agg(F.count_distinct("IP").alias("addresses"))
+    stations = _described_modules(network).join(sharing, "MRBTS", "full")
+    cells = network.lte_cells().join(network.antennas(), "CELLID", "left")
+    described = lookup(cells, stations.join(addresses, "MRBTS", "full"), ["MRBTS"])
     as_text = [F.col(name).cast("string") for name in ATTRIBUTES]
-    return described.select("CELLID", "MRBTS", "Site", *as_text).distinct()
+    return (
+        described.withColumn("market", market_of("Site"))
+        .select("CELLID", "MRBTS", "Site", *as_text, "products")
+        .distinct()
+    )
+
+
+def _described_modules(network: Network) -> DataFrame:
+    """Each station's ``main_product``, and the part of its score that all its ``products`` make."""
+    stock = staged(network.modules().groupBy("MRBTS", "product").count())
+    n_stations = max(stock.select("MRBTS").distinct().count(), 1)
+    holders = F.count("*")
+    rarity = stock.groupBy("product").agg(
+        holders.alias("holders"), F.log2(n_stations / holders).alias("bits")
+    )
+    usual = rarity.agg(F.sum(F.col("holders") * F.col("bits")) / n_stations).first()[0] or 0.0
+    rarest = F.max(F.struct("bits", "product"))["product"]
+    return (
+        lookup(stock, rarity, ["product"])
+        .groupBy("MRBTS")
+        .agg(
+            commonest("product", F.col("count"))["value"].alias("main_product"),
+            _part(F.sum("bits") - usual, "product", rarest, F.lit(None)).alias("products"),
+        )
+    )

@@ -14,7 +14,9 @@ from mastbook.plans.models import mimo
 from mastbook.plans.models.anomalies import config_anomaly_scores, learn_tree, surprise
 from mastbook.plans.models.archetypes import site_archetypes
 from mastbook.plans.models.templates import FEATURE_PARAMETERS, similar_stations
-from tests.support import bag, defined_rows, frame
+from mastbook.schemas import Table
+from tests.sketch import Sketch
+from tests.support import bag, defined_rows, frame, write_tables
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
@@ -164,3 +166,20 @@ def test_common_values_that_do_not_go_together_score_highest(spark):
     exact = {row[0]: bits(row) for row in rows}
     average = sum(exact.values()) / len(rows)
     assert all(row.score == pytest.approx(exact[row.id] - average, abs=1e-5) for row in scored)
+
+
+def test_odd_hardware_and_barring_lift_their_cells_to_the_top(spark, tmp_path):
+    net = Sketch()
+    unusual = {1: {"modules": "AAAZ"}, 2: {"sharing": [0, 7]}, 3: {"ips": ["a", "b", "c"]}}
+    for number in range(1, 61):
+        net.station(number, **unusual.get(number, {}))
+        for cell in (1, 11):
+            is_open = (number, cell) != (4, 11)
+            net.add(Table.BARRING, int(is_open), 0, parent=net.cell(f"{number}-{cell}"))
+    scored = config_anomaly_scores(spark, write_tables(tmp_path, net.tables)).collect()
+    assert {row.CELLID: row.unusual_parameter for row in scored if row.score > 3} == {
+        **dict.fromkeys(["1-1", "1-11"], "product"),
+        **dict.fromkeys(["2-1", "2-11"], "Rfsharing"),
+        **dict.fromkeys(["3-1", "3-11"], "addresses"),
+        "4-11": "cellBarred",
+    }
