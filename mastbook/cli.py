@@ -17,7 +17,14 @@ from mastbook.plans.cells.tables import umts_site_listing
 from mastbook.plans.dumps.checks import dump_catalog
 from mastbook.plans.dumps.pull import pull
 from mastbook.plans.intake.landing import extract_database
-from mastbook.plans.reports.lookup import LIVE, NEWEST, look_up_sites
+from mastbook.plans.reports.lookup import (
+    LIVE,
+    NEWEST,
+    Origin,
+    look_up_sites,
+    look_up_stored,
+    store_cell_tables,
+)
 from mastbook.schemas import TECHNOLOGIES
 from mastbook.session import build_session
 from mastbook.sources.database import DatabaseSource
@@ -35,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:27}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
         return
-    if not (args.tables or args.database or args.dumps):
+    if not (args.tables or args.database or args.dumps or args.loaded):
         parser.error("name a source with --tables, --database or --dumps")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("mastbook").setLevel(logging.INFO)
@@ -58,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--dumps", metavar="FOLDER", help="a folder of CSV dumps")
     common.add_argument("--folder", help="where the job keeps what it writes")
     common.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
+    common.add_argument("--output", metavar="PATH", help="write the whole result as new Parquet")
+    common.set_defaults(loaded=False)
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     common.add_argument("--conf", **pairs, help="a Spark setting")
 
@@ -71,9 +80,11 @@ def _parser() -> argparse.ArgumentParser:
 
     sites = command("sites", _sites)
     sites.add_argument("sites", nargs="+", metavar="SITE")
-    origin = sites.add_mutually_exclusive_group()
-    origin.add_argument("--origin", help="live (the default, if on offer), newest or YYYY-MM-DD")
-    origin.add_argument("--files", nargs=2, metavar=("LTE", "3G"), help="two dumps by name")
+    sites.add_argument("--loaded", action="store_true", help="use what 'load' kept in --folder")
+    for reading in (sites, command("load", _load)):
+        origin = reading.add_mutually_exclusive_group()
+        origin.add_argument("--origin", help="live (the default, if on offer), newest or YYYY-MM-DD")
+        origin.add_argument("--files", nargs=2, metavar=("LTE", "3G"), help="two dumps by name")
 
     saving = command("pull", _pull)
     saving.add_argument("--date", type=date.fromisoformat, help="the dumps' date; default today")
@@ -86,44 +97,51 @@ def _parser() -> argparse.ArgumentParser:
     running = command("run", _run)
     running.add_argument("job", choices=JOBS, metavar="JOB")
     running.add_argument("--set", **pairs, help="a parameter of the job; lists take commas")
-    running.add_argument("--output", metavar="PATH", help="write the result as new Parquet table")
     commands.add_parser("jobs", help="List the jobs that 'run' knows.")
     return parser
 
 
 def _sites(spark: SparkSession, source: Source, args: argparse.Namespace) -> None:
     """Report on some sites: addresses, hardware check and drive-test list."""
-    usual = LIVE if args.tables or args.database else NEWEST
-    origin = dict(zip(TECHNOLOGIES, args.files)) if args.files else args.origin or usual
-    reports = look_up_sites(spark, source, origin, args.sites, args.folder).reports
-    _show(reports.ips.orderBy("Site", "tech", "IP", ascending=[True, False, True]), args)
-    _show(reports.hardware.orderBy("Site", "layer_no"), args)
-    _show(reports.cells.orderBy("Site", "tech", "sector_name", ascending=[True, False, True]), args)
+    if args.loaded:
+        reports = look_up_stored(spark, _needed_folder(args), _origin(args), args.sites).reports
+    else:
+        reports = look_up_sites(spark, source, _origin(args), args.sites, args.folder).reports
+    lte_first = {"ascending": [True, False, True]}
+    _deliver(reports.ips.orderBy("Site", "tech", "IP", **lte_first), args, "ips")
+    _deliver(reports.hardware.orderBy("Site", "layer_no"), args, "hardware")
+    _deliver(reports.cells.orderBy("Site", "tech", "sector_name", **lte_first), args, "cells")
+
+
+def _load(spark: SparkSession, source: Source, args: argparse.Namespace) -> None:
+    """Keep the cell tables sorted by site, for quick lookups with 'sites --loaded'."""
+    store_cell_tables(spark, source, _origin(args), _needed_folder(args))
 
 
 def _pull(spark: SparkSession, source: Source, args: argparse.Namespace) -> None:
     """Build the LTE and 3G cell tables and save them as dated dumps."""
     tables = pull(spark, source, args.folder, args.date, save=not args.no_save)
     if args.no_save:
-        for cells in tables.values():
-            _show(cells, args)
+        for tech, cells in tables.items():
+            _deliver(cells, args, tech)
 
 
 def _umts_site(spark: SparkSession, source: Source, args: argparse.Namespace) -> None:
     """List the 3G cells of one site."""
-    _show(umts_site_listing(spark, source, args.site).orderBy("co_name"), args)
+    _deliver(umts_site_listing(spark, source, args.site).orderBy("co_name"), args)
 
 
 def _dumps(spark: SparkSession, source: Source, args: argparse.Namespace) -> None:
-    """List the dumps that can be picked."""
-    _show(dump_catalog(spark, source).orderBy("tech", "dump_date", "file_id"), args)
+    """List the dumps that can be picked, newest first."""
+    dumps = dump_catalog(spark, source)
+    _deliver(dumps.orderBy("dump_date", "tech", "file_id", ascending=[False, False, True]), args)
 
 
 def _extract(spark: SparkSession, source: Source, args: argparse.Namespace) -> None:
     """Copy the database's ten tables as one consistent state."""
     if not isinstance(source, DatabaseSource):
         raise ValueError("extract takes --database as its only source")
-    _show(extract_database(spark, source, args.folder), args)
+    _deliver(extract_database(spark, source, args.folder), args)
 
 
 def _run(spark: SparkSession, source: Source, args: argparse.Namespace) -> None:
@@ -135,14 +153,24 @@ def _run(spark: SparkSession, source: Source, args: argparse.Namespace) -> None:
     if unknown := given.keys() - kinds.keys():
         takes = ", ".join(kinds) or "none"
         raise ValueError(f"{args.job} has no parameter {min(unknown)}; its parameters: {takes}")
-    result = job(spark, source, **{name: _typed(text, kinds[name]) for name, text in given.items()})
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result, args)
+    if missing := [p.name for p in accepted if p.default is p.empty and p.name not in given]:
+        raise ValueError(f"{args.job} needs --set {missing[0]}=...")
+    values = {name: _typed(text, kinds[name]) for name, text in given.items()}
+    _deliver(job(spark, source, **values), args)
+
 
+def _origin(args: argparse.Namespace) -> Origin:
+    usual = NEWEST if args.dumps and not (args.tables or args.database) else LIVE
+    return dict(zip(TECHNOLOGIES, args.files)) if args.files else args.origin or usual
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+
+def _needed_folder(args: argparse.Namespace) -> str:
+    if not args.folder:
+        raise ValueError("name the place of the loaded tables with --folder")
+    return args.folder
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source | None:
     sources: list[Source] = []
     if args.tables:
         sources.append(ParquetSource(spark, args.tables))
@@ -150,7 +178,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
         sources.append(DatabaseSource(spark, **json.loads(Path(args.database).read_text("utf-8"))))
     if args.dumps:
         sources.append(DumpFolderSource(spark, args.dumps))
-    return sources[0] if len(sources) == 1 else CombinedSource(*sources)
+    return CombinedSource(*sources) if len(sources) > 1 else next(iter(sources), None)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -167,5 +195,9 @@ def _typed(text: str, kind: type) -> object:
     return _PARSERS.get(plain, str)(text)
 
 
-def _show(rows: DataFrame, args: argparse.Namespace) -> None:
-    rows.show(args.show, truncate=False)
+def _deliver(rows: DataFrame, args: argparse.Namespace, part: str = "") -> None:
+    """Write all of a result below ``--output`` or, without that, print its first rows."""
+    if args.output:
+        rows.write.parquet(f"{args.output}/{part}")
+    else:
+        rows.show(args.show, truncate=False)

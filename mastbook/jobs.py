@@ -43,7 +43,9 @@ JOBS = {
         export.offline_report_export,
         export.chosen_report_export,
         lookup.site_lookup_by_source,
+        lookup.stored_site_lookups,
         pull.live_pull_and_save,
+        pull.pull_save_and_report,
         pull.saved_dump_check,
         dump_checks.dump_catalog,
         dump_checks.dump_line_rejects,

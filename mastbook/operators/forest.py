@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastbook.operators.joins import lookup
-from mastbook.storage.scratch import staged
+from mastbook.storage.scratch import discard, staged
 
 
 def trace_to_top(nodes: DataFrame) -> DataFrame:
@@ -92,10 +92,11 @@ def _double_until_done(walks: DataFrame, double: Callable[[DataFrame], DataFrame
 
     That is so when each unfinished walk leads only to another unfinished one.
     """
+    walks = staged(walks)
     while True:
-        walks = staged(walks)
         unfinished = walks.where(F.isnotnull("next"))
         heading_for = unfinished.select(F.col("next").alias("gid")).distinct()
         if heading_for.join(unfinished, "gid", "left_anti").isEmpty():
             return walks
-        walks = double(walks)
+        earlier, walks = walks, staged(double(walks))
+        discard(earlier)

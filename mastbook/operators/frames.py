@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LONGEST_VALUE_LIST = 1_000
-
 Result = TypeVar("Result")
 
 
@@ -42,12 +40,6 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 
 
-def few_values(rows: DataFrame, column: Column | str) -> list | None:
-    """A column's different values, for a filter that reaches a scan; ``None`` if there are many."""
-    found = rows.select(column).distinct().head(LONGEST_VALUE_LIST + 1)
-    return [value for (value,) in found] if len(found) <= LONGEST_VALUE_LIST else None
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the frame's session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -45,7 +45,7 @@ def place(
     if keep_rejects:
         pairs = rows.join(objects, same_object, "left")
     else:
-        pairs = rows.join(objects.where(_might_serve(settings)), same_object)
+        pairs = rows.join(objects.where(might_serve(settings)), same_object)
     numbered = with_costly_columns(
         pairs, station=_number(STATION_TAGS, settings), cell=_number(CELL_TAGS, settings)
     )
@@ -62,7 +62,7 @@ def place(
     return numbered.withColumn("reason", reason)
 
 
-def _might_serve(tables: Iterable[Table]) -> Column:
+def might_serve(tables: Iterable[Table]) -> Column:
     """A cheap test that keeps the paths which none of the tables could use out of the shuffle."""
     rarest_tags = {CELL_TAGS.get(table) or STATION_TAGS.get(table) for table in tables}
     if None in rarest_tags:

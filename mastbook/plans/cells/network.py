@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastbook.codebooks import UNKNOWN_PRODUCT
-from mastbook.functions.paths import cell_key, path_number
+from mastbook.functions.paths import cell_key
 from mastbook.functions.radio import carrier_text, label_of, layer_of, site_of
-from mastbook.operators.frames import few_values, stack
-from mastbook.operators.joins import lookup
+from mastbook.operators.dictionary import key_set, objects_around, objects_of, stations_below
+from mastbook.operators.frames import stack
+from mastbook.operators.joins import lookup, salted_join
 from mastbook.operators.placement import PLACED_TABLES, place
 from mastbook.operators.tally import antenna_layouts, tally
 from mastbook.schemas import CELL_TABLES, LTE, UMTS, Table
 from mastbook.sources.tables import Source, SourceLike, open_source
-from mastbook.storage.files import save_table
-from mastbook.storage.scratch import staged
+from mastbook.storage.files import save_partitions
+from mastbook.storage.scratch import discard, staged
 
 # The placed tables behind the larger frames of a network, for ``read_network``.
 EQUIPMENT_TABLES = (Table.MODULES, Table.SHARING, Table.ADDRESSES)
@@ -116,11 +117,8 @@ class Network:
 
     def lte_wide(self) -> DataFrame:
         """Each LTE cell with its antennas, once per sharing row and address of its station."""
-        stations = (
-            self.module_tallies()
-            .join(self.sharing_modes(), "MRBTS")
-            .join(self.addresses(), "MRBTS")
-        )
+        pairs = salted_join(self.sharing_modes(), self.addresses(), ["MRBTS"])
+        stations = lookup(pairs, self.module_tallies(), ["MRBTS"], "inner")
         return self._merged(self.lte_cells(), stations).select(*CELL_TABLES[LTE].names)
 
     def counted_wide(self) -> DataFrame:
@@ -200,13 +198,18 @@ class StagedPlacement:
 def dictionary_for(tables: Source, sites: Sequence[str] | None = None) -> DataFrame:
     """The dictionary for placing several tables at once: all of it, or enough for some sites.
 
-    Ordinary sites need a few hundred objects. Those are found by scans alone, and are then so few
-    that no settings table has to be shuffled. Sites with very many cells get the whole dictionary.
+    Enough is the sites' 3G cells, the children of their LTE cells, and all on those stations.
     """
     objects = tables.read(Table.OBJECTS)
-    needed = None if sites is None else _needed_for(tables, sites)
-    # Both sides compress so well that their file sizes would let Spark broadcast far too much.
-    return objects.hint("merge") if needed is None else staged(objects.where(needed))
+    if sites is None:
+        # Both sides compress so well that their file sizes would let Spark broadcast far too much.
+        return objects.hint("merge")
+    on_sites = tables.actual(Table.LTE_CELLS).where(site_of("lncel_cell_name").isin(*sites))
+    cells = key_set(on_sites.select("obj_gid"))
+    stations = key_set(stations_below(objects, cells))
+    needed = objects_around(objects, stations, cells, also=site_of("co_name").isin(*sites))
+    discard(cells, stations)
+    return needed
 
 
 def read_network(
@@ -220,16 +223,22 @@ def read_network(
 
     A job that needs several placed tables names them in ``in_one_pass``, and the dictionary is then
     read once for all of them. Any other table gets a join of its own when it is asked for. With
-    ``quarantine_in``, the named tables' rows that can't be placed are kept in that folder. With
-    ``sites``, rows that don't bear on the cells of those sites may be left out.
+    ``quarantine_in``, the named tables' rows that can't be placed are kept in that folder, in a
+    partition per table. With ``sites``, rows that don't bear on their cells may be left out.
     """
     tables = open_source(spark, source)
     placement = None
     if in_one_pass:
         settings = {table: tables.actual(table) for table in in_one_pass}
-        placement = StagedPlacement(settings, dictionary_for(tables, sites), bool(quarantine_in))
+        # Without rejects, ``place`` itself skips useless paths. Barring rows can use any path.
+        if quarantine_in and sites is None and Table.BARRING not in settings:
+            objects = objects_of(tables.read(Table.OBJECTS), settings).hint("merge")
+        else:
+            objects = dictionary_for(tables, sites)
+        placement = StagedPlacement(settings, objects, keep_rejects=bool(quarantine_in))
         if quarantine_in:
-            save_table(placement.rejects(), f"{quarantine_in}/{SOURCE_QUARANTINE}")
+            quarantine = f"{quarantine_in}/{SOURCE_QUARANTINE}"
+            save_partitions(placement.rejects(), quarantine, "table_name", settings)
 
     def rows_of(table: Table) -> DataFrame:
         if table in in_one_pass:
@@ -239,16 +248,3 @@ def read_network(
         return tables.actual(table)
 
     return Network(rows_of)
-
-
-def _needed_for(tables: Source, sites: Sequence[str]) -> Column | None:
-    """A test for the sites' 3G cells, the children of their LTE cells and all on those stations."""
-    lte_cells = tables.actual(Table.LTE_CELLS).where(site_of("lncel_cell_name").isin(*sites))
-    cell_ids = few_values(lte_cells, "obj_gid")
-    if cell_ids is None:
-        return None
-    is_child, station = F.col("co_parent_gid").isin(cell_ids), path_number("co_dn", "MRBTS")
-    stations = few_values(tables.read(Table.OBJECTS).where(is_child), station)
-    if stations is None:
-        return None
-    return is_child | site_of("co_name").isin(*sites) | station.isin(stations)

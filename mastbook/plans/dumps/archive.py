@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastbook.operators.frames import stack, together
-from mastbook.plans.dumps.checks import LINE_QUARANTINE
+from mastbook.plans.dumps.checks import LINE_QUARANTINE, quarantine_lines, quarantined_lines
 from mastbook.plans.dumps.loads import load_pending
 from mastbook.schemas import CELL_TABLES, COUNTERPARTS, LTE, UMTS
 from mastbook.sources.dumps import Dumps, records_to_store
 from mastbook.sources.tables import SourceLike
-from mastbook.storage.files import drafting, make_folder, publish
+from mastbook.storage.files import make_folder, save_partitions
 from mastbook.storage.scratch import output_folder
 
 HISTORY_TABLES = {LTE: "lte_history", UMTS: "umts_history"}
@@ -52,10 +52,10 @@ def dump_archive_load(
         F.count_distinct("station").alias("stations"),
         F.count_distinct("Site").alias("sites"),
     )
-    rejects = read_quarantine(spark, folder).groupBy(*key).agg(F.count("*").alias("rejected"))
+    rejects = quarantined_lines(dumps, folder).groupBy("file_id").agg(F.count("*").alias("rejected"))
     return (
         dumps.files.join(records, key, "left")
-        .join(rejects, key, "left")
+        .join(rejects, "file_id", "left")
         .select(*key, "file_id", "records", "rejected", "stations", "sites")
         .fillna(0)
     )
@@ -68,27 +68,13 @@ def read_history(spark: SparkSession, folder: str, tech: str) -> DataFrame:
     return history.select("dump_date", "line_no", *CELL_TABLES[tech].names)
 
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived dumps' bad lines."""
-    schema = (
-        "file_id bigint, line_no bigint, reason string, line string, tech string, dump_date date"
-    )
-    return spark.read.schema(schema).parquet(f"{folder}/{LINE_QUARANTINE}")
-
-
 def _store(spark: SparkSession, folder: str, dumps: Dumps) -> None:
-    """Write all the dumps as drafts, one job per table, then publish them date by date."""
-    rejects = dumps.rejects().join(dumps.files.select("file_id", "tech", "dump_date"), "file_id")
-    writers = {LINE_QUARANTINE: rejects.write.partitionBy("tech", "dump_date")}
-    for tech, table in HISTORY_TABLES.items():
+    """Replace the dumps' dates and bad lines, with one job per table."""
+
+    def store_records(tech: str) -> None:
         records = records_to_store(dumps.of(tech).body(), tech).drop("tech", "file_id")
-        writers[table] = records.write.partitionBy("dump_date")
+        dates = [str(file.dump_date) for file in dumps.of(tech).files.collect()]
+        save_partitions(records, f"{folder}/{HISTORY_TABLES[tech]}", "dump_date", dates)
 
-    with drafting(spark, folder) as draft:
-        together(spark, [partial(writers[table].parquet, f"{draft}/{table}") for table in writers])
-        for file in dumps.files.collect():
-            for table in (HISTORY_TABLES[file.tech], f"{LINE_QUARANTINE}/tech={file.tech}"):
-                partition = f"{table}/dump_date={file.dump_date}"
-                # A dump without such rows gets an empty folder, which replaces any earlier rows.
-                make_folder(spark, f"{draft}/{partition}")
-                publish(spark, f"{draft}/{partition}", f"{folder}/{partition}")
+    stores = [partial(store_records, tech) for tech in HISTORY_TABLES]
+    together(spark, [*stores, partial(quarantine_lines, dumps, folder)])

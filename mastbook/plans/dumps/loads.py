@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Collection
 from datetime import date
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from mastbook.sources.dumps import Dumps
@@ -21,20 +22,25 @@ def load_pending(
 ) -> None:
     """Call ``take_in`` for the primary dumps that ``folder`` hasn't had yet, in some loads.
 
-    Each finished load leaves a receipt per dump. A dump that has since grown or been delivered anew
-    no longer matches its receipt, and is pending like those of the dates in ``again``. A load that
-    was stopped is repeated, so ``take_in`` must give the same result when it sees a dump twice.
+    Each finished load leaves a receipt per dump, made from its date, arrival and size, so that no
+    dump is opened to learn what is pending. One that has since grown or been delivered anew no
+    longer matches its receipt, and is pending like those of the dates in ``again``. ``take_in`` must
+    replace whatever it has for a dump's date; a load that was stopped can then be repeated.
     """
-    spark = dumps.files.sparkSession
-    receipt = F.concat_ws("_", "tech", "dump_date", F.unix_micros("modified_at"), "line_count")
+    spark, primary = dumps.files.sparkSession, dumps.primary()
     # A technology has one primary dump per date, so this list doesn't grow with the network.
-    listing = dumps.primary().with_line_counts().withColumn("receipt", receipt).collect()
+    listing = primary.files.withColumn("arrival", F.unix_micros("modified_at")).collect()
+    sizes = dumps.source.dump_sizes(primary.file_ids)
+
+    def receipt(file: Row) -> str:
+        return f"{file.tech}_{file.dump_date}_{file.arrival}_{sizes[file.file_id]}"
+
     receipts = set(names_in(spark, f"{folder}/{RECEIPTS}"))
-    pending = [file for file in listing if file.receipt not in receipts or file.dump_date in again]
+    pending = [file for file in listing if receipt(file) not in receipts or file.dump_date in again]
     pending.sort(key=lambda file: (file.modified_at, file.file_id))
     size = max(1, math.ceil(len(pending) / loads))
     for start in range(0, len(pending), size):
         load = pending[start : start + size]
         take_in(dumps.where(F.col("file_id").isin([file.file_id for file in load])))
         for file in load:
-            make_folder(spark, f"{folder}/{RECEIPTS}/{file.receipt}")
+            make_folder(spark, f"{folder}/{RECEIPTS}/{receipt(file)}")

@@ -1,13 +1,14 @@
 """Stored tables that each arriving dump is merged into, in whatever order dumps arrive.
 
-Each stored row keeps the dump dates on which it was seen. That is all a merge needs to fit in a
-late dump, or to see a dump twice without counting it twice, so no earlier dump is ever read again.
-Merges only add and correct: if a dump is replaced by one that lacks a cell, the cell stays seen.
+Each stored row keeps the dump dates on which it was seen. A merge first withdraws the dates that it
+loads, so a late, repeated or replaced dump gives the same table as a fresh build, and no earlier dump
+is ever read again.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +22,6 @@ from mastbook.sources.tables import SourceLike
 from mastbook.storage.keyed_table import KeyedTable
 from mastbook.storage.scratch import output_folder
 
-EXAMPLE_DAY = date(2018, 2, 10)
-
 VERSIONED_SETTINGS = ("FreqBW", "phyCellId", "pMax", "dlMimoMode", "TXRX")
 
 HISTORY_SCHEMA = """
@@ -30,7 +29,8 @@ HISTORY_SCHEMA = """
     phyCellId bigint, pMax bigint, dlMimoMode string, TXRX string, seen_on array<date>"""
 REGISTRY_SCHEMA = """
     tech string, station string, first_seen date, last_seen date, dumps bigint, records bigint,
-    Site string, IP string, seen_on array<date>"""
+    Site string, IP string,
+    sightings array<struct<dump_date: date, records: bigint, Site: string, IP: string>>"""
 SUMMARY_SCHEMA = "dump_date date, records bigint, cells binary, sites binary, ips binary"
 
 SKETCHED_COLUMNS = {"cells": "CELLID", "sites": "Site", "ips": "IP"}
@@ -51,13 +51,14 @@ def cell_history(
 
 
 def cell_settings_on_date(
-    spark: SparkSession, source: SourceLike, folder: str | None = None, day: date = EXAMPLE_DAY
+    spark: SparkSession, source: SourceLike, folder: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Each LTE cell's radio settings as last known on a day, such as that of an old drive test.
 
     ``confirmed_on`` is the latest dump up to that day that shows the cell. The stored history is
-    brought up to date first.
+    brought up to date first. The day defaults to today.
     """
+    day = day or date.today()
     versions = _updated_history(spark, source, folder, loads=1).read()
     in_force = (F.col("valid_from") <= day) & (F.isnull("valid_to") | (F.col("valid_to") > day))
     confirmed_on = F.array_max(F.filter("seen_on", lambda seen: seen <= day)).alias("confirmed_on")
@@ -73,38 +74,51 @@ def _updated_history(
     history = KeyedTable(spark, path, StructType.fromDDL(HISTORY_SCHEMA), ["CELLID"])
 
     def take_in(dumps: Dumps) -> None:
-        history.replace(merge_versions(history.read(), states(dumps, "CELLID", VERSIONED_SETTINGS)))
+        stored, dates = history.read(), [file.dump_date for file in dumps.files.collect()]
+        merged = merge_versions(stored, states(dumps, "CELLID", VERSIONED_SETTINGS), dates)
+        history.replace(merged, cleared=stored.where(_seen_on_any(dates)))
 
     load_pending(Dumps.open(spark, source).of(LTE), path, take_in, loads)
     return history
 
 
-def merge_versions(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The whole new history of the cells that have a state in ``arrived``."""
-    settings = F.struct(*VERSIONED_SETTINGS).alias("settings")
-    known = history.select("CELLID", F.explode("seen_on").alias("dump_date"), settings)
-    arrived = arrived.select("CELLID", "dump_date", settings)
-    both = stack([known.withColumn("new", F.lit(False)), arrived.withColumn("new", F.lit(True))])
+def merge_versions(history: DataFrame, arrived: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The new history of the cells that the dumps of ``dates`` show now, or showed before.
 
-    # A cell has at most two rows per dump here, and all that follows needs this one shuffle.
+    A version's dates before the first of those stay one run. Only later ones are taken apart, so
+    the newest dump costs one row per version.
+    """
+    settings = F.struct(*VERSIONED_SETTINGS).alias("settings")
+    earlier = F.filter("seen_on", lambda day: day < min(dates))
+    later = F.filter("seen_on", lambda day: (day > min(dates)) & ~day.isin(*dates))
+    runs = F.array_prepend(F.transform(later, lambda day: F.array(day)), earlier)
+    known = history.withColumn("touched", _seen_on_any(dates)).withColumn("run", F.explode(runs))
+    new = arrived.withColumns({"touched": F.lit(True), "run": F.array("dump_date")})
+    both = stack(rows.select("CELLID", settings, "touched", "run") for rows in (known, new))
+
+    # All that follows needs this one shuffle.
     cell = Window.partitionBy("CELLID")
-    by_date = cell.orderBy("dump_date", "new")
-    superseded = F.lead("dump_date").over(by_date).eqNullSafe(F.col("dump_date"))
-    current = both.withColumn("keep", F.bool_or("new").over(cell) & ~superseded).where("keep")
+    by_date = cell.orderBy("first")
     versioned = (
-        current.withColumn("next_date", F.lead("dump_date").over(by_date))
+        both.withColumns({"touched": F.bool_or("touched").over(cell), "first": F.get("run", 0)})
+        .where(F.col("touched") & F.isnotnull("first"))
+        .withColumn("next_date", F.lead("first").over(by_date))
         .withColumn("differs", ~F.lag("settings").over(by_date).eqNullSafe(F.col("settings")))
         .withColumn("version", F.count_if("differs").over(by_date).cast("int"))
     )
     versions = versioned.groupBy("CELLID", "version", "settings").agg(
-        F.min("dump_date").alias("valid_from"),
-        F.max_by("next_date", "dump_date").alias("valid_to"),
-        F.max("dump_date").alias("last_seen"),
-        F.sort_array(F.collect_list("dump_date")).alias("seen_on"),
+        F.min("first").alias("valid_from"),
+        F.max_by("next_date", "first").alias("valid_to"),
+        F.max(F.array_max("run")).alias("last_seen"),
+        F.sort_array(F.flatten(F.collect_list("run"))).alias("seen_on"),
     )
     return versions.select("*", "settings.*").drop("settings")
 
 
+def _seen_on_any(dates: Sequence[date]) -> Column:
+    return F.exists("seen_on", lambda day: day.isin(*dates))
+
+
 def station_registry_upsert(
     spark: SparkSession, source: SourceLike, folder: str | None = None, loads: int = 2
 ) -> DataFrame:
@@ -117,37 +131,51 @@ def station_registry_upsert(
     registry = KeyedTable(spark, path, StructType.fromDDL(REGISTRY_SCHEMA), ["tech", "station"])
 
     def take_in(dumps: Dumps) -> None:
-        registry.replace(merge_stations(registry.read(), dumps.records("station", "Site", "IP")))
+        loaded = [f"{file.tech} {file.dump_date}" for file in dumps.files.collect()]
+
+        def stays(sighting: Column) -> Column:
+            return ~F.concat_ws(" ", "tech", sighting["dump_date"]).isin(loaded)
+
+        others = F.filter("sightings", stays)
+        stored = registry.read().withColumns(
+            {"touched": F.size(others) < F.size("sightings"), "sightings": others}
+        )
+        merged = _merge_stations(stored, dumps.records("station", "Site", "IP"))
+        registry.replace(merged, cleared=stored.where("touched"))
 
     load_pending(Dumps.open(spark, source), path, take_in, loads)
-    return registry.read().drop("seen_on")
+    return registry.read().drop("sightings")
 
 
-def merge_stations(registry: DataFrame, records: DataFrame) -> DataFrame:
-    """The new registry rows of the stations in ``records``, which must hold whole dumps."""
+def _merge_stations(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """The new rows of the stations that are ``touched`` or in ``records``, which are whole dumps."""
     key = ["tech", "station"]
     first_record = F.min(F.struct("line_no", "Site", "IP")).alias("first")
+    sighting = F.struct("dump_date", "records", "first.Site", "first.IP")
     arrived = (
         records.where(F.isnotnull("station"))
-        .groupBy(*key, F.col("dump_date").alias("last_seen"), line_word())
+        .groupBy(*key, "dump_date", line_word())
         .agg(lines_in_word().alias("records"), first_record)
-        .groupBy(*key, "last_seen")
+        .groupBy(*key, "dump_date")
         .agg(F.sum("records").alias("records"), F.min("first").alias("first"))
-        .select("*", "first.Site", "first.IP", F.array("last_seen").alias("seen_on"))
+        .select(*key, F.array(sighting).alias("sightings"), F.lit(True).alias("touched"))
     )
-    both = stack([registry.withColumn("new", F.lit(False)), arrived.withColumn("new", F.lit(True))])
-    seen_on = F.sort_array(F.array_distinct(F.flatten(F.collect_list("seen_on"))))
-    merged = both.groupBy(*key).agg(
-        seen_on.alias("seen_on"),
-        F.max(F.struct("last_seen", "new", "records", "Site", "IP")).alias("latest"),
-        F.bool_or("new").alias("touched"),
+    merged = (
+        stack([stored, arrived])
+        .groupBy(*key)
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("sightings"))).alias("sightings"),
+            F.bool_or("touched").alias("touched"),
+        )
     )
-    return merged.where("touched").select(
+    latest = F.try_element_at("sightings", F.lit(-1))
+    return merged.where(F.col("touched") & latest.isNotNull()).select(
         *key,
-        F.array_min("seen_on").alias("first_seen"),
-        F.size("seen_on").cast("bigint").alias("dumps"),
-        "latest.*",
-        "seen_on",
+        F.array_min("sightings.dump_date").alias("first_seen"),
+        latest["dump_date"].alias("last_seen"),
+        F.size("sightings").cast("bigint").alias("dumps"),
+        *[latest[name].alias(name) for name in ("records", "Site", "IP")],
+        "sightings",
     )
 
 
@@ -169,7 +197,8 @@ def approx_archive_counts(
             for name, column in SKETCHED_COLUMNS.items()
         ]
         by_dump = records.groupBy("dump_date")
-        summaries.replace(by_dump.agg(F.count("*").alias("records"), *sketches))
+        summed_up = by_dump.agg(F.count("*").alias("records"), *sketches)
+        summaries.replace(summed_up, cleared=dumps.files)
 
     load_pending(Dumps.open(spark, source).of(LTE), path, take_in)
     periods = F.explode(F.array(F.date_format("dump_date", "yyyy-MM"), F.lit("all")))

@@ -1,10 +1,9 @@
 """Applying a plan to stored tables. Only what the plan touches is written."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastbook.operators.dictionary import key_set, objects_around, parents_on, stations_below
 from mastbook.operators.frames import stack
 from mastbook.operators.joins import lookup
 from mastbook.plans.cells.network import (
@@ -12,14 +11,16 @@ from mastbook.plans.cells.network import (
     WIDE_TABLES,
     Network,
     StagedPlacement,
-    dictionary_for,
+    read_network,
 )
 from mastbook.schemas import ACTUAL, CELL_TABLES, LTE, Table, parameters_of
-from mastbook.sources.tables import SourceLike, open_source
+from mastbook.sources.tables import Source, SourceLike, open_source
+from mastbook.storage.files import exists, save_table
 from mastbook.storage.keyed_table import KeyedTable
-from mastbook.storage.scratch import output_folder, staged
+from mastbook.storage.scratch import output_folder
 
 FIRST_PLAN = 2
+PLANNED_STATIONS = "_planned_stations"
 
 
 def plan_apply(
@@ -59,46 +60,57 @@ def lte_wide_refresh(
     """Bring the wide table in ``<folder>/lte_wide`` up to date with a plan, and return it.
 
     The table is built from the actual settings if it isn't stored yet. In each settings table, an
-    object's planned rows then take the place of its actual ones. Only the stations that this can
-    affect are rebuilt and replaced.
+    object's planned rows then take the place of its actual ones; an earlier plan is undone. Only the
+    stations that either plan can affect are placed, rebuilt and replaced.
     """
     tables = open_source(spark, source)
-    is_actual, is_planned = F.col("conf_id") == ACTUAL, F.col("conf_id") == plan
-    settings = {table: tables.read(table).where(is_actual | is_planned) for table in WIDE_TABLES}
-    placement = StagedPlacement(settings, dictionary_for(tables))
-
-    def rows_of(table: Table) -> DataFrame:
-        return placement.rows_of(table) if table in WIDE_TABLES else tables.read(table)
-
     path = f"{output_folder(spark, folder, 'lte_wide_refresh')}/lte_wide"
     wide = KeyedTable(spark, path, CELL_TABLES[LTE], ["MRBTS"])
     if wide.version() is None:
-        wide.replace(Network(lambda table: rows_of(table).where(is_actual)).lte_wide())
-
-    affected = staged(_stations_touched(rows_of, plan))
-
-    def activated(table: Table) -> DataFrame:
-        rows = rows_of(table)
-        planned = rows.where(is_planned)
-        replaced = planned.select("obj_gid").distinct()
-        active = planned.unionByName(lookup(rows.where(is_actual), replaced, ["obj_gid"], "anti"))
-        return lookup(active, affected, ["station"], "semi") if table in HARDWARE_TABLES else active
-
-    wide.replace(Network(activated).lte_wide(), cleared=affected.toDF("MRBTS"))
+        wide.replace(read_network(spark, tables, WIDE_TABLES).lte_wide())
+
+    # A version's planned stations are noted before it appears, so a stop can't lose them.
+    noted, to_note = (f"{path}/{PLANNED_STATIONS}/{wide.version() + step}" for step in (0, 1))
+    affected = save_table(_stations_touched(tables, plan), to_note)
+    if exists(spark, noted):
+        affected = key_set(affected.union(spark.read.schema(affected.schema).parquet(noted)))
+    if not affected.isEmpty():
+        wide.replace(_activated(tables, plan, affected).lte_wide(), cleared=affected.toDF("MRBTS"))
     return wide.read()
 
 
-def _stations_touched(rows_of: Callable[[Table], DataFrame], plan: int) -> DataFrame:
+def _stations_touched(tables: Source, plan: int) -> DataFrame:
     """The stations whose wide rows a plan can change.
 
-    Cell and barring rows count for the stations in the paths of their cell's carriers, which need
+    Cell and barring rows count for the stations in the paths of their cell's children, which need
     not be the station in their own path.
     """
 
-    def planned(table: Table, column: str) -> DataFrame:
-        return rows_of(table).where(F.col("conf_id") == plan).select(column)
+    def planned(table: Table) -> DataFrame:
+        return tables.read(table).where(F.col("conf_id") == plan)
+
+    objects, settings = tables.read(Table.OBJECTS), {table: planned(table) for table in WIDE_TABLES}
+    ids = key_set(stack(settings.values()).select(F.col("obj_gid").alias("co_gid")))
+    placed = StagedPlacement(settings, objects.join(ids, "co_gid", "left_semi")).rows_of
+    barred = placed(Table.BARRING).select("co_parent_gid")
+    cells = key_set(barred.union(planned(Table.LTE_CELLS).select("obj_gid")))
+    own = [placed(table).select("station") for table in HARDWARE_TABLES]
+    return stack([stations_below(objects, cells), *own]).distinct().dropna()
+
+
+def _activated(tables: Source, plan: int, stations: DataFrame) -> Network:
+    """Some stations as they will be under a plan."""
+    is_actual, is_planned = F.col("conf_id") == ACTUAL, F.col("conf_id") == plan
+    objects = tables.read(Table.OBJECTS)
+    needed = objects_around(objects, stations, key_set(parents_on(objects, stations)))
+    settings = {table: tables.read(table).where(is_actual | is_planned) for table in WIDE_TABLES}
+    placement = StagedPlacement(settings, needed)
+
+    def rows_of(table: Table) -> DataFrame:
+        rows = placement.rows_of(table) if table in WIDE_TABLES else tables.read(table)
+        planned = rows.where(is_planned)
+        replaced = planned.select("obj_gid").distinct()
+        active = planned.unionByName(lookup(rows.where(is_actual), replaced, ["obj_gid"], "anti"))
+        return lookup(active, stations, ["station"], "semi") if table in HARDWARE_TABLES else active
 
-    cells = planned(Table.BARRING, "co_parent_gid").union(planned(Table.LTE_CELLS, "obj_gid"))
-    carriers = lookup(rows_of(Table.CARRIERS), cells.distinct(), ["co_parent_gid"], "left_semi")
-    own = [planned(table, "station") for table in HARDWARE_TABLES]
-    return stack([carriers.select("station"), *own]).distinct()
+    return Network(rows_of)

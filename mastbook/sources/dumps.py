@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,15 +36,22 @@ log = logging.getLogger(__name__)
 def catalog(listing: DataFrame) -> DataFrame:
     """The dumps in a file listing, with ``tech``, ``dump_date``, ``is_primary`` and ``is_newest``.
 
-    The first listed file of a technology and date is primary: it stands for that date.
+    The first listed file of a technology and date is primary: it stands for that date. ``dump``
+    identifies a file by its name, in a form that can be part of a path.
     """
     name, day = F.col("file_name"), F.col("dump_date")
     dumps = listing.withColumns({"tech": tech_in_name(name), "dump_date": date_in_name(name)})
     newest_first = Window.partitionBy("tech").orderBy(day.desc_nulls_last(), "file_id")
     first_of_date = day.isNotNull() & ~day.eqNullSafe(F.lag(day).over(newest_first))
     first_of_all = day.isNotNull() & (F.row_number().over(newest_first) == 1)
+    namesake = F.row_number().over(Window.partitionBy("tech", name).orderBy("file_id"))
+    readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9.-]", "_"), 1, 60)
     return dumps.where(F.isnotnull("tech")).withColumns(
-        {"is_primary": first_of_date, "is_newest": first_of_all & (day > TOO_OLD)}
+        {
+            "is_primary": first_of_date,
+            "is_newest": first_of_all & (day > TOO_OLD),
+            "dump": F.concat_ws("-", readable, F.hex(F.xxhash64(name, namesake))),
+        }
     )
 
 
@@ -83,7 +91,7 @@ class Dumps:
 
     source: Source
     files: DataFrame
-    is_small: bool
+    small_catalog: int
     streaming: bool
     technologies: tuple[str, ...] = TECHNOLOGIES
 
@@ -99,8 +107,19 @@ class Dumps:
         tables = open_source(spark, source)
         files = catalog(tables.read(Table.DUMP_FILES))
         head = files.limit(small_catalog + 1).toArrow()
-        is_small = head.num_rows <= small_catalog
-        return cls(tables, spark.createDataFrame(head) if is_small else files, is_small, streaming)
+        if head.num_rows <= small_catalog:
+            files = spark.createDataFrame(head)
+        return cls(tables, files, small_catalog, streaming)
+
+    @cached_property
+    def file_ids(self) -> list[int]:
+        """The ids of the chosen files, which always reach the scan of their lines."""
+        return [file_id for (file_id,) in self.files.select("file_id").collect()]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether so few files are chosen that their catalog rows may be broadcast."""
+        return len(self.file_ids) <= self.small_catalog
 
     def where(self, condition: Column) -> "Dumps":
         """The files whose catalog row meets a condition."""
@@ -129,14 +148,14 @@ class Dumps:
 
     def lines(self) -> DataFrame:
         """The lines as delivered, headers too, with their file's ``tech`` and ``dump_date``."""
-        files = self.files.select("file_id", "tech", "dump_date")
         if self.streaming:
-            delivered = self.source.stream(Table.DUMP_LINES)
-        elif self.is_small:
-            delivered = self.source.dump_lines([file.file_id for file in files.collect()])
-        else:
-            delivered = self.source.read(Table.DUMP_LINES)
-        return delivered.join(F.broadcast(files) if self.is_small else files, "file_id")
+            return self.described(self.source.stream(Table.DUMP_LINES), "tech", "dump_date")
+        return self.described(self.source.dump_lines(self.file_ids), "tech", "dump_date")
+
+    def described(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows whose ``file_id`` is chosen, with some columns of the catalog."""
+        files = self.files.select("file_id", *columns)
+        return rows.join(F.broadcast(files) if self.is_small else files, "file_id")
 
     def with_line_counts(self) -> DataFrame:
         """The catalog rows with ``line_count``, the number of lines below the header."""

@@ -30,6 +30,10 @@ class Source(ABC):
         """The rows of a table as they arrive."""
         raise ValueError(f"{type(self).__name__} can't be read as a stream")
 
+    def pinned(self) -> "Source":
+        """This source fixed at the present moment, if it can change and offers that."""
+        return self
+
     def actual(self, table: Table) -> DataFrame:
         """The rows that describe the network on air: a settings table without its plans."""
         rows = self.read(table)
@@ -39,6 +43,11 @@ class Source(ABC):
         """The lines of some dumps. The ids reach the scan, which skips what it can of the rest."""
         return self.read(Table.DUMP_LINES).where(F.col("file_id").isin(*file_ids))
 
+    def dump_sizes(self, file_ids: Sequence[int]) -> dict[int, int]:
+        """For some dumps, a number that changes when they grow. No line's text is read."""
+        delivered = self.dump_lines(file_ids).groupBy("file_id").count()
+        return dict.fromkeys(file_ids, 0) | dict(delivered.collect())
+
     def check(self, table: Table) -> None:
         """Refuse a table that doesn't fit its declared schema. Further columns do no harm."""
         stored = {field.name.lower(): field.dataType for field in self.stored_schema(table)}
@@ -105,6 +114,12 @@ class CombinedSource(Source):
     def dump_lines(self, file_ids: Sequence[int]) -> DataFrame:
         return self.dumps.dump_lines(file_ids)
 
+    def dump_sizes(self, file_ids: Sequence[int]) -> dict[int, int]:
+        return self.dumps.dump_sizes(file_ids)
+
+    def pinned(self) -> "CombinedSource":
+        return CombinedSource(self.configuration.pinned(), self.dumps)
+
     def check(self, table: Table) -> None:
         self._holder(table).check(table)
 
@@ -116,5 +131,5 @@ SourceLike = Source | str
 
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
-    """The source itself or, given a path, the Parquet tables in that folder."""
-    return source if isinstance(source, Source) else ParquetSource(spark, str(source))
+    """The source as it is now or, given a path, the Parquet tables in that folder."""
+    return source.pinned() if isinstance(source, Source) else ParquetSource(spark, str(source))

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mastbook.operators.frames import few_values, no_rows
+from mastbook.operators.frames import no_rows
 from mastbook.storage.files import names_in, save_table
 
 
 def covering(rows: DataFrame, column: str) -> Column:
-    """A condition that all of ``rows`` meet: a list of their values in a column, if it is short."""
-    values = few_values(rows, column)
-    return F.lit(True) if values is None else F.col(column).isin(values)
+    """A condition that all of ``rows`` meet and that reaches a scan: their values in a column.
+
+    The column must be one that tells dumps apart, such as their id or date, so that the list is
+    never longer than the folder's listing.
+    """
+    return F.col(column).isin([value for (value,) in rows.select(column).distinct().collect()])
 
 
 class AppendTable:

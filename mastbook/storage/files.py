@@ -6,7 +6,7 @@ needs a file system that renames folders atomically, and one writer per target a
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 DRAFTS = "_drafts"
+FINISHED = "_finished"
 REPLACED = "_replaced"
 
 
@@ -56,6 +57,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder. Nothing is opened."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def arrivals_in(spark: SparkSession, folder: str) -> list[Entry]:
     """What a folder holds, oldest first."""
     file_system, location = resolve(spark, folder)
@@ -71,9 +78,36 @@ def arrivals_in(spark: SparkSession, folder: str) -> list[Entry]:
 def publish(spark: SparkSession, draft: str, target: str) -> None:
     """Put a finished draft in the place of ``target``, keeping an earlier version."""
     parent, name = _split(target)
-    if exists(spark, target):
-        _move(spark, target, f"{parent}/{REPLACED}/{unique_name(name)}")
-    _move(spark, draft, target)
+    kept = f"{parent}/{REPLACED}/{unique_name(name)}"
+    try:
+        if exists(spark, target):
+            _move(spark, target, kept)
+        _move(spark, draft, target)
+    except BaseException:
+        if exists(spark, kept) and not exists(spark, target):
+            _move(spark, kept, target)
+        raise
+
+
+def publish_together(spark: SparkSession, drafts: str, folder: str) -> None:
+    """Publish everything in ``drafts`` under its name in ``folder``: all of it, or none.
+
+    One rename declares the drafts finished. If the job is stopped after that, whoever next calls
+    ``finish_publishing`` moves the rest into place.
+    """
+    finish_publishing(spark, folder)
+    finished = f"{folder}/{FINISHED}/{unique_name('drafts')}"
+    _move(spark, drafts, finished)
+    finish_publishing(spark, folder)
+    file_system, location = resolve(spark, finished)
+    file_system.delete(location, False)
+
+
+def finish_publishing(spark: SparkSession, folder: str) -> None:
+    """Complete what ``publish_together`` has begun in a folder, if anything."""
+    for finished in names_in(spark, f"{folder}/{FINISHED}"):
+        for name in names_in(spark, f"{folder}/{FINISHED}/{finished}"):
+            publish(spark, f"{folder}/{FINISHED}/{finished}/{name}", f"{folder}/{name}")
 
 
 @contextmanager
@@ -95,14 +129,27 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
         publish(spark, draft, target)
 
 
-def save_table(rows: DataFrame, target: str) -> DataFrame:
+def save_table(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish ``rows`` as a Parquet table and return that table."""
     spark = rows.sparkSession
     with publishing(spark, target) as draft:
-        rows.write.parquet(draft)
+        rows.write.parquet(draft, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(target)
 
 
+def save_partitions(rows: DataFrame, target: str, column: str, values: Iterable[str]) -> None:
+    """Let ``rows`` replace some partitions of a table, and leave the others to their owners.
+
+    A partition without new rows becomes empty. The values must need no escaping in a path.
+    """
+    spark = rows.sparkSession
+    with drafting(spark, target) as draft:
+        rows.write.parquet(draft, partitionBy=[column])
+        for partition in (f"{column}={value}" for value in values):
+            make_folder(spark, f"{draft}/{partition}")
+            publish(spark, f"{draft}/{partition}", f"{target}/{partition}")
+
+
 def _split(path: str) -> tuple[str, str]:
     parent, slash, name = path.rstrip("/").rpartition("/")
     return (parent if slash else "."), name

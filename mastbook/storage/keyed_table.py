@@ -3,13 +3,13 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from mastbook.operators.frames import no_rows, stack
 from mastbook.operators.joins import lookup
-from mastbook.storage.files import names_in, save_table
+from mastbook.storage.files import names_in, save_table, size_of
 
 CHANGES_PER_SNAPSHOT = 8
 
@@ -23,25 +23,35 @@ class KeyedTable:
     A change holds only the keys it touches, so its cost doesn't grow with the table. It appears by
     one rename, so readers see the table before it or after it and never a mix. A key may have any
     number of rows. Earlier versions stay readable until someone clears them away.
+
+    A new snapshot is written when the changes are as large as the old one, so rewriting never costs
+    more than they did. ``partition_by`` names keys by which every folder is divided.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.keys, self.partition_by = list(keys), list(partition_by)
 
     def version(self) -> int | None:
         """The latest version, counted from 0; ``None`` while nothing is stored."""
         return max((version for _, version in self._stored()), default=None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table at the latest or the given version."""
+    def read(self, version: int | None = None, within: Column | None = None) -> DataFrame:
+        """The table at the latest or the given version, or its keys that meet a condition."""
         snapshot, changes = self._folders(version)
         if snapshot is None:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(snapshot)
+        rows = self._scan([snapshot], self.schema, within)
         if not changes:
             return rows
-        changed = self.spark.read.schema(StructType([*self.schema, *_CHANGE_FIELDS]))
-        changed = changed.parquet(*changes)
+        changed = self._scan(changes, StructType([*self.schema, *_CHANGE_FIELDS]), within)
         last_change = changed.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
         if len(changes) > 1:
             changed = lookup(changed, last_change, last_change.columns, "left_semi")
@@ -55,17 +65,29 @@ class KeyedTable:
         """
         rows, current = rows.select(*self.schema.names), self.version()
         if current is None:
-            return save_table(rows, self._folder(_SNAPSHOT, 0))
+            return save_table(rows, self._folder(_SNAPSHOT, 0), self.partition_by)
         version = current + 1
         change = rows.withColumn("_removed", F.lit(False))
         if cleared is not None:
             change = stack([change, cleared.select(*self.keys, F.lit(True).alias("_removed"))])
         change = change.withColumn("_version", F.lit(version))
-        stored = save_table(change, self._folder(_CHANGE, version))
-        if len(self._folders(version)[1]) >= CHANGES_PER_SNAPSHOT:
-            save_table(self.read(), self._folder(_SNAPSHOT, version))
+        stored = save_table(change, self._folder(_CHANGE, version), self.partition_by)
+        if self._needs_snapshot():
+            save_table(self.read(), self._folder(_SNAPSHOT, version), self.partition_by)
         return self._rows_in(stored)
 
+    def _needs_snapshot(self) -> bool:
+        snapshot, changes = self._folders(None)
+        return len(changes) >= CHANGES_PER_SNAPSHOT and size_of(self.spark, snapshot) <= sum(
+            size_of(self.spark, change) for change in changes
+        )
+
+    def _scan(self, folders: list[str], schema: StructType, within: Column | None) -> DataFrame:
+        # One scan can discover the partitions of only one folder.
+        roots = [[folder] for folder in folders] if self.partition_by else [folders]
+        rows = stack(self.spark.read.schema(schema).parquet(*some) for some in roots)
+        return (rows if within is None else rows.where(within)).select(*schema.names)
+
     def _rows_in(self, changes: DataFrame) -> DataFrame:
         return changes.where(~F.col("_removed")).select(*self.schema.names)
 

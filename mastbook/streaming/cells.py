@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mastbook.operators.placement import place
+from mastbook.functions.paths import path_number
+from mastbook.operators.frames import with_costly_columns
+from mastbook.operators.placement import might_serve
 from mastbook.operators.tally import antenna_layouts
 from mastbook.schemas import ACTUAL, LTE, UMTS, Table
 from mastbook.sources.dumps import Dumps
 from mastbook.sources.tables import SourceLike, open_source
-from mastbook.storage.scratch import output_folder
+from mastbook.storage.scratch import discard, output_folder, staged
 from mastbook.streaming.runner import keep_derived, keep_stored
 
+STATION_BUCKETS = 32
+
 TRACKED_SETTINGS = (
     "Site",
     "CellName",
@@ -63,14 +67,26 @@ def stream_lock_changes(
         return steps.where(F.col("old_state") != F.col("new_state"))
 
     path = f"{output_folder(spark, folder, 'stream')}/lock_changes"
-    return keep_derived(states, [*cell, "dump_date"], cell, changes, path)
+    bucketed = states.withColumn("bucket", F.pmod(F.hash("co_dn"), STATION_BUCKETS))
+    return keep_derived(bucketed, ["bucket", *cell, "dump_date"], cell, "bucket", changes, path)
 
 
 def stream_cell_txrx(
     spark: SparkSession, source: SourceLike, folder: str | None = None
 ) -> DataFrame:
-    """Keep ``<folder>/cell_txrx``: each cell's antenna layout from the channel rows so far."""
+    """Keep ``<folder>/cell_txrx``: each cell's antenna layout from the channel rows so far.
+
+    The dictionary's paths are parsed once per run, and batches meet only their numbers.
+    """
     tables = open_source(spark, source)
+    numbered = with_costly_columns(
+        tables.read(Table.OBJECTS).where(might_serve([Table.CHANNELS])),
+        station=path_number("co_dn", "MRBTS"),
+        cell=path_number("co_dn", "LCELL"),
+    )
+    places = staged(numbered.select(F.col("co_gid").alias("obj_gid"), "station", "cell").dropna())
     channels = tables.stream(Table.CHANNELS).where(F.col("conf_id") == ACTUAL)
-    layouts = antenna_layouts(place({Table.CHANNELS: channels}, tables.read(Table.OBJECTS)))
-    return keep_stored(layouts, ["CELLID"], f"{output_folder(spark, folder, 'stream')}/cell_txrx")
+    path = f"{output_folder(spark, folder, 'stream')}/cell_txrx"
+    layouts = keep_stored(antenna_layouts(channels.join(places, "obj_gid")), ["CELLID"], path)
+    discard(places)
+    return layouts

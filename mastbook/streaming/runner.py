@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from mastbook.operators.joins import lookup
+from mastbook.storage.append_table import covering
 from mastbook.storage.keyed_table import KeyedTable
 
 
@@ -38,6 +39,7 @@ def keep_derived(
     facts: DataFrame,
     fact_keys: Sequence[str],
     group: Sequence[str],
+    partition: str,
     derive: Callable[[DataFrame], DataFrame],
     path: str,
 ) -> DataFrame:
@@ -45,14 +47,19 @@ def keep_derived(
 
     A stream without watermarks allows only one aggregation. Its output is stored as facts, and for
     each group with a changed fact, ``derive`` makes all rows anew. Rows can thus also be withdrawn.
+
+    The facts are partitioned by one of their keys, which has few values and is the same within a
+    group. A batch reads only the partitions that it has changed.
     """
     spark = facts.sparkSession
-    stored = KeyedTable(spark, f"{path}/_facts", facts.schema, fact_keys)
+    stored = KeyedTable(spark, f"{path}/_facts", facts.schema, fact_keys, [partition])
     table = KeyedTable(spark, path, derive(stored.read()).schema, group)
 
     def write(changed: DataFrame) -> None:
-        touched = stored.replace(changed).select(*group).distinct()
-        table.replace(derive(lookup(stored.read(), touched, group, "left_semi")), cleared=touched)
+        written = stored.replace(changed.hint("rebalance", partition))
+        touched = written.select(*group).distinct()
+        nearby = stored.read(within=covering(written, partition))
+        table.replace(derive(lookup(nearby, touched, group, "left_semi")), cleared=touched)
 
     drain(facts, path, write)
     return table.read()

@@ -12,7 +12,7 @@ from mastbook.schemas import COUNTERPARTS, LTE, UMTS
 from mastbook.sources.dumps import Dumps
 from mastbook.sources.tables import SourceLike
 from mastbook.storage.append_table import AppendTable, covering
-from mastbook.storage.scratch import output_folder, staged
+from mastbook.storage.scratch import discard, output_folder, staged
 from mastbook.streaming.runner import drain, keep_derived, keep_stored
 
 # Periods of this length follow each other, in both directions, from this day.
@@ -47,7 +47,7 @@ def stream_site_availability(
         )
 
     path = f"{output_folder(spark, folder, 'stream')}/site_availability"
-    return keep_derived(words, [*group, "file_id", "word"], group, totals, path)
+    return keep_derived(words, [*group, "file_id", "word"], group, "period_start", totals, path)
 
 
 def stream_site_ips(
@@ -88,6 +88,7 @@ def stream_station_pairing(
         # Pairs go first: until the stations are stored too, a restart still finds them new.
         pairs.add(stack([_paired(new, stack([earlier, new])), _paired(earlier, new)]), dates)
         seen.add(arrived, dates)
+        discard(arrived)
 
     drain(arriving, path, write)
     return pairs.read()

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from mastbook import examples
 from mastbook.functions.dump_format import dump_name, header_line
 from mastbook.plans.dumps import archive
 from mastbook.plans.dumps import pull as pulling
@@ -17,6 +18,7 @@ from mastbook.plans.dumps.reload import dump_reload_chosen, lte_dump_newest, umt
 from mastbook.schemas import LTE, TECHNOLOGIES, UMTS, Table
 from mastbook.sources.dump_folder import DumpFolderSource, write_dump
 from mastbook.sources.dumps import Dumps
+from mastbook.storage import files
 from tests import odd_network
 from tests.support import Stopped, add_rows, bag, defined_rows, settings, stop_at, write_tables
 
@@ -72,14 +74,15 @@ def test_saved_dumps_are_standard_csv_and_reload_through_the_folder(spark, sampl
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-def test_only_line_breaks_and_overlong_numbers_are_lost_on_reload(request, spark, tables):
+def test_only_overlong_numbers_are_lost_on_reload(request, spark, tables):
     def unreadable(value):
-        return abs(value) >= 10**18 if isinstance(value, int) else {"\r", "\n"} & set(value or "")
+        return isinstance(value, int) and abs(value) >= 10**18
 
     source = request.getfixturevalue(tables)
     saved = defined_rows(source, "live_pull_and_save")
     broken = [row for row in saved if any(map(unreadable, row.values()))]
-    assert bool(broken) == (tables == "odd")
+    with_line_break = [row for row in saved if "\n" in (row["CellName"] or row["co_name"] or "")]
+    assert bool(with_line_break) == (tables == "odd")
     checked = saved_dump_check(spark, source).collect()
     for column, rows in (("saved_rows", saved), ("lost_rows", broken)):
         counts = {(row.tech, row.Site): row[column] for row in checked if row[column]}
@@ -121,7 +124,7 @@ def test_reloading_says_what_it_opens_and_keeps_bad_lines(spark, odd, empty, tmp
     with caplog.at_level(logging.INFO, "mastbook"):
         lte_dump_newest(spark, odd, str(tmp_path))
         lte_dump_newest(spark, empty)
-        chosen = dump_reload_chosen(spark, odd, lte_file="lost.csv")
+        chosen = dump_reload_chosen(spark, odd, **examples.FILES | {"lte_file": "lost.csv"})
     assert "opening the LTE dump 2018-03-05_LTE_CFG_QUERRY.csv" in caplog.messages
     assert "there is no LTE dump dated after 2018-01-01" in caplog.messages
     assert "there is no LTE dump named lost.csv" in caplog.messages
@@ -131,7 +134,8 @@ def test_reloading_says_what_it_opens_and_keeps_bad_lines(spark, odd, empty, tmp
     catalog = defined_rows(odd, "dump_catalog")
     (newest,) = [file["file_id"] for file in catalog if file["is_newest"] and file["tech"] == LTE]
     expected = [row for row in defined_rows(odd, "dump_line_rejects") if row["file_id"] == newest]
-    assert expected and bag(spark.read.parquet(f"{tmp_path}/dump_line_rejects")) == bag(expected)
+    kept = spark.read.parquet(f"{tmp_path}/dump_line_rejects").drop("dump")
+    assert expected and bag(kept) == bag(expected)
 
 
 def test_a_catalog_too_large_to_broadcast_gives_the_same_records(spark, odd):
@@ -150,7 +154,7 @@ def test_archive_survives_stops_and_touches_only_the_dates_it_loads(spark, odd,
 
     archive.dump_archive_load(spark, source, str(folder), only=[date(2018, 2, 5)])
     assert visible(folder / "lte_history") == ["dump_date=2018-02-05"]
-    with stop_at(archive, "publish", call=4), pytest.raises(Stopped):
+    with stop_at(files, "publish", call=4), pytest.raises(Stopped):
         archive.dump_archive_load(spark, source, str(folder))
     archive.dump_archive_load(spark, source, str(folder), loads=2)
     december = folder / "lte_history" / "dump_date=2017-12-18"

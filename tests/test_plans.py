@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from mastbook.jobs import JOBS
+from mastbook.operators.dictionary import objects_of
 from mastbook.schemas import Table
+from mastbook.sources.tables import ParquetSource
 from tests.mini_network import TABLES
 from tests.support import (
     SPLIT_SMALL_PARTITIONS,
@@ -102,3 +104,12 @@ def test_the_wide_table_splits_a_station_that_has_most_cells(spark, tmp_path):
     with settings(spark, SPLIT_SMALL_PARTITIONS):
         plan = final_plan(JOBS["lte_wide"](spark, source))
     assert re.search(r"SortMergeJoin\(skew=true\) \[coalesce\(MRBTS", plan)
+
+
+def test_placing_3g_cells_moves_no_path_of_an_unrelated_object(spark, tmp_path):
+    strays = [(gid, 1, 1, 1, 1, 1, 1, 1) for gid in (32, 81)]
+    tables = TABLES | {Table.UMTS_CELLS: TABLES[Table.UMTS_CELLS] + strays}
+    source = ParquetSource(spark, write_tables(tmp_path, tables))
+    cells = {Table.UMTS_CELLS: source.actual(Table.UMTS_CELLS)}
+    moved = {row.co_gid for row in objects_of(source.read(Table.OBJECTS), cells).collect()}
+    assert moved == {32, 81, 200, 201, 202, 203, 204, 210, 211}

@@ -2,16 +2,24 @@
 
 import csv
 
+import pyarrow.parquet as pq
 import pytest
 
-from mastbook.operators import frames
 from mastbook.plans.cells.network import dictionary_for
 from mastbook.plans.reports.export import HEADERS, offline_report_export, site_report_export
-from mastbook.plans.reports.lookup import LIVE, NEWEST, load_cell_tables, look_up_sites
+from mastbook.plans.reports.lookup import (
+    LIVE,
+    NEWEST,
+    load_cell_tables,
+    look_up_sites,
+    look_up_stored,
+    store_cell_tables,
+)
 from mastbook.schemas import CELL_TABLES, LTE, UMTS
 from mastbook.sources.tables import ParquetSource
 from tests.mini_network import SITE
-from tests.support import bag, defined_rows, settings
+from tests.sketch import Sketch
+from tests.support import bag, defined_rows, final_plan, settings, write_tables
 
 
 def written(folder, report):
@@ -68,9 +76,7 @@ def test_a_lookup_is_the_all_sites_report_of_those_sites(spark, odd, tmp_path, c
         assert len(written(tmp_path / LIVE, report)) == len(expected) > 0
 
 
-@pytest.mark.parametrize("longest_list", [1, 1000])
-def test_narrowing_the_dictionary_to_sites_loses_nothing(spark, odd, monkeypatch, longest_list):
-    monkeypatch.setattr(frames, "LONGEST_VALUE_LIST", longest_list)
+def test_narrowing_the_dictionary_to_sites_loses_nothing(spark, odd):
     whole = {LTE: defined_rows(odd, "lte_wide"), UMTS: defined_rows(odd, "umts_cells")}
     sites = sorted({row["Site"] for rows in whole.values() for row in rows} - {None})[::2]
     for tech, cells in load_cell_tables(spark, odd, LIVE, sites).items():
@@ -85,3 +91,23 @@ def test_an_ordinary_site_needs_a_sliver_of_the_dictionary(spark, sample):
 def test_reports_on_no_site_still_have_their_headers(spark, odd, tmp_path):
     assert look_up_sites(spark, odd, NEWEST, ["nowhere"], str(tmp_path)).not_found == ["nowhere"]
     assert all(written(tmp_path / NEWEST, report) == [] for report in HEADERS)
+
+
+def test_a_crowded_site_stages_no_other_station(spark, tmp_path):
+    net = Sketch()
+    for number in range(1_500):
+        net.cell(f"{number}-1", "CROWDED" if number < 1_200 else "OTHER")
+    needed = dictionary_for(ParquetSource(spark, write_tables(tmp_path, net.tables)), ["CROWDED"])
+    assert {row.co_dn.split("/")[0] for row in needed.collect()} == {
+        f"MRBTS-{number}" for number in range(1_200)
+    }
+
+
+def test_a_repeated_lookup_reads_only_stored_tables_that_are_sorted_by_site(spark, odd, tmp_path):
+    store_cell_tables(spark, odd, LIVE, str(tmp_path))
+    parts = sorted(tmp_path.glob("cell_tables/live/LTE/part-*"))
+    sites = [site for part in parts for site in pq.read_table(part)["Site"].drop_null().to_pylist()]
+    assert sites and sites == sorted(sites)
+    cells = look_up_stored(spark, str(tmp_path), LIVE, ["KV41207C"]).reports.cells
+    assert all("/cell_tables/live/" in file for file in cells.inputFiles())
+    assert "EqualTo(Site,KV41207C)" in final_plan(cells)

@@ -30,7 +30,7 @@ def test_a_replaced_table_is_kept(spark, tmp_path):
 
 
 def test_working_copies_lie_in_the_shared_folder_and_only_they_are_discarded(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "_working_copies", [])
+    monkeypatch.setattr(scratch, "_working_copies", {})
     folder = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     (folder / "staged-by-someone-else").mkdir()
     before = set(folder.iterdir())
@@ -87,3 +87,13 @@ def test_append_table_takes_each_row_once(spark, tmp_path):
     expected = bag([("a", 1), ("b", 2), ("c", None)])
     assert bag(table.read()) == expected
     assert bag(spark.read.parquet(str(tmp_path)).drop("load")) == expected
+
+
+def test_a_partitioned_table_reads_only_the_partitions_asked_for(spark, tmp_path):
+    first = frame(spark, [("a", 1), ("b", 2)], LAYOUT)
+    table = KeyedTable(spark, str(tmp_path), first.schema, ["key"], partition_by=["key"])
+    table.replace(first)
+    table.replace(frame(spark, [("a", 3), ("b", 4)], LAYOUT))
+    for part in tmp_path.glob("*/key=b/part-*"):
+        part.write_bytes(b"made unreadable for the test")
+    assert table.read(within=F.col("key") == "a").collect() == [("a", 3)]
