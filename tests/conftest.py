@@ -26,9 +26,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
+def data_folder() -> Path:
+    """The folder with the generated tables, in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_folder) -> str:
     """A generated network of a few hundred stations."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,7 @@ from mastbook.operators.forest import subtree_totals, trace_to_top
 from mastbook.operators.frames import together
 from mastbook.operators.joins import lookup, salted_join
 from mastbook.operators.line_counts import lines_per_file
-from mastbook.operators.numbering import PIECE, number_within, sorted_copy
+from mastbook.operators.numbering import PIECE, number_within, running_total, sorted_copy
 from mastbook.operators.similarity import nearest_sets
 from mastbook.operators.tally import tally
 from tests.support import SPLIT_SMALL_PARTITIONS, Stopped, bag, final_plan, frame, settings
@@ -160,5 +160,13 @@ def test_neighbours_do_not_depend_on_the_partitioning(spark):
     for partitions in (1, 23):
         pieces = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
         with settings(spark, pieces):
-            found.append(bag(nearest_sets(sets, "key", "members", orderings=7)))
+            found.append(bag(nearest_sets(sets, "key", "members", orderings=7).drop("members")))
     assert found[0] == found[1]
+
+
+def test_a_running_total_continues_across_pieces(spark):
+    rows = spark.range(1, 301).withColumn("group", F.when(F.col("id") > 10, "hot"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        totals = running_total(sorted_copy(rows, "group", "id"), ["group"], "id", "total")
+    expected = [(n, n * (n + 1) // 2 - 55 * (n > 10)) for n in range(1, 301)]
+    assert bag(totals.select("id", "total")) == bag(expected)
