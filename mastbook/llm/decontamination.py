@@ -112,7 +112,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its hashed ``words`` and by their ``template``, which has placeholders."""
+    """Replace ``text`` by its hashed ``words`` and their ``template``, which has placeholders."""
 
     def slot_type(token: Column, word: Column) -> Column:
         is_name = (token != word) & ~word.isin(OPENERS) & token.rlike(r"^\p{Lu}\p{Ll}")

@@ -131,7 +131,8 @@ def _recurrences(words: Words) -> Ragged:
     distances = np.zeros(len(codes), np.int64)
     distances[order[1:]] = np.diff(order) * (np.diff(bigrams[order]) == 0)
     recurring = np.flatnonzero((distances > 0) & (distances < places))
-    return Ragged(np.frexp(distances[recurring])[1], np.searchsorted(recurring, words.codes.offsets))
+    bit_lengths = np.frexp(distances[recurring])[1]
+    return Ragged(bit_lengths, np.searchsorted(recurring, words.codes.offsets))
 
 
 def _bags(texts: pa.Array, buckets: int) -> list[Bag]:

@@ -123,14 +123,16 @@ def _along_widest(units: DataFrame, axes: list[Column]) -> DataFrame:
         F.sum("size").alias("total"),
         F.array_position(widths, F.array_max(widths)).cast("int").alias("axis"),
     )
-    along = lookup(units, nodes, ["shard"]).withColumn("along", F.element_at("point", F.col("axis")))
-    return sorted_copy(along, "shard", "along", "point", "unit")
+    along = F.element_at("point", F.col("axis"))
+    measured = lookup(units, nodes, ["shard"]).withColumn("along", along)
+    return sorted_copy(measured, "shard", "along", "point", "unit")
 
 
 def _cut(ordered: DataFrame) -> DataFrame:
     """Move each unit to the child of its node in which its middle lies."""
     leaves, left = F.col("leaves"), F.shiftright("leaves", 1)
-    is_right = (F.col("reached") - F.col("size") / 2) * leaves >= F.col("total") * left.cast("double")
+    middle = F.col("reached") - F.col("size") / 2
+    is_right = middle * leaves >= F.col("total") * left.cast("double")
     return running_total(ordered, ["shard"], "size", "reached").select(
         "unit",
         "point",

@@ -65,7 +65,7 @@ def with_repeats_removed(
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that also starts earlier:
     under a smaller ``doc_id``, or further up in the same text. Strings may overlap, never cross
-    documents, and are judged on the input. A cut may fall inside a character, so ``kept`` is binary.
+    documents, and are judged on the input. A cut may split a character, so ``kept`` is binary.
 
     Null, empty and short texts lose nothing, and long ones are searched whole. Null ids come last.
     Repeated rows are one document and get one result; different texts under one id are ordered by
@@ -239,7 +239,7 @@ def _compare(pieces: pa.RecordBatch, search: Search) -> Iterator[pa.RecordBatch]
         content = pa.nulls(len(rows), pa.binary())
         if marked is undecided:
             bounds = zip((text.offsets[rows] + first).tolist(), (text.offsets[rows] + end).tolist())
-            content = pa.array([text.values[low:high].tobytes() for low, high in bounds], pa.binary())
+            content = pa.array([text.values[a:b].tobytes() for a, b in bounds], pa.binary())
         doc, version, start = (pieces[name].to_numpy()[rows] for name in STRETCH)
         yield pa.record_batch(
             [doc, version, start + first, start + end, content], [*STRETCH, "end", "bytes"]

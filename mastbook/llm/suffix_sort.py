@@ -34,7 +34,8 @@ def deep_shallow_sort(
     suffixes: np.ndarray, buckets: np.ndarray, shallow_depth: int = SHALLOW_DEPTH
 ) -> SuffixArray:
     """Sort the rows of a byte matrix within buckets, which are given by their first rows."""
-    suffixes = np.ascontiguousarray(np.pad(suffixes, ((0, 0), (0, WORD - suffixes.shape[1] % WORD))))
+    padding = WORD - suffixes.shape[1] % WORD
+    suffixes = np.ascontiguousarray(np.pad(suffixes, ((0, 0), (0, padding))))
     words = suffixes.view(">u8")[:, : max(1, shallow_depth // WORD)].astype(np.uint64)
     order = np.arange(len(suffixes))
     tied = _multikey_quicksort(words, order, buckets, np.diff(buckets, append=len(order)))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mastbook.llm.batches import Ragged
+from mastbook.llm.batches import bytes_of
 from mastbook.llm.bpe import Codec, decoded_text, merge_symbols, with_tokens
 from mastbook.llm.word_cache import WordCache, load_tokenizer, read_tokenizer
 from tests.llm.corpus import documents, odd_documents, rows_of_odd
@@ -54,7 +54,7 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_package(pair, texts
 
 def test_a_full_word_cache_stays_bounded_and_right():
     def letters(words):
-        return Ragged.of(pa.array(map(ord, "".join(words)), pa.int32()).to_numpy(), [3] * len(words))
+        return bytes_of(pa.array(words, pa.string()))
 
     cache = WordCache(letters, capacity=10)
     for start in range(100, 200, 5):

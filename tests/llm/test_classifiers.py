@@ -57,7 +57,8 @@ def quality(corpus):
 
 
 def test_the_sample_is_bounded_and_has_one_row_per_usable_id(spark):
-    docs = frame(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")], "doc_id long, text string")
+    rows = [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")]
+    docs = frame(spark, rows, "doc_id long, text string")
     labels = frame(spark, [(1, 0, 0), (1, 1, 0), (2, 0, 0), (3, None, 0), (None, 1, 0)], LABELS)
     assert bag(labelled_sample(docs, labels, "toxic", 9).drop("draw")) == bag([("a", 1), ("", 0)])
     assert labelled_sample(docs, labels, "toxic", 1).count() == 1
@@ -82,7 +83,7 @@ def test_without_class_differences_both_models_are_textbook_kneser_ney(spark):
 
 @pytest.mark.parametrize("max_ngrams", [100, 12])
 def test_each_class_has_a_proper_distribution_however_it_is_pruned(spark, max_ngrams):
-    rows = [(gram, 0, 60, 0, -1) if gram % 8 == 7 else (gram, gram + 2, 9, -1, -1) for gram in range(48)]
+    rows = [(n, 0, 60, 0, -1) if n % 8 == 7 else (n, n + 2, 9, -1, -1) for n in range(48)]
     model = fit_pair(frame(spark, rows, OCCURRENCES), BIGRAMS, max_ngrams)
     probabilities = np.exp(model.log_probabilities(np.arange(64))).reshape(8, 8, 2)
     assert probabilities.sum(axis=1) == pytest.approx(np.ones((8, 2)))

@@ -23,8 +23,9 @@ def shingles(text, length):
 
 def all_links(texts, similarity):
     sets = {texts.index(text): shingles(text, similarity.words) for text in texts}
-    sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
-    return [link for link in sizes if link[3] and 100 * link[2] >= similarity.percent * link[3]]
+    shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    sizes = [(a, b, n, len(sets[a]) + len(sets[b]) - n) for a, b, n in shared if n]
+    return [link for link in sizes if 100 * link[2] >= similarity.percent * link[3]]
 
 
 def all_components(texts, similarity):
@@ -83,7 +84,8 @@ def test_barely_similar_sets_share_a_key_whichever_spare_ones_go(union, percent,
 
 def test_a_mass_of_near_copies_is_spanned_without_visiting_all_pairs():
     texts = [f"{prose(1, 100)} end{n}" for n in range(500)]
-    tree, components, visits = build(leaves(shingle_sets(pa.array(texts), 3))), Components(range(500)), []
+    tree = build(leaves(shingle_sets(pa.array(texts), 3)))
+    components, visits = Components(range(500)), []
 
     def skip(one, other):
         visits.append(1)

@@ -28,7 +28,7 @@ def voted(words):
     for word, count in Counter(words).items():
         weight = min(count, simhash.HIGHEST_COUNT) * min(len(word), simhash.HIGHEST_LENGTH)
         hashed = xxh64_intdigest(word.encode(), SPARK_HASH_SEED)
-        votes = [vote + (weight if hashed >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
+        votes = [n + (weight if hashed >> bit & 1 else -weight) for bit, n in enumerate(votes)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
 

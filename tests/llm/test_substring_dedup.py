@@ -43,7 +43,7 @@ def patchwork():
 
 @settings(max_examples=200, deadline=None)
 @given(
-    text=st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 12]), min_size=1, max_size=40),
+    text=st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 12]), min_size=1),
     bucket_size=st.integers(1, 200),
     depth=st.sampled_from([8, 16, 40]),
 )
