@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     sites.add_argument("--loaded", action="store_true", help="use what 'load' kept in --folder")
     for reading in (sites, command("load", _load)):
         origin = reading.add_mutually_exclusive_group()
-        origin.add_argument("--origin", help="live (the default, if on offer), newest or YYYY-MM-DD")
+        origin.add_argument("--origin", help="live (the default if on offer), newest or YYYY-MM-DD")
         origin.add_argument("--files", nargs=2, metavar=("LTE", "3G"), help="two dumps by name")
 
     saving = command("pull", _pull)

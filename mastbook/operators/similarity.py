@@ -32,9 +32,11 @@ def nearest_sets(sets: DataFrame, key: str, members: str, orderings: int = ORDER
 
     ``key`` is unique, and ``members`` is a sorted, non-empty array without repeats. A row without a
     neighbour, such as the only one, has similarity 0. More ``orderings`` find better neighbours at
-    proportional cost; keeping the same quality takes about 1.6 times as many for ten times the sets.
+    proportional cost, and the more sets compete for a place, the more orderings are worth having.
     The result doesn't depend on how anything is partitioned.
     """
+    if orderings < _HASHES:
+        raise ValueError(f"at least {_HASHES} orderings are needed")
     sets = staged(sets)
     pairs = _side_by_side(sets, key, members, orderings)
     for side in ("low", "high"):
@@ -80,7 +82,7 @@ def _side_by_side(sets: DataFrame, key: str, members: str, orderings: int) -> Da
     )
     in_order = sorted_copy(placed, "ordering", "signature", "whole", key)
     ranked = number_within(in_order, ["ordering"], "rank")
-    before = ranked.select("ordering", (F.col("rank") + 1).alias("rank"), F.col(key).alias("before"))
+    before = ranked.select("ordering", F.col("rank") + 1, key).toDF("ordering", "rank", "before")
     return (
         ranked.join(before, ["ordering", "rank"])
         .select(F.least(key, "before").alias("low"), F.greatest(key, "before").alias("high"))

@@ -52,7 +52,8 @@ def dump_archive_load(
         F.count_distinct("station").alias("stations"),
         F.count_distinct("Site").alias("sites"),
     )
-    rejects = quarantined_lines(dumps, folder).groupBy("file_id").agg(F.count("*").alias("rejected"))
+    bad_lines = quarantined_lines(dumps, folder)
+    rejects = bad_lines.groupBy("file_id").agg(F.count("*").alias("rejected"))
     return (
         dumps.files.join(records, key, "left")
         .join(rejects, "file_id", "left")

@@ -24,8 +24,8 @@ def load_pending(
 
     Each finished load leaves a receipt per dump, made from its date, arrival and size, so that no
     dump is opened to learn what is pending. One that has since grown or been delivered anew no
-    longer matches its receipt, and is pending like those of the dates in ``again``. ``take_in`` must
-    replace whatever it has for a dump's date; a load that was stopped can then be repeated.
+    longer matches its receipt, and is pending like those of the dates in ``again``. ``take_in``
+    must replace whatever it has for a dump's date; a load that was stopped can then be repeated.
     """
     spark, primary = dumps.files.sparkSession, dumps.primary()
     # A technology has one primary dump per date, so this list doesn't grow with the network.

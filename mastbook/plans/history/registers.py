@@ -1,8 +1,8 @@
 """Stored tables that each arriving dump is merged into, in whatever order dumps arrive.
 
 Each stored row keeps the dump dates on which it was seen. A merge first withdraws the dates that it
-loads, so a late, repeated or replaced dump gives the same table as a fresh build, and no earlier dump
-is ever read again.
+loads, so a late, repeated or replaced dump gives the same table as a fresh build, and no earlier
+dump is ever read again.
 """
 
 from collections.abc import Sequence
@@ -148,7 +148,7 @@ def station_registry_upsert(
 
 
 def _merge_stations(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The new rows of the stations that are ``touched`` or in ``records``, which are whole dumps."""
+    """The new rows of the stations that are ``touched`` or in ``records``, of whole dumps."""
     key = ["tech", "station"]
     first_record = F.min(F.struct("line_no", "Site", "IP")).alias("first")
     sighting = F.struct("dump_date", "records", "first.Site", "first.IP")

@@ -140,7 +140,8 @@ def _readings(pairs: Iterable[tuple[str, str | None]]) -> Column:
 
 
 def _described_cells(network: Network) -> DataFrame:
-    sharing = network.sharing_modes().groupBy("MRBTS").agg(value_list("Rfsharing").alias("Rfsharing"))
+    modes = value_list("Rfsharing").alias("Rfsharing")
+    sharing = network.sharing_modes().groupBy("MRBTS").agg(modes)
     addresses = network.addresses().groupBy("MRBTS").agg(F.count_distinct("IP").alias("addresses"))
     stations = _described_modules(network).join(sharing, "MRBTS", "full")
     cells = network.lte_cells().join(network.antennas(), "CELLID", "left")

@@ -60,8 +60,8 @@ def lte_wide_refresh(
     """Bring the wide table in ``<folder>/lte_wide`` up to date with a plan, and return it.
 
     The table is built from the actual settings if it isn't stored yet. In each settings table, an
-    object's planned rows then take the place of its actual ones; an earlier plan is undone. Only the
-    stations that either plan can affect are placed, rebuilt and replaced.
+    object's planned rows then take the place of its actual ones; an earlier plan is undone. Only
+    the stations that either plan can affect are placed, rebuilt and replaced.
     """
     tables = open_source(spark, source)
     path = f"{output_folder(spark, folder, 'lte_wide_refresh')}/lte_wide"

@@ -51,7 +51,8 @@ class Sketch:
 
     def umts_cell(self, station, name, ip="10.0.0.1", code=None, state=1):
         """A 3G cell, below a station row of its own."""
-        place = {"parent": self.add(Table.UMTS_STATIONS, ip), "path": f"WBTS-{station}", "name": name}
+        parent = self.add(Table.UMTS_STATIONS, ip)
+        place = {"parent": parent, "path": f"WBTS-{station}", "name": name}
         return self.add(Table.UMTS_CELLS, 1, 10562, code, state, 1, 1, **place)
 
     def dump(self, day, *records, tech=LTE, header=None):

@@ -26,7 +26,8 @@ def gives(spark, net, tmp_path):
 
 
 def test_code_usage_counts_null_and_unknown_codes_of_actual_rows(net, gives):
-    net.tables[Table.CHANNELS] = [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, None), (4, 1, 9), (5, 2, 2)]
+    actual = [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, None), (4, 1, 9)]
+    net.tables[Table.CHANNELS] = [*actual, (5, 2, 2)]
     gives(
         "code_usage",
         ("ch_direction", 1, "TX", 3, 2),
@@ -37,7 +38,8 @@ def test_code_usage_counts_null_and_unknown_codes_of_actual_rows(net, gives):
 
 def test_key_conflicts_tell_repeats_from_contradictions(net, gives):
     net.tables[Table.OBJECTS] = [(1, None, "a", None), (1, None, "A", None), (2, None, "b", None)]
-    net.tables[Table.SHARING] = [(1, None, None)] * 2 + [(1, 1, 0), (1, 1, 0), (1, 1, None), (1, 2, 0)]
+    repeated = [(1, None, None), (1, 1, 0)] * 2
+    net.tables[Table.SHARING] = [*repeated, (1, 1, None), (1, 2, 0)]
     gives(
         "source_key_conflicts",
         (Table.OBJECTS, 1, None, 2, 2, "conflict"),
@@ -273,7 +275,8 @@ def test_a_combination_needs_one_station_in_a_hundred(net, gives):
 
 def test_a_plan_changes_only_what_no_actual_row_has(net, gives):
     actual = [(1, 1, 900, 50, None), (1, 1, 1000, 100, None)]
-    net.tables[Table.CARRIERS] = [*actual, (1, 2, 7, 50, None), (1, None, 8, 8, 8), (2, 3, 7, 5, None)]
+    planned = [(1, 2, 7, 50, None), (2, 3, 7, 5, None)]
+    net.tables[Table.CARRIERS] = [*actual, *planned, (1, None, 8, 8, 8)]
     gives(
         "plan_delta",
         (Table.CARRIERS, 1, 2, "lncel_fdd_earfcn_dl", "7", "1000", False),
