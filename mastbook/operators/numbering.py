@@ -20,8 +20,13 @@ def sorted_copy(rows: DataFrame, *order: str) -> DataFrame:
 
     Where the pieces are cut depends on a sample, which is why the outcome has to be stored.
     """
+    return staged(with_places(rows.orderBy(*order)))
+
+
+def with_places(ordered: DataFrame) -> DataFrame:
+    """Add each row's piece and position. They hold only once the rows or these are stored."""
     places = {PIECE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return staged(rows.orderBy(*order).withColumns(places))
+    return ordered.withColumns(places)
 
 
 def number_within(rows: DataFrame, group: Sequence[str], name: str, start: int = 1) -> DataFrame:

@@ -78,4 +78,4 @@ def _store(spark: SparkSession, folder: str, dumps: Dumps) -> None:
         save_partitions(records, f"{folder}/{HISTORY_TABLES[tech]}", "dump_date", dates)
 
     stores = [partial(store_records, tech) for tech in HISTORY_TABLES]
-    together(spark, [*stores, partial(quarantine_lines, dumps, folder)])
+    together(spark, [*stores, partial(quarantine_lines, dumps, dumps.rejects(), folder)])

@@ -9,8 +9,8 @@ from mastbook.operators.site_reports import (
     observed_hardware_check,
 )
 from mastbook.plans.cells.network import ALL_TABLES, HARDWARE_TABLES, WIDE_TABLES, read_network
+from mastbook.plans.dumps.reload import lte_dump_newest
 from mastbook.schemas import LTE, UMTS, Table
-from mastbook.sources.dumps import Dumps
 from mastbook.sources.tables import SourceLike
 
 
@@ -38,6 +38,11 @@ def site_cell_list(spark: SparkSession, source: SourceLike) -> DataFrame:
     return drive_test_list(read_network(spark, source, ALL_TABLES).cell_tables())
 
 
-def dump_hardware_summary(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The hardware check from the newest LTE dump, with only the layers that a site has."""
-    return observed_hardware_check(Dumps.open(spark, source).of(LTE).newest().records(once=True))
+def dump_hardware_summary(
+    spark: SparkSession, source: SourceLike, folder: str | None = None
+) -> DataFrame:
+    """The hardware check from the newest LTE dump, with only the layers that a site has.
+
+    The dump's bad lines are kept in ``<folder>/dump_line_rejects``.
+    """
+    return observed_hardware_check(lte_dump_newest(spark, source, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # These can only be set before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share most of their stages, but have more of them than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every column expression slows down the building of plans.

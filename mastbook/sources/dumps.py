@@ -85,6 +85,11 @@ def records_to_store(lines: DataFrame, tech: str) -> DataFrame:
     return typed_records(in_order.distinct(), tech)
 
 
+def as_cell_tables(records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each technology's records without the columns that tell where they stood."""
+    return {tech: rows.select(*CELL_TABLES[tech].names) for tech, rows in records.items()}
+
+
 @dataclass(frozen=True)
 class Dumps:
     """A choice of dump files: their catalog rows, and the means to read their lines."""
@@ -185,15 +190,23 @@ class Dumps:
         values = map(_counterpart, columns or COUNTERPARTS)
         return check_lines(lines).where(F.isnull("reason")).select(*_ORIGIN, *values)
 
-    def cell_tables(self, condition: Column | None = None) -> dict[str, DataFrame]:
-        """Each technology's records, or those that meet a condition, in its cell table's schema."""
+    def parsed(self, tech: str, wanted: Column | None = None) -> DataFrame:
+        """A technology's records, or those that are ``wanted``, and all its bad lines; each once.
 
-        def each_once(dumps: Dumps) -> DataFrame:
-            if condition is None:
-                return dumps.records(once=True)
-            return dumps.records().where(condition).distinct()
-
-        return {t: each_once(self.of(t)).select(*CELL_TABLES[t].names) for t in self.technologies}
+        Only the bad ones have a ``reason`` and still their ``line``.
+        """
+        fields, is_bad = F.col("fields"), F.isnotnull("reason")
+        rows = check_lines(self.of(tech).body(), [tech]).select(
+            *_ORIGIN,
+            *[field_value(tech, name, fields).alias(name) for name in CELL_TABLES[tech].names],
+            "reason",
+            F.when(is_bad, F.col("line")).alias("line"),
+        )
+        return (rows if wanted is None else rows.where(wanted | is_bad)).distinct()
+
+    def cell_tables(self) -> dict[str, DataFrame]:
+        """Each technology's records in its cell table's schema."""
+        return as_cell_tables({t: self.of(t).records(once=True) for t in self.technologies})
 
     def _pick(self, condition: Column, wanted: Callable[[str], str]) -> "Dumps":
         """Choose a file per technology, and log which is opened or that there is none."""

@@ -51,6 +51,14 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return copy
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def discard(*copies: DataFrame) -> None:
     """Remove tables that ``staged`` returned, after their last use. Other frames are left alone."""
     for copy in copies:
