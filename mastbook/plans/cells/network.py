@@ -164,7 +164,8 @@ class Network:
 
     def _with_parent(self, children: Table, parents: Table) -> DataFrame:
         parent_rows = self.rows_of(parents).withColumnRenamed("obj_gid", "co_parent_gid")
-        return self.rows_of(children).join(parent_rows, "co_parent_gid")
+        with_parent = self.rows_of(children).where(F.isnotnull("co_parent_gid"))
+        return lookup(with_parent, parent_rows, ["co_parent_gid"], "inner")
 
 
 class StagedPlacement:

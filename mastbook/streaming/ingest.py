@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mastbook.operators.frames import stack, together
 from mastbook.plans.dumps.checks import LINE_QUARANTINE
-from mastbook.schemas import LTE, UMTS
+from mastbook.schemas import LTE, UMTS, Table
 from mastbook.sources.dumps import Dumps, bad_lines, records_to_store
 from mastbook.sources.tables import SourceLike
 from mastbook.storage.append_table import AppendTable, covering
@@ -15,6 +15,7 @@ from mastbook.storage.scratch import output_folder
 from mastbook.streaming.runner import drain
 
 RECORD_TABLES = {LTE: "lte_records", UMTS: "umts_records"}
+UNLISTED = "unlisted_lines"
 
 
 def stream_dump_ingest(
@@ -24,29 +25,38 @@ def stream_dump_ingest(
 
     Valid records go, typed, to their technology's table and bad lines to a quarantine. A second
     delivery is recognised from the stored rows of the same files, so the stream itself has no state
-    that grows with the lines.
+    that grows with the lines. Lines of a file that isn't listed yet are kept in ``unlisted_lines``,
+    from where they can be delivered again.
     """
     path = f"{output_folder(spark, folder, 'stream')}/ingest"
-    dumps = Dumps.open(spark, source, streaming=True)
-    lines = dumps.body()
-    routes = {name: partial(records_to_store, tech=tech) for tech, name in RECORD_TABLES.items()}
-    routes[LINE_QUARANTINE] = bad_lines
+    dumps = Dumps.open(spark, source)
+    delivered, listing = dumps.source.stream(Table.DUMP_LINES), dumps.source.read(Table.DUMP_FILES)
+
+    def routed(lines: DataFrame) -> dict[str, DataFrame]:
+        body = dumps.described(lines.where(F.col("line_no") > 0), "tech", "dump_date")
+        return {
+            **{name: records_to_store(body, tech) for tech, name in RECORD_TABLES.items()},
+            LINE_QUARANTINE: bad_lines(body),
+            UNLISTED: lines.join(listing, "file_id", "left_anti").distinct(),
+        }
+
     tables = {
-        name: AppendTable(spark, f"{path}/{name}", route(lines).schema, ["file_id", "line_no"])
-        for name, route in routes.items()
+        name: AppendTable(spark, f"{path}/{name}", rows.schema, ["file_id", "line_no"])
+        for name, rows in routed(delivered).items()
     }
 
     def write(batch: DataFrame) -> None:
         batch.persist()
         try:
             files = covering(batch, "file_id")
-            together(spark, [partial(tables[n].add, routes[n](batch), files) for n in routes])
+            adds = [partial(tables[name].add, rows, files) for name, rows in routed(batch).items()]
+            together(spark, adds)
         finally:
             batch.unpersist()
 
-    drain(lines, path, write)
+    drain(delivered, path, write)
 
-    stored = stack(table.read() for table in tables.values())
+    stored = stack(table.read() for name, table in tables.items() if name != UNLISTED)
     counts = stored.groupBy("file_id").agg(
         F.count_if(F.isnull("reason")).alias("records"),
         F.count("reason").alias("rejected"),

@@ -9,6 +9,7 @@ from mastbook.schemas import Table
 from mastbook.sources.tables import ParquetSource
 from mastbook.storage import files
 from mastbook.streaming.cells import stream_lock_changes
+from mastbook.streaming.ingest import UNLISTED, stream_dump_ingest
 from tests import odd_network
 from tests.support import add_rows, bag, defined_rows, stop_at, write_tables
 
@@ -48,3 +49,10 @@ def test_a_late_line_withdraws_a_reported_change(spark, tmp_path):
     assert stream_lock_changes(spark, source, folder).count() == 1
     add_rows(source, Table.DUMP_LINES, [line(1, 3, "Unlocked")])
     assert stream_lock_changes(spark, source, folder).isEmpty()
+
+
+def test_lines_of_a_file_that_is_not_listed_yet_are_kept_aside(spark, tmp_path):
+    early = (7, 1, "a line made up for the test")
+    source = write_tables(tmp_path / "inbox", {Table.DUMP_LINES: [early, early]})
+    assert stream_dump_ingest(spark, source, str(tmp_path)).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/ingest/{UNLISTED}").drop("load").collect() == [early]
