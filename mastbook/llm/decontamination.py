@@ -19,8 +19,8 @@ from mastbook.storage.scratch import discard
 # A number with its separators, a word, or a per cent or currency sign.
 TOKEN = r"\p{N}++(?:[.,]\p{N}++)*+|[\p{L}\p{M}]++|[%\p{Sc}]"
 NUMBER, NAME, UNIT = 1, 2, 3
-# A row of windows is some hundred bytes wide, since words travel as hashes.
-MOST_BROADCAST_WINDOWS = 250_000
+# Only the 8-byte keys of the windows are broadcast.
+MOST_BROADCAST_WINDOWS = 5_000_000
 
 # English number words.
 NUMBER_WORDS = """
@@ -88,13 +88,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
     """One row for each contaminated text, by ``digest``."""
     items = stored(_item_windows(benchmark, rules))
     windows_by_length = dict(items.groupBy(F.size("item_words")).count().collect())
-    is_small = sum(windows_by_length.values()) <= MOST_BROADCAST_WINDOWS
+    keys = items.select("key").distinct()
+    if sum(windows_by_length.values()) <= MOST_BROADCAST_WINDOWS:
+        keys = F.broadcast(keys)
 
     texts = _templates(docs.select(text_digest().alias("digest"), whole_text().alias("text")))
     lengths = F.explode(F.lit(sorted(windows_by_length) or [rules.window]))
-    hits = _windows(texts.withColumn("length", lengths), rules.window).join(
-        F.broadcast(items) if is_small else items, "key"
-    )
+    windows = _windows(texts.withColumn("length", lengths), rules.window)
+    hits = windows.join(keys, "key", "left_semi").join(items, "key")
     best_first = F.struct((-F.col("coverage")).alias("rank"), "item_id", "reparameterised")
     leaks = stored(
         _leaked_items(_alignments(hits), rules)

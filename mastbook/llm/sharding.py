@@ -81,8 +81,7 @@ def with_shards(
     )
 
     units = rows.groupBy("unit").agg(F.min("point").alias("point"), F.sum("size").alias("size"))
-    level = staged(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
-    units = level
+    units = level = staged(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
     for _ in range((shards - 1).bit_length()):
         earlier, level = level, _along_widest(units, axes)
         discard(earlier)

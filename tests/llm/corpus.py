@@ -40,7 +40,7 @@ ODD_ROWS = [
     (7, prose(2, 60)),
     (None, prose(3, 60)),
     (None, None),
-    (-8, "naïve 東京 🙂 é \x00 İß"),
+    (-8, "naïve 東京 🙂 e\u0301 \x00 İß"),
 ]
 
 

@@ -16,7 +16,7 @@ from mastbook.llm.word_cache import WordCache, load_tokenizer, read_tokenizer
 from tests.llm.corpus import documents, odd_documents, rows_of_odd
 from tests.support import frame
 
-AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n", "\x1c", "\x85", " ", "́", "'s"]
+AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n", "\x1c", "\x85", "\u00a0", "\u0301", "'s"]
 TEXTS = st.lists(
     st.text(st.characters(codec="utf-8"), max_size=6) | st.sampled_from([*AWKWARD, "ΟΔΟΣ", "İ"]),
     max_size=8,

@@ -39,7 +39,7 @@ def all_components(texts, similarity):
 def drifting_texts():
     """Chains of small edits, so that similarities lie on both sides of any threshold."""
     draw = random.Random(11)
-    texts = ["", "A b", "a\tB", "a b c", "É", "é", "a b"]
+    texts = ["", "A b", "a\tB", "a b c", "É", "é", "a\u00a0b"]
     for seed, length in enumerate([4, 12, 33, 66, 130, 130, 260]):
         family = [prose(seed, length).split()]
         for _ in range(60 if length == 66 else 14):

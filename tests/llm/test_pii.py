@@ -35,7 +35,7 @@ PIECES = [*"a@.+- (1é🙂", "b.c", "a@b", "255", "256", "007", "1.2.", "+1 555"
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from([*PIECES, " dot ", "[at]", "one", "​"]), max_size=14))
+@given(st.lists(st.sampled_from([*PIECES, " dot ", "[at]", "one", "\u200b"]), max_size=14))
 def test_plain_spans_are_the_leftmost_matches_of_the_patterns(pieces):
     text = "".join(pieces)
     assert [span[:3] for span in find_spans(text) if not span.disguised] == plain_spans(text)
@@ -48,7 +48,7 @@ def test_plain_spans_are_the_leftmost_matches_of_the_patterns(pieces):
         ("email", "jo dot doe AT mail DOT example DOT org"),
         ("email", "jo(at)example(.)org"),
         ("email", "jо＠ехаmple．org"),
-        ("email", "jo​@exam­ple.org"),
+        ("email", "jo\u200b@exam\u00adple.org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "١٩٢.٠.٢.١٧"),
@@ -58,7 +58,7 @@ def test_plain_spans_are_the_leftmost_matches_of_the_patterns(pieces):
     ],
 )
 def test_a_disguised_identifier_is_mapped_back_to_its_source(kind, disguise):
-    text = f"🙂 two ｗords​, then: {disguise}, and nine more"
+    text = f"🙂 two ｗords\u200b, then: {disguise}, and nine more"
     (span,) = find_spans(text)
     assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
 
