@@ -5,12 +5,14 @@
    families, and a text with enough content of its own is in none.
 3. A family is dealt into chunks of bounded size. A task takes a tile, which is one or two chunks,
    and joins it with signature trees. Those decide every link.
+4. A text goes to another chunk's tile only if that chunk holds one of its rarest signatures. So a
+   family that has grown large through chains of slight resemblance isn't compared all with all.
 
 Words are runs between ASCII white space, with A-Z in lower case. Shingles are compared by 64-bit
 hash. A text with fewer words than a shingle is one shingle, and one without words has none.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,13 +29,15 @@ from mastbook.llm.documents import (
 from mastbook.llm.shingles import SIGNATURES, SIZE_CLASS_MASK, Similarity, shingle_sets, signatures
 from mastbook.llm.signature_tree import Components, Node, build, leaves, similar_leaves
 from mastbook.operators.components import least_connected
-from mastbook.operators.joins import lookup
+from mastbook.operators.joins import lookup, salted_join
 from mastbook.storage.scratch import discard
 
 # A chunk weighs about this much, and a text weighs its shingles plus a fixed amount.
 CHUNK_WEIGHT = 1 << 18
 TEXT_WEIGHT = 1 << 10
 TILE = ("family", "low", "high")
+TILE_ROW = (*TILE, "chunk", "label", "first_id", "text")
+CHUNKS_PER_BLOCK = 64
 
 
 def with_components(
@@ -78,23 +82,19 @@ def similar_pairs(
     A text is represented by its least id. The links have ``doc_id`` <= ``other_id`` and the sizes
     ``n_shared`` and ``n_union``; the second frame maps each ``doc_id`` to its ``representative``.
     """
-    texts, members = _families(docs, similarity)
-    loose = members.withColumns({"label": F.col("first_id"), "settled": F.lit(False)})
-    pairs = stored(
-        _crossing_tiles(loose, chunk_weight)
-        .groupBy(*TILE)
-        .applyInArrow(
+
+    def links(tiles: DataFrame) -> DataFrame:
+        found = tiles.groupBy(*TILE).applyInArrow(
             lambda tile: _tile_links(tile, similarity),
             "one long, other long, n_shared long, n_union long",
         )
-        .select(
-            F.least("one", "other").alias("doc_id"),
-            F.greatest("one", "other").alias("other_id"),
-            "n_shared",
-            "n_union",
-        )
-    )
-    discard(members)
+        ends = F.least("one", "other").alias("doc_id"), F.greatest("one", "other").alias("other_id")
+        return stored(found.select(*ends, "n_shared", "n_union"))
+
+    texts, members, keys = _families(docs, similarity)
+    singles = members.withColumns({"label": F.col("node"), "in_majority": F.lit(False)})
+    pairs = _across_chunks(singles, keys, chunk_weight, links)
+    discard(members, keys)
     representatives = texts.select("digest", F.col("first_id").alias("representative"))
     membership = attach(docs.select("doc_id", "text"), representatives, digest=text_digest())
     return pairs, membership.drop("text")
@@ -102,9 +102,9 @@ def similar_pairs(
 
 def _classes(docs: DataFrame, similarity: Similarity, chunk_weight: int) -> DataFrame:
     """For each text's ``digest``, its component and whether it is that component's first text."""
-    texts, members = _families(docs, similarity)
-    labelled = _labelled(texts, _connect(members, similarity, chunk_weight))
-    discard(members)
+    texts, members, keys = _families(docs, similarity)
+    labelled = _labelled(texts, _connect(members, keys, similarity, chunk_weight))
+    discard(members, keys)
     first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))
     firsts = labelled.groupBy("label").agg(first.alias("first"))
     return lookup(labelled, firsts, ["label"]).select(
@@ -115,8 +115,12 @@ def _classes(docs: DataFrame, similarity: Similarity, chunk_weight: int) -> Data
     )
 
 
-def _families(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """All distinct texts, numbered as ``node``; and those in a ``family``, with their ``text``."""
+def _families(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All distinct texts, numbered as ``node``; those in a ``family``; and their rarest keys.
+
+    Members come with their ``text`` and their ``circle``: the least node with which they share a
+    key themselves, and not through others. Near copies are mostly in one circle.
+    """
 
     def sign(batch: pa.Array) -> list:
         sets = shingle_sets(batch, similarity.words)
@@ -129,16 +133,21 @@ def _families(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     )
     rarest = _rarest_shared_keys(signed)
     texts = stored(signed.drop("signatures"))
-    leaders = rarest.groupBy("key").agg(F.min("node").alias("leader"))
-    stars = least_connected(lookup(rarest, leaders, ["key"]).select("node", "leader"))
-    families = stars.select(
-        F.explode(F.array("node", "least")).alias("node"), F.col("least").alias("family")
+    discard(signed)
+    leaders = rarest.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
+    led = stored(
+        lookup(rarest, leaders.where(F.col("count") > 1), ["key"], "inner")
+        .groupBy("node")
+        .agg(F.min("leader").alias("circle"), F.collect_set("leader").alias("leaders"))
+    )
+    stars = least_connected(led.select("circle", F.explode("leaders").alias("leader")))
+    families = lookup(led.drop("leaders"), stars.toDF("circle", "least"), ["circle"]).select(
+        "node", "circle", F.coalesce("least", "circle").alias("family")
     )
-    members = texts.join(families.distinct(), "node")
-    discard(signed, rarest)
+    members = texts.join(families, "node")
     members = stored(members.join(distinct_texts(docs).drop("first_id"), "digest").drop("digest"))
-    discard(stars)
-    return texts, members
+    discard(led, stars)
+    return texts, members, rarest
 
 
 def _rarest_shared_keys(signed: DataFrame) -> DataFrame:
@@ -158,12 +167,14 @@ def _rarest_shared_keys(signed: DataFrame) -> DataFrame:
     return rarest
 
 
-def _connect(members: DataFrame, similarity: Similarity, chunk_weight: int) -> DataFrame:
+def _connect(
+    members: DataFrame, keys: DataFrame, similarity: Similarity, chunk_weight: int
+) -> DataFrame:
     """The ``least`` node of each linked ``node``'s component, without visiting every link.
 
-    First each chunk is joined with itself, under two different deals of a large family. For a mass
-    of near copies that connects almost everything, in linear time. Then whatever lies outside the
-    family's largest component is joined with all the family, so that no connection is missed.
+    First each chunk is joined with itself, which settles a small family. A large one is also dealt
+    circle by circle, and that connects almost all of each mass of near copies in linear time. Then
+    the texts that share a key and are still apart are joined, so that no connection is missed.
     """
 
     def merges(tiles: DataFrame) -> DataFrame:
@@ -171,30 +182,19 @@ def _connect(members: DataFrame, similarity: Similarity, chunk_weight: int) -> D
             lambda tile: _tile_merges(tile, similarity), "node long, least long"
         )
 
-    sizes = members.groupBy("family").agg(_chunks(F.lit(True), chunk_weight).alias("chunks"))
-    large = stored(sizes.where(F.col("chunks") > 1))
-    chunks = F.coalesce("chunks", F.lit(1))
-    chunk = F.col("deal") * chunks + F.pmod(F.xxhash64("node", "deal"), chunks)
-    own_tiles = (
-        lookup(members, large, ["family"])
-        .withColumn("deal", F.explode(F.sequence(F.lit(0), (chunks > 1).cast("int"))))
-        .withColumns({"label": F.col("node"), "chunk": chunk, "low": chunk, "high": chunk})
-    )
-    stars = least_connected(merges(own_tiles))
-    if not large.isEmpty():
-        labelled = _labelled(members.join(large, "family", "left_semi"), stars)
-        largest = (
-            labelled.groupBy("family", "label")
-            .count()
-            .groupBy("family")
-            .agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
+    families = _large_groups(members, "family", chunk_weight)
+    crowded = members.join(families, "family", "left_semi")
+    circles = _large_groups(crowded, "circle", chunk_weight)
+    by_family = _own_tiles(members, "family", families, deals=1)
+    by_circle = _own_tiles(crowded, "circle", circles, deals=2)
+    stars = least_connected(merges(by_family.union(by_circle)))
+    if not families.isEmpty():
+        earlier, marked = stars, _contested(_labelled(crowded, stars), "family")
+        stars = _across_chunks(
+            marked, keys, chunk_weight, lambda tiles: least_connected(earlier.union(merges(tiles)))
         )
-        is_settled = F.col("label") == F.col("largest")
-        marked = stored(lookup(labelled, largest, ["family"]).withColumn("settled", is_settled))
-        earlier = stars
-        stars = least_connected(stars.union(merges(_crossing_tiles(marked, chunk_weight))))
         discard(earlier, marked)
-    discard(large)
+    discard(families, circles)
     return stars
 
 
@@ -207,22 +207,80 @@ def _chunks(counted: Column, chunk_weight: int) -> Column:
     return F.least(F.ceil(F.sum(weight) / chunk_weight), F.count_if(counted))
 
 
-def _crossing_tiles(members: DataFrame, chunk_weight: int) -> DataFrame:
-    """Tiles in which any two members of a family meet once, unless both are ``settled``."""
-    settled, n_loose, n_settled = F.col("settled"), F.col("n_loose"), F.col("n_settled")
+def _large_groups(members: DataFrame, group: str, chunk_weight: int) -> DataFrame:
+    """A stored table of the groups that need several ``chunks``."""
+    sizes = members.groupBy(group).agg(_chunks(F.lit(True), chunk_weight).alias("chunks"))
+    return stored(sizes.where(F.col("chunks") > 1))
+
+
+def _own_tiles(members: DataFrame, group: str, large: DataFrame, deals: int) -> DataFrame:
+    """A tile for each chunk of each group. The ``large`` groups are dealt in several ways."""
+    chunks, deal = F.coalesce("chunks", F.lit(1)), F.xxhash64(F.lit(group), group, "deal")
+    chunk = F.xxhash64(deal, F.pmod(F.xxhash64(deal, "node"), chunks))
+    return (
+        lookup(members, large, [group])
+        .withColumn("deal", F.explode(F.sequence(F.lit(1), F.least(chunks, F.lit(deals)))))
+        .withColumns({"label": F.col("node"), "chunk": chunk, "low": chunk, "high": chunk})
+        .select(*TILE_ROW)
+    )
+
+
+def _contested(rows: DataFrame, group: str) -> DataFrame:
+    """Store the rows of groups with several labels. Those of the commonest are ``in_majority``."""
+    commonest = (
+        rows.groupBy(group, "label")
+        .count()
+        .groupBy(group)
+        .agg(F.max(F.struct("count", "label")).alias("commonest"), F.count("*").alias("labels"))
+        .where(F.col("labels") > 1)
+    )
+    in_majority = (F.col("label") == F.col("commonest.label")).alias("in_majority")
+    return stored(lookup(rows, commonest, [group], "inner").select(*rows.columns, in_majority))
+
+
+def _across_chunks(
+    members: DataFrame, keys: DataFrame, chunk_weight: int, join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give ``join`` tiles in which two members meet once if they share a key but not a label.
+
+    It must return a stored result. A family's majority has chunks of its own, so that the others
+    lie in as few as possible.
+    """
+    in_majority, n_minor, n_major = F.col("in_majority"), F.col("n_minor"), F.col("n_major")
     counts = members.groupBy("family").agg(
-        _chunks(~settled, chunk_weight).alias("n_loose"),
-        _chunks(settled, chunk_weight).alias("n_settled"),
+        _chunks(~in_majority, chunk_weight).alias("n_minor"),
+        _chunks(in_majority, chunk_weight).alias("n_major"),
     )
     draw = F.xxhash64("node")
-    chunk = F.when(settled, n_loose + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_loose))
-    n_partners = F.when(settled, n_loose).otherwise(n_loose + n_settled)
+    chunk = F.when(in_majority, n_minor + F.pmod(draw, n_major)).otherwise(F.pmod(draw, n_minor))
+    dealt = lookup(members, counts, ["family"], "inner").withColumn("chunk", chunk)
+    holders = _contested(keys.join(dealt.select("node", "label", "chunk"), "node"), "key")
+    tiles = dealt.join(_partner_chunks(holders), "node").withColumns(
+        {"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")}
+    )
+    found = join(tiles.select(*TILE_ROW))
+    discard(holders)
+    return found
+
+
+def _partner_chunks(holders: DataFrame) -> DataFrame:
+    """For each ``node``, every ``partner`` chunk that holds one of its keys.
+
+    A key's majority is connected already, so it looks only for the key's other holders. Chunks
+    are joined in blocks, as the bits of one number.
+    """
+    block = F.floor(F.col("chunk") / CHUNKS_PER_BLOCK).alias("block")
+    own_bit = F.expr(f"shiftleft(1L, int(chunk % {CHUNKS_PER_BLOCK}))")
+    offers = holders.groupBy("key", "in_majority", block).agg(F.bit_or(own_bit).alias("bits"))
+    sought = F.when(F.col("in_majority"), F.lit([False])).otherwise(F.lit([False, True]))
+    seekers = holders.select("node", "key", F.explode(sought).alias("in_majority"))
     return (
-        lookup(members, counts.where(n_loose > 0), ["family"], "inner")
-        .withColumn("chunk", chunk)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-        .select(*TILE, "chunk", "label", "text")
+        salted_join(seekers, offers, ["key", "in_majority"])
+        .groupBy("node", "block")
+        .agg(F.bit_or("bits").alias("bits"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(CHUNKS_PER_BLOCK - 1))))
+        .where(F.bit_get("bits", "bit") == 1)
+        .select("node", (F.col("block") * CHUNKS_PER_BLOCK + F.col("bit")).alias("partner"))
     )
 
 
@@ -245,9 +303,9 @@ def _tile_merges(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    labels = tile["label"].to_pylist()
+    ids = tile["first_id"].to_pylist()
     links = [
-        (labels[one.member], labels[other.member], shared, one.largest + other.largest - shared)
+        (ids[one.member], ids[other.member], shared, one.largest + other.largest - shared)
         for trees in _trees(tile, similarity)
         for one, other, shared in similar_leaves(*trees, similarity.percent)
     ]

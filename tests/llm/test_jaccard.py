@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mastbook.llm import jaccard
 from mastbook.llm.jaccard import drop_near_duplicates, similar_pairs, with_components
 from mastbook.llm.shingles import Similarity, shingle_sets, signatures
 from mastbook.llm.signature_tree import Components, build, leaves, similar_leaves
@@ -96,6 +97,24 @@ def test_a_mass_of_near_copies_is_spanned_without_visiting_all_pairs():
     assert components.merges() == [(n, 0) for n in range(1, 500)] and len(visits) < 5_000
 
 
+def test_a_chain_of_slight_resemblance_is_not_compared_all_with_all(spark, monkeypatch):
+    words = prose(7, 9_100).split()
+    chain = [" ".join(words[start : start + 100]) for start in range(0, 9_000, 15)]
+    masses = [f"{chain[link]} end{n}" for link in (100, 300, 500) for n in range(80)]
+    texts, similarity = chain + masses, Similarity(5, 80)
+    rows_in_tiles, tile_merges = spark.sparkContext.accumulator(0), jaccard._tile_merges
+
+    def counting(tile, similarity):
+        rows_in_tiles.add(len(tile))
+        return tile_merges(tile, similarity)
+
+    monkeypatch.setattr(jaccard, "_tile_merges", counting)
+    rows = with_components(documents(spark, texts), similarity, 12_000).orderBy("doc_id").collect()
+    assert [row.component_id for row in rows] == all_components(texts, similarity)
+    # The family has about 80 chunks, and all with all would send every text to each.
+    assert len(texts) < rows_in_tiles.value < 10 * len(texts)
+
+
 def test_odd_rows(spark):
     added = ("n_shingles", "component_id")
     rows = rows_of_odd(with_components(odd_documents(spark, *added)), *added)
