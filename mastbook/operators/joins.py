@@ -30,7 +30,8 @@ def salted_join(
 
     Adaptive execution judges skew by a join's input, and so misses a key whose output is huge.
     Here a key's left rows are dealt into groups of about ``rows_per_salt``, and its right rows are
-    repeated once per group. Ordinary keys have one group and repeat nothing.
+    repeated once per group. Ordinary keys have one group and repeat nothing. The left side is also
+    read to count its keys, so it should be the one that is cheaper to compute.
     """
     hot_keys = (
         left.groupBy(*keys)

@@ -117,8 +117,8 @@ class Network:
 
     def lte_wide(self) -> DataFrame:
         """Each LTE cell with its antennas, once per sharing row and address of its station."""
-        sharing = lookup(self.sharing_modes(), self.module_tallies(), ["MRBTS"], "inner")
-        stations = salted_join(sharing, self.addresses(), ["MRBTS"])
+        addresses = lookup(self.addresses(), self.module_tallies(), ["MRBTS"], "inner")
+        stations = salted_join(self.sharing_modes(), addresses, ["MRBTS"])
         return self._merged(self.lte_cells(), stations).select(*CELL_TABLES[LTE].names)
 
     def counted_wide(self) -> DataFrame:
