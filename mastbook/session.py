@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs share most of their stages, but have more of them than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, tasks compile again the code that planning has compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
