@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastbook.llm.batches import Ragged
-from mastbook.llm.documents import ship_library, with_text_results
+from mastbook.llm.documents import prepare_workers, with_text_results
 from mastbook.llm.word_cache import (
     LONGEST_CACHED_WORD,
     WordCache,
@@ -170,7 +170,7 @@ def _codec(definition: str) -> Codec:
 def _shipped(spark: SparkSession, tokenizer: str | None):
     definition = read_tokenizer(tokenizer)
     _checked(json.loads(definition))
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(definition)
 
 

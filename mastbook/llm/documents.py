@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mastbook.llm.batches import slices
+from mastbook.llm.batches import SLICE_BYTES, slices
 from mastbook.operators.joins import lookup
 from mastbook.storage.files import resolve, unique_name
 from mastbook.storage.scratch import shared_folder, staged
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,7 +50,7 @@ def with_text_results(docs: DataFrame, work: Callable[[pa.Array], list], schema:
 
     Nothing is shuffled, and only the texts travel to Python.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
@@ -57,6 +58,7 @@ def with_text_results(docs: DataFrame, work: Callable[[pa.Array], list], schema:
         for texts in batches:
             for part in slices(texts):
                 yield pa.StructArray.from_arrays(work(texts[part]), fields.names)
+        pa.default_memory_pool().release_unused()
 
     # Behind a generator, a later filter on a result can't make Spark compute it twice.
     return docs.drop(*fields.names).select("*", F.inline(F.array(text_results(whole_text()))))
@@ -91,8 +93,19 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return stored(rows.groupBy(column).count().where(F.col("count") > 1))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this library and, unless the session has a limit, small batches.
+
+    They work on a slice at a time. A larger batch would only be held several times over outside
+    the executor's heap: as Arrow vectors, in the socket's buffer and in the worker.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(SLICE_BYTES))
+    _ship_library(spark)
+
+
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, once per session."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from mastbook.llm.batches import bytes_of, run_starts, scramble, slices, whole_groups
 from mastbook.llm.documents import (
     distinct_texts,
+    prepare_workers,
     repeated_values,
-    ship_library,
     stored,
     text_digest,
     whole_text,
@@ -74,7 +74,7 @@ def with_repeats_removed(
     """
     if min_bytes < 1 or bucket_size < 4:
         raise ValueError("min_bytes must be at least 1, and bucket_size at least 4")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = distinct_texts(docs).select(
         "digest",
         F.coalesce("first_id", F.lit(LAST_ID)).alias("doc"),

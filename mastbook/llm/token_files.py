@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastbook.llm.batches import Ragged, slices
-from mastbook.llm.documents import ship_library, stored, whole_text
+from mastbook.llm.documents import prepare_workers, stored, whole_text
 from mastbook.llm.word_cache import WordCache, drops_white_space, load_tokenizer, read_tokenizer
 from mastbook.operators.frames import shuffle_partitions
 from mastbook.storage.files import make_folder, resolve, save_table, unique_name
@@ -54,7 +54,7 @@ def write_token_files(
     if sequence_length < 1 or end_id < 0:
         raise ValueError("sequence_length must be positive, and end_id can't be negative")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     make_folder(spark, folder)
     address = _address(spark, folder)
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
@@ -93,7 +93,7 @@ def read_documents(spark: SparkSession, folder: str, with_ids: bool = False) ->
     ``start`` counts the ids of all earlier documents, without padding. ``ids_crc32`` is the
     checksum of the ids as little-endian 32-bit integers; ``with_ids`` adds them as ``token_ids``.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     address = _address(spark, folder)
 
     def read_parts(listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

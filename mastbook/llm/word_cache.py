@@ -2,11 +2,11 @@
 
 import os
 from collections.abc import Callable
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from mastbook.llm.batches import Ragged, Words
@@ -54,33 +54,56 @@ def drops_white_space(tokenizer: Tokenizer) -> bool:
 class WordCache:
     """Remembers the ids of words, within a bound; when it is full, the younger half goes.
 
-    The older half is worth more, since frequent words turn up early.
+    The older half is worth more, since frequent words turn up early. A Python worker takes its
+    cache along into later jobs, so all is held in flat arrays and not as an object per word. A word
+    is found by its hash, and its spelling decides.
     """
 
     def __init__(self, encode: Encode, capacity: int = CACHED_WORDS):
         self._encode = encode
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        # A row per word, oldest first. Row 0 is the empty word, at which a failed search ends.
+        self._words = pa.array([""])
+        self._ids = Ragged.of(np.zeros(0, np.int32), [0])
+        # The words' hashes in ascending order, and the row of each.
+        self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._rows = np.zeros(1, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._words)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as 32-bit integers."""
         words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, vocabulary))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._learn([vocabulary[place] for place in missing])):
-            packed[place] = ids
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return words.codes.expand(Ragged.of(np.frombuffer(b"".join(packed), np.int32), lengths))
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > self._capacity:
-            while len(self._known) > self._capacity // 2:
-                self._known.popitem()
-        ids = self._encode(words)
-        data = ids.values.astype(np.int32).tobytes()
-        packed = [data[start:end] for start, end in pairwise((4 * ids.offsets).tolist())]
-        self._known.update(
-            entry for entry in zip(words, packed) if len(entry[0]) <= LONGEST_CACHED_WORD
+        vocabulary, hashes = words.vocabulary.cast(pa.string()), words.hashes()
+        rows = self._rows[np.searchsorted(self._hashes, hashes)]
+        is_new = np.asarray(pc.not_equal(self._words.take(rows), vocabulary))
+        is_short = pc.utf8_length(vocabulary).to_numpy() <= LONGEST_CACHED_WORD
+        # Long words come last, and stay only until these texts are encoded.
+        lasting, passing = np.flatnonzero(is_new & is_short), np.flatnonzero(is_new & ~is_short)
+        new, n_lasting = np.concatenate([lasting, passing]), len(self) + len(lasting)
+        rows[new] = self._learn(vocabulary.take(new), hashes[new])
+        ids = words.codes._replace(values=rows[words.codes.values]).expand(self._ids)
+        self._keep_oldest(n_lasting if n_lasting <= self._capacity else 1 + self._capacity // 2)
+        return ids
+
+    def _learn(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Encode and append some words, and return their rows."""
+        ids, rows = self._encode(words.to_pylist()), len(self) + np.arange(len(words))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = Ragged(
+            np.concatenate([self._ids.values, ids.values.astype(np.int32)]),
+            np.concatenate([self._ids.offsets, self._ids.offsets[-1] + ids.offsets[1:]]),
         )
-        return packed
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, rows[order])
+        return rows
+
+    def _keep_oldest(self, count: int) -> None:
+        if count < len(self):
+            kept, offsets = self._rows < count, self._ids.offsets[: count + 1]
+            self._words = self._words[:count]
+            self._ids = Ragged(self._ids.values[: offsets[-1]], offsets)
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]

@@ -60,7 +60,7 @@ def test_a_full_word_cache_stays_bounded_and_right():
     for start in range(100, 200, 5):
         text = " ".join(map(str, range(start, start + 8)))
         assert cache.encode(pa.array([text])).values.tolist() == [*map(ord, text.replace(" ", ""))]
-        assert len(cache._known) <= 18
+        assert len(cache) <= 10
 
 
 def test_odd_rows(spark):
