@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, even with other numbers, names or units.
 
 Items and documents are reduced to templates, in which those three kinds of words are typed
-placeholders, and windows of the templates are hash-joined. The windows that align a document with
-an item in the same way tell what became of each of the item's slots. In a re-parameterised question
-that is a one-to-one renaming; in a text that merely has the same shape it isn't.
+placeholders, and windows of the templates are hash-joined. That only tells where an item may lie in
+a document. There the whole item is compared with it, which shows what became of each of the item's
+slots. In a re-parameterised question that is a one-to-one renaming; in a text that merely has the
+same shape it isn't.
 
 Everything here is built-in Spark functions.
 """
@@ -51,9 +52,10 @@ class Rules:
     """When an item counts as leaked into a document.
 
     That is if ``copied_words`` of its words lie in literally equal windows, or if a share of
-    ``coverage`` lies in equal template windows whose slots have at least that ``consistency``. An
-    item shorter than ``window`` is one window, and one under ``shortest_item`` words identifies
-    nothing.
+    ``coverage`` lies in equal template windows whose slots have at least that ``consistency``.
+    Slots alone fit any table of figures, so those windows must hold, between them, half a window
+    of other words. An item shorter than ``window`` is one window, and one under ``shortest_item``
+    words identifies nothing.
     """
 
     window: int = 8
@@ -86,19 +88,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rule
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
     """One row for each contaminated text, by ``digest``."""
-    items = stored(_item_windows(benchmark, rules))
-    windows_by_length = dict(items.groupBy(F.size("item_words")).count().collect())
-    keys = items.select("key").distinct()
-    if sum(windows_by_length.values()) <= MOST_BROADCAST_WINDOWS:
-        keys = F.broadcast(keys)
-
-    texts = _templates(docs.select(text_digest().alias("digest"), whole_text().alias("text")))
-    lengths = F.explode(F.lit(sorted(windows_by_length) or [rules.window]))
-    windows = _windows(texts.withColumn("length", lengths), rules.window)
-    hits = windows.join(keys, "key", "left_semi").join(items, "key")
+    texts = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
+    items = benchmark.select(
+        "item_id", F.xxhash64(whole_text()).alias("item_text"), whole_text().alias("text")
+    ).distinct()
+    seeds = _seeds(texts, items, rules)
     best_first = F.struct((-F.col("coverage")).alias("rank"), "item_id", "reparameterised")
     leaks = stored(
-        _leaked_items(_alignments(hits), rules)
+        _leaked_items(_alignments(_excerpts(texts, seeds), items, rules), rules)
         .groupBy("digest")
         .agg(
             F.lit(True).alias("contaminated"),
@@ -108,10 +105,29 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules) -> DataFrame:
             F.min(best_first)["reparameterised"].alias("reparameterised"),
         )
     )
-    discard(items)
+    discard(seeds)
     return leaks
 
 
+def _seeds(texts: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    """A stored table of each ``shift`` at which a text shares a window with an item."""
+    item_windows = stored(_item_windows(items, rules))
+    windows_by_length = dict(item_windows.groupBy(_window_length(rules)).count().collect())
+    keys = _broadcast_if_few(item_windows.select("key").distinct(), sum(windows_by_length.values()))
+
+    lengths = F.explode(F.lit(sorted(windows_by_length) or [rules.window]))
+    windows = _windows(_templates(texts).withColumn("length", lengths), rules.window)
+    hits = windows.join(keys, "key", "left_semi").join(item_windows, "key")
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    seeds = stored(hits.select("digest", "item_text", "item_size", shift).distinct())
+    discard(item_windows)
+    return seeds
+
+
+def _broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
+    return F.broadcast(keys) if n_keys <= MOST_BROADCAST_WINDOWS else keys
+
+
 def _templates(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by its hashed ``words`` and their ``template``, which has placeholders."""
 
@@ -137,11 +153,15 @@ def _is_slot(symbol: Column) -> Column:
     return symbol.between(NUMBER, UNIT)
 
 
+def _window_length(rules: Rules) -> Column:
+    return F.least("item_size", F.lit(rules.window))
+
+
 def _windows(templates: DataFrame, longest: int) -> DataFrame:
-    """Each run of ``length`` words, with its ``place`` and the ``key`` that it is joined by.
+    """Each run of ``length`` words, as its ``place`` and the ``key`` that it is joined by.
 
-    A window that is mostly slots would match every table of figures or list of names, so its key
-    is made from the words themselves.
+    A window of nothing but slots would match all over every table of figures or list of names, so
+    its key is made from the words themselves.
     """
     place, length = F.col("place"), F.col("length")
 
@@ -149,67 +169,99 @@ def _windows(templates: DataFrame, longest: int) -> DataFrame:
         return [F.when(length > step, F.get(array, place + step)) for step in range(longest)]
 
     slots = [F.when(_is_slot(symbol), 1).otherwise(0) for symbol in symbols("template")]
-    key = F.when(2 * sum(slots) <= length, F.xxhash64(*symbols("template")))
+    key = F.when(sum(slots) < length, F.xxhash64(*symbols("template")))
     last = F.size("words") - length
     placed = templates.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return placed.withColumns(
-        {
-            "key": key.otherwise(F.xxhash64(*symbols("words"))),
-            "words": F.slice("words", place + 1, length),
-            "template": F.slice("template", place + 1, length),
-        }
-    )
+    keyed = placed.withColumn("key", key.otherwise(F.xxhash64(*symbols("words"))))
+    return keyed.drop("words", "template", "length")
 
 
-def _item_windows(benchmark: DataFrame, rules: Rules) -> DataFrame:
+def _item_windows(items: DataFrame, rules: Rules) -> DataFrame:
     """Capitals decide what a name is, so items are also taken in lower case and in title case."""
-    text = whole_text()
-    spellings = benchmark.select(
-        "item_id",
-        F.xxhash64(text).alias("item_text"),
-        F.explode(F.array(text, F.lower(text), F.initcap(text))).alias("text"),
-    )
-    items = (
-        _templates(spellings)
+    spellings = F.explode(F.array("text", F.lower("text"), F.initcap("text")))
+    templates = (
+        _templates(items.select("item_text", spellings.alias("text")))
         .withColumn("item_size", F.size("words"))
         .where(F.col("item_size") >= rules.shortest_item)
-        .withColumn("length", F.least("item_size", F.lit(rules.window)))
+        .withColumn("length", _window_length(rules))
     )
-    own_names = {name: f"item_{name}" for name in ("place", "words", "template")}
-    return _windows(items, rules.window).withColumnsRenamed(own_names).drop("length").distinct()
+    return _windows(templates, rules.window).withColumnRenamed("place", "item_place").distinct()
 
 
-def _union(arrays: Column) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+def _excerpts(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each seed with the ``words`` and ``template`` of the part of its text that the item spans."""
+    keys = seeds.select(F.xxhash64("digest").alias("key")).distinct()
+    keyed = texts.withColumn("key", F.xxhash64("digest"))
+    wanted = _broadcast_if_few(keys, keys.count())
+    seeded = keyed.join(wanted, "key", "left_semi").drop("key").distinct()
+    start = F.greatest("shift", F.lit(0))
+    size = F.col("shift") + F.col("item_size") - start
+    spanned = {name: F.slice(name, start + 1, size) for name in ("words", "template")}
+    return _templates(seeded).join(seeds, "digest").withColumns(spanned)
+
 
+def _in_windows(agrees: Column, length: Column) -> Column:
+    """The places that lie in a run of at least ``length`` true values."""
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """Merge the windows that put an item at one offset of a text; the item's length bounds them.
+    def window(_: Column, place: Column) -> Column:
+        whole = (place + length <= F.size(agrees)) & F.array_min(F.slice(agrees, place + 1, length))
+        return F.when(whole, F.sequence(place, place + length - 1))
 
-    ``consistency`` is 1 if the slots' old and new values correspond one to one.
+    return F.array_distinct(F.flatten(F.array_compact(F.transform(agrees, window))))
+
+
+def _alignments(excerpts: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
+    """Compare each excerpt with its whole item, for the places ``copied`` and those ``matched``.
+
+    ``fixed`` are the matched places that aren't slots. ``consistency`` is 1 if the old and new
+    values of the others correspond one to one.
     """
-    places = F.sequence("item_place", F.col("item_place") + F.col("length") - 1)
-    columns = F.arrays_zip("item_template", "item_words", "words")
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    aligned = hits.groupBy("digest", "item_id", "item_text", "item_size", shift).agg(
-        _union(places).alias("matched"),
-        _union(F.when(F.col("words") == F.col("item_words"), places)).alias("copied"),
-        _union(F.filter(columns, lambda column: _is_slot(column["item_template"]))).alias("slots"),
-    )
-    old, new = (F.size(F.array_distinct(f"slots.{side}")) for side in ("item_words", "words"))
+
+    def found(array: str, place: Column) -> Column:
+        return F.get(array, place + F.least("shift", F.lit(0)))
+
+    def same_word(word: Column, place: Column) -> Column:
+        return word.eqNullSafe(found("words", place))
+
+    def same_symbol(symbol: Column, place: Column) -> Column:
+        return symbol.eqNullSafe(found("template", place)) | F.get("equal", place)
+
+    def renaming(place: Column) -> Column:
+        return F.struct(F.get("item_words", place).alias("old"), found("words", place).alias("new"))
+
+    own_names = {name: f"item_{name}" for name in ("words", "template")}
+    fixed = F.filter("matched", lambda place: ~_is_slot(F.get("item_template", place)))
+    slots = F.array_distinct(F.transform(F.array_except("matched", "fixed"), renaming))
+    old, new = (F.size(F.array_distinct(f"slots.{side}")) for side in ("old", "new"))
     consistency = F.coalesce(F.try_divide(F.least(old, new), F.size("slots")), F.lit(1.0))
-    return aligned.withColumn("consistency", consistency)
+    return (
+        excerpts.join(_templates(items).withColumnsRenamed(own_names), "item_text")
+        .withColumn("equal", F.transform("item_words", same_word))
+        .withColumn("alike", F.transform("item_template", same_symbol))
+        .withColumn("copied", _in_windows(F.col("equal"), _window_length(rules)))
+        .withColumn("matched", _in_windows(F.col("alike"), _window_length(rules)))
+        .withColumn("fixed", fixed)
+        .withColumn("slots", slots)
+        .withColumn("consistency", consistency)
+    )
+
+
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
 def _leaked_items(alignments: DataFrame, rules: Rules) -> DataFrame:
     consistent = F.col("consistency") >= rules.consistency
     counted = F.when(consistent, F.col("matched")).otherwise(F.col("copied"))
+    worded = 2 * F.col("n_fixed") >= _window_length(rules)
     return (
         alignments.groupBy("digest", "item_id", "item_text", "item_size")
         .agg(
             F.size(_union(counted)).alias("n_matched"),
+            F.size(_union(F.array_intersect(counted, "fixed"))).alias("n_fixed"),
             F.size(_union(F.col("copied"))).alias("n_copied"),
         )
+        .withColumn("n_matched", F.when(worded, F.col("n_matched")).otherwise(F.col("n_copied")))
         .withColumn("coverage", F.col("n_matched") / F.col("item_size"))
         .withColumn("reparameterised", F.col("n_matched") > F.col("n_copied"))
         .where((F.col("coverage") >= rules.coverage) | (F.col("n_copied") >= rules.copied_words))
