@@ -91,6 +91,26 @@ def test_each_class_has_a_proper_distribution_however_it_is_pruned(spark, max_ng
     assert sum(len(level.grams) for level in model.levels) <= max_ngrams
 
 
+@pytest.mark.parametrize("max_ngrams", [20, 1])
+def test_rare_toxic_ngrams_are_kept_before_frequent_neutral_ones(spark, max_ngrams):
+    rows = [(n, 1_000 + n, 10, -1, -1) for n in range(48) if n % 8 < 6]
+    phrase, word = 6 << 3 | 1, 2 << 3 | 7
+    rows += [(phrase, 0, 8, 0, 255), (word, 0, 8, 0, 255)]
+    model = fit_pair(frame(spark, rows, OCCURRENCES), BIGRAMS, max_ngrams)
+    probabilities = np.exp(model.log_probabilities(np.arange(64)))
+    ordinary, toxic = probabilities[[phrase, word]].T
+    assert (toxic > 2 * ordinary).all()
+    assert probabilities.reshape(8, 8, 2).sum(axis=1) == pytest.approx(np.ones((8, 2)))
+    assert sum(len(level.grams) for level in model.levels) == max(max_ngrams, 3)
+
+
+def test_every_recurring_bigram_is_learned_however_many_there_are(spark):
+    text = prose(1, 420_000)
+    labels = frame(spark, [(0, 0, 0), (1, 1, 0)], LABELS)
+    model = train_toxicity(documents(spark, [text, text]), labels)
+    assert len(model.sequence.levels[-1].grams) == len(set(pairwise(["", *text.split()])))
+
+
 def test_held_out_toxic_documents_go_and_the_others_stay(corpus, toxicity):
     docs, labels = (rows.where(is_held_out()) for rows in corpus)
     clean = labels.where("toxic = 0").select("doc_id")
