@@ -17,8 +17,19 @@ from pyspark.sql import functions as F
 from mastbook.llm.documents import attach, stored, text_digest, whole_text
 from mastbook.storage.scratch import discard
 
-# A number with its separators, a word, or a per cent or currency sign.
-TOKEN = r"\p{N}++(?:[.,]\p{N}++)*+|[\p{L}\p{M}]++|[%\p{Sc}]"
+# Scripts without spaces between words. Ranges are cheaper to test than script properties.
+UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"  # Thai, Lao, Myanmar, Khmer
+    r"\u1950-\u1AAF\u1B00-\u1B7F\uA980-\uA9FF\uAA60-\uAADF"  # Tai scripts, Balinese, Javanese
+    r"\u3000-\u312F\u31A0-\u31FF\uFF66-\uFF9F"  # Kana, Bopomofo, repetition marks
+    r"\u3400-\uA4CF\uF900-\uFAFF\x{20000}-\x{3FFFF}"  # Han, Yi
+)
+# A number with its separators, a word, one letter of such a script, or a per cent or currency sign.
+TOKEN = (
+    r"\p{N}++(?:[.,]\p{N}++)*+"
+    rf"|[a-z[\p{{L}}\p{{M}}&&[^{UNSPACED}]]]++"  # Most letters are settled by a-z alone.
+    r"|\p{L}\p{M}*+|[%\p{Sc}]"
+)
 NUMBER, NAME, UNIT = 1, 2, 3
 # Only the 8-byte keys of the windows are broadcast.
 MOST_BROADCAST_WINDOWS = 5_000_000
@@ -55,7 +66,7 @@ class Rules:
     ``coverage`` lies in equal template windows whose slots have at least that ``consistency``.
     Slots alone fit any table of figures, so those windows must hold, between them, half a window
     of other words. An item shorter than ``window`` is one window, and one under ``shortest_item``
-    words identifies nothing.
+    words identifies nothing. In a script without spaces, each character counts as a word.
     """
 
     window: int = 8
