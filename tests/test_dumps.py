@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from mastbook import examples
 from mastbook.functions.dump_format import dump_name, header_line
+from mastbook.operators.frames import no_rows, stack
 from mastbook.plans.dumps import archive
 from mastbook.plans.dumps import pull as pulling
 from mastbook.plans.dumps.checks import dump_catalog, dump_line_rejects
 from mastbook.plans.dumps.pull import pull, saved_dump_check
 from mastbook.plans.dumps.reload import dump_reload_chosen, lte_dump_newest, umts_dump_newest
-from mastbook.schemas import LTE, TECHNOLOGIES, UMTS, Table
-from mastbook.sources.dump_folder import DumpFolderSource, write_dump
+from mastbook.schemas import CELL_TABLES, LTE, TECHNOLOGIES, UMTS, Table
+from mastbook.sources.dump_folder import DumpFolderSource, read_dump, write_dump
 from mastbook.sources.dumps import Dumps
 from mastbook.storage import files
 from tests import odd_network
@@ -173,3 +174,13 @@ def test_archive_survives_stops_and_touches_only_the_dates_it_loads(spark, odd,
     everything = files_below(folder)
     archive.dump_archive_load(spark, source, str(folder))
     assert files_below(folder) == everything
+
+
+def test_the_records_of_one_task_are_saved_in_parts_of_bounded_size(spark, tmp_path):
+    count, name, path = 120_000, 'two\n"lines"', str(tmp_path / "dump")
+    cells = spark.range(count, numPartitions=1).toDF("wcel_c_id").withColumn("co_name", F.lit(name))
+    write_dump(stack([no_rows(spark, CELL_TABLES[UMTS]), cells]), UMTS, path)
+    saved = read_dump(spark, UMTS, path)
+    parts = saved.withColumn("part", F.input_file_name()).groupBy("part").count()
+    assert sorted(size for _, size in parts.collect()) == [20_000, 50_000, 50_000]
+    assert bag(saved.select("wcel_c_id", "co_name")) == bag((n, name) for n in range(count))
