@@ -20,7 +20,7 @@ from mastbook.schemas import CELL_TABLES, LTE, TECHNOLOGIES, UMTS, Table
 from mastbook.sources.dump_folder import DumpFolderSource, read_dump, write_dump
 from mastbook.sources.dumps import Dumps
 from mastbook.storage import files
-from tests import odd_network
+from tests import mini_network, odd_network
 from tests.support import Stopped, add_rows, bag, defined_rows, settings, stop_at, write_tables
 
 DAY, NEXT_DAY = date(2018, 5, 7), date(2018, 5, 8)
@@ -184,3 +184,14 @@ def test_the_records_of_one_task_are_saved_in_parts_of_bounded_size(spark, tmp_p
     parts = saved.withColumn("part", F.input_file_name()).groupBy("part").count()
     assert sorted(size for _, size in parts.collect()) == [20_000, 50_000, 50_000]
     assert bag(saved.select("wcel_c_id", "co_name")) == bag((n, name) for n in range(count))
+
+
+def test_a_crowded_station_comes_back_whole_from_parts_of_bounded_size(spark, tmp_path):
+    repeats, tables, folder = 130, mini_network.TABLES, tmp_path / "dumps"
+    crowded = {table: tables[table] * repeats for table in (Table.ADDRESSES, Table.SHARING)}
+    source = write_tables(tmp_path / "source", tables | crowded)
+    checked = saved_dump_check(spark, source, str(folder), DAY).where(F.col("tech") == LTE)
+    totals = checked.groupBy().sum("saved_rows", "reloaded_rows", "lost_rows").first()
+    assert totals == (6 * repeats**2, 6 * repeats**2, 0)
+    parts = (folder / dump_name(LTE, DAY)).glob("part-*")
+    assert max(len(part.read_bytes().splitlines()) - 1 for part in parts) <= 50_000
