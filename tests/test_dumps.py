@@ -18,8 +18,9 @@ from mastbook.plans.dumps.pull import pull, saved_dump_check
 from mastbook.plans.dumps.reload import dump_reload_chosen, lte_dump_newest, umts_dump_newest
 from mastbook.schemas import CELL_TABLES, LTE, TECHNOLOGIES, UMTS, Table
 from mastbook.sources.dump_folder import DumpFolderSource, read_dump, write_dump
-from mastbook.sources.dumps import Dumps
+from mastbook.sources.dumps import Dumps, records_to_store
 from mastbook.storage import files
+from mastbook.storage.scratch import staged
 from tests import mini_network, odd_network
 from tests.support import Stopped, add_rows, bag, defined_rows, settings, stop_at, write_tables
 
@@ -195,3 +196,19 @@ def test_a_crowded_station_comes_back_whole_from_parts_of_bounded_size(spark, tm
     assert totals == (6 * repeats**2, 6 * repeats**2, 0)
     parts = (folder / dump_name(LTE, DAY)).glob("part-*")
     assert max(len(part.read_bytes().splitlines()) - 1 for part in parts) <= 50_000
+
+
+def test_a_long_dump_is_stored_in_bounded_stretches_whatever_the_session_says(spark):
+    # This dump, of which some lines come twice, is made up for the test.
+    count = 400_000
+    lines = spark.range(count + 50_000).select(
+        F.lit(0).alias("file_id"),
+        (F.col("id") % count + 1).alias("line_no"),
+        F.lit("0,007,S,cell,1,2,3,,,,ip").alias("line"),
+        F.lit(UMTS).alias("tech"),
+        F.lit(DAY).alias("dump_date"),
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        records = records_to_store(staged(lines), UMTS).withColumn("task", F.spark_partition_id())
+        sizes = [size for _, size in records.groupBy("task").count().collect()]
+    assert sum(sizes) == count and max(sizes) <= 200_000
