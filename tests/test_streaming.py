@@ -8,6 +8,7 @@ from mastbook.jobs import JOBS
 from mastbook.schemas import Table
 from mastbook.sources.tables import ParquetSource
 from mastbook.storage import files
+from mastbook.storage.append_table import AppendTable
 from mastbook.streaming.cells import stream_lock_changes
 from mastbook.streaming.ingest import UNLISTED, stream_dump_ingest
 from tests import odd_network
@@ -56,3 +57,18 @@ def test_lines_of_a_file_that_is_not_listed_yet_are_kept_aside(spark, tmp_path):
     source = write_tables(tmp_path / "inbox", {Table.DUMP_LINES: [early, early]})
     assert stream_dump_ingest(spark, source, str(tmp_path)).isEmpty()
     assert spark.read.parquet(f"{tmp_path}/ingest/{UNLISTED}").drop("load").collect() == [early]
+
+
+def test_a_backlog_is_not_held_in_memory_and_leaves_no_copy(spark, odd, tmp_path, monkeypatch):
+    plans, add, shared = [], AppendTable.add, tmp_path / "shared"
+
+    def noting_plan(table, rows, within):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        add(table, rows, within)
+
+    monkeypatch.setattr(AppendTable, "add", noting_plan)
+    monkeypatch.setattr("mastbook.storage.scratch.shared_folder", lambda _: str(shared))
+    counts = stream_dump_ingest(spark, odd, str(tmp_path / "stored"))
+    assert bag(counts) == bag(defined_rows(odd, "stream_dump_ingest"))
+    assert len(plans) == 4 and not any("InMemoryTableScan" in plan for plan in plans)
+    assert list(shared.iterdir()) == []
