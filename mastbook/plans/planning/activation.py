@@ -11,7 +11,7 @@ from mastbook.plans.cells.network import (
     WIDE_TABLES,
     Network,
     StagedPlacement,
-    read_network,
+    dictionary_for,
 )
 from mastbook.schemas import ACTUAL, CELL_TABLES, LTE, Table, parameters_of
 from mastbook.sources.tables import Source, SourceLike, open_source
@@ -61,56 +61,65 @@ def lte_wide_refresh(
 
     The table is built from the actual settings if it isn't stored yet. In each settings table, an
     object's planned rows then take the place of its actual ones; an earlier plan is undone. Only
-    the stations that either plan can affect are placed, rebuilt and replaced.
+    the stations that either plan can affect are rebuilt and replaced. The actual and the planned
+    rows are placed together, so all of this takes one pass over the dictionary.
     """
     tables = open_source(spark, source)
     path = f"{output_folder(spark, folder, 'lte_wide_refresh')}/lte_wide"
     wide = KeyedTable(spark, path, CELL_TABLES[LTE], ["MRBTS"])
+    both = _actual_and_planned(tables, plan)
     if wide.version() is None:
-        wide.replace(read_network(spark, tables, WIDE_TABLES).lte_wide())
+        wide.replace(_configuration(both, ACTUAL).lte_wide())
 
     # A version's planned stations are noted before it appears, so a stop can't lose them.
     noted, to_note = (f"{path}/{PLANNED_STATIONS}/{wide.version() + step}" for step in (0, 1))
-    affected = save_table(_stations_touched(tables, plan), to_note)
+    affected = save_table(_stations_touched(both, plan), to_note)
     if exists(spark, noted):
         affected = key_set(affected.union(spark.read.schema(affected.schema).parquet(noted)))
     if not affected.isEmpty():
-        wide.replace(_activated(tables, plan, affected).lte_wide(), cleared=affected.toDF("MRBTS"))
+        wide.replace(_activated(both, plan, affected).lte_wide(), cleared=affected.toDF("MRBTS"))
     return wide.read()
 
 
-def _stations_touched(tables: Source, plan: int) -> DataFrame:
+def _actual_and_planned(tables: Source, plan: int) -> Network:
+    """The wide table's settings rows, placed, in the actual configuration and in a plan."""
+
+    def settings(table: Table) -> DataFrame:
+        return tables.read(table).where(F.col("conf_id").isin(ACTUAL, plan))
+
+    placed = StagedPlacement({t: settings(t) for t in WIDE_TABLES}, dictionary_for(tables)).rows_of
+    return Network(lambda table: placed(table) if table in WIDE_TABLES else settings(table))
+
+
+def _configuration(both: Network, conf_id: int) -> Network:
+    return Network(lambda table: both.rows_of(table).where(F.col("conf_id") == conf_id))
+
+
+def _stations_touched(both: Network, plan: int) -> DataFrame:
     """The stations whose wide rows a plan can change.
 
-    Cell and barring rows count for the stations in the paths of their cell's children, which need
+    Cell and barring rows count for the stations in the paths of their cell's carriers, which need
     not be the station in their own path.
     """
-
-    def planned(table: Table) -> DataFrame:
-        return tables.read(table).where(F.col("conf_id") == plan)
-
-    objects, settings = tables.read(Table.OBJECTS), {table: planned(table) for table in WIDE_TABLES}
-    ids = key_set(stack(settings.values()).select(F.col("obj_gid").alias("co_gid")))
-    placed = StagedPlacement(settings, objects.join(ids, "co_gid", "left_semi")).rows_of
-    barred = placed(Table.BARRING).select("co_parent_gid")
+    planned = _configuration(both, plan).rows_of
+    barred = planned(Table.BARRING).select("co_parent_gid")
     cells = key_set(barred.union(planned(Table.LTE_CELLS).select("obj_gid")))
-    own = [placed(table).select("station") for table in HARDWARE_TABLES]
-    return stack([stations_below(objects, cells), *own]).distinct().dropna()
+    own = [planned(table).select("station") for table in HARDWARE_TABLES]
+    return stack([stations_below(both.rows_of(Table.CARRIERS), cells), *own]).distinct().dropna()
 
 
-def _activated(tables: Source, plan: int, stations: DataFrame) -> Network:
+def _activated(both: Network, plan: int, stations: DataFrame) -> Network:
     """Some stations as they will be under a plan."""
     is_actual, is_planned = F.col("conf_id") == ACTUAL, F.col("conf_id") == plan
-    objects = tables.read(Table.OBJECTS)
-    needed = objects_around(objects, stations, key_set(parents_on(objects, stations)))
-    settings = {table: tables.read(table).where(is_actual | is_planned) for table in WIDE_TABLES}
-    placement = StagedPlacement(settings, needed)
+    cells = key_set(parents_on(both.rows_of(Table.CARRIERS), stations))
+    barring = objects_around(both.rows_of(Table.BARRING), stations, cells)
 
     def rows_of(table: Table) -> DataFrame:
-        rows = placement.rows_of(table) if table in WIDE_TABLES else tables.read(table)
+        rows = barring if table == Table.BARRING else both.rows_of(table)
+        if table in HARDWARE_TABLES:
+            rows = lookup(rows, stations, ["station"], "semi")
         planned = rows.where(is_planned)
         replaced = planned.select("obj_gid").distinct()
-        active = planned.unionByName(lookup(rows.where(is_actual), replaced, ["obj_gid"], "anti"))
-        return lookup(active, stations, ["station"], "semi") if table in HARDWARE_TABLES else active
+        return planned.unionByName(lookup(rows.where(is_actual), replaced, ["obj_gid"], "anti"))
 
     return Network(rows_of)

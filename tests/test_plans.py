@@ -113,3 +113,16 @@ def test_placing_3g_cells_moves_no_path_of_an_unrelated_object(spark, tmp_path):
     cells = {Table.UMTS_CELLS: source.actual(Table.UMTS_CELLS)}
     moved = {row.co_gid for row in objects_of(source.read(Table.OBJECTS), cells).collect()}
     assert moved == {32, 81, 200, 201, 202, 203, 204, 210, 211}
+
+
+def test_building_and_refreshing_the_wide_table_read_the_dictionary_once(spark, odd):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with settings(spark, LARGE_TABLES), patch.object(DataFrameWriter, "parquet", noting_plan):
+        refreshed = bag(JOBS["lte_wide_refresh"](spark, odd))
+    assert len(scans("\n".join(plans), Table.OBJECTS)) == 1
+    assert refreshed and refreshed != bag(defined_rows(odd, "lte_wide"))
