@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mastbook.operators.frames import stack
+from mastbook.operators.frames import partitions_for, stack
 from mastbook.operators.line_counts import line_word, lines_in_word
 from mastbook.plans.dumps.loads import load_pending
 from mastbook.plans.history.changes import states
@@ -75,18 +75,23 @@ def _updated_history(
 
     def take_in(dumps: Dumps) -> None:
         stored, dates = history.read(), [file.dump_date for file in dumps.files.collect()]
-        merged = merge_versions(stored, states(dumps, "CELLID", VERSIONED_SETTINGS), dates)
+        arrived = states(dumps, "CELLID", VERSIONED_SETTINGS)
+        # There are no more states than lines, and lines can be counted without being parsed.
+        partitions = partitions_for(stack([stored, dumps.body()]))
+        merged = merge_versions(stored, arrived, dates, partitions)
         history.replace(merged, cleared=stored.where(_seen_on_any(dates)))
 
     load_pending(Dumps.open(spark, source).of(LTE), path, take_in, loads)
     return history
 
 
-def merge_versions(history: DataFrame, arrived: DataFrame, dates: Sequence[date]) -> DataFrame:
+def merge_versions(
+    history: DataFrame, arrived: DataFrame, dates: Sequence[date], partitions: int
+) -> DataFrame:
     """The new history of the cells that the dumps of ``dates`` show now, or showed before.
 
     A version's dates before the first of those stay one run. Only later ones are taken apart, so
-    the newest dump costs one row per version.
+    the newest dump costs one row per version. The cells are dealt over ``partitions`` tasks.
     """
     settings = F.struct(*VERSIONED_SETTINGS).alias("settings")
     earlier = F.filter("seen_on", lambda day: day < min(dates))
@@ -96,11 +101,13 @@ def merge_versions(history: DataFrame, arrived: DataFrame, dates: Sequence[date]
     new = arrived.withColumns({"touched": F.lit(True), "run": F.array("dump_date")})
     both = stack(rows.select("CELLID", settings, "touched", "run") for rows in (known, new))
 
-    # All that follows needs this one shuffle.
-    cell = Window.partitionBy("CELLID")
-    by_date = cell.orderBy("first")
+    # All that follows needs this one shuffle, and the windows share one sort.
+    by_date = Window.partitionBy("CELLID").orderBy("first")
+    cell = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     versioned = (
-        both.withColumns({"touched": F.bool_or("touched").over(cell), "first": F.get("run", 0)})
+        both.repartition(partitions, "CELLID")
+        .withColumn("first", F.get("run", 0))
+        .withColumn("touched", F.bool_or("touched").over(cell))
         .where(F.col("touched") & F.isnotnull("first"))
         .withColumn("next_date", F.lead("first").over(by_date))
         .withColumn("differs", ~F.lag("settings").over(by_date).eqNullSafe(F.col("settings")))

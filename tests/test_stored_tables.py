@@ -1,14 +1,30 @@
 """Jobs that merge into a stored table: plans, the cell history and the station registry."""
 
+from datetime import UTC, date, datetime
+
+import pyarrow.parquet as pq
 import pytest
 
 from mastbook.plans.dumps import loads
-from mastbook.plans.history.registers import cell_history, station_registry_upsert
+from mastbook.plans.history.registers import (
+    cell_history,
+    cell_settings_on_date,
+    station_registry_upsert,
+)
 from mastbook.plans.planning.activation import lte_wide_refresh, plan_apply
 from mastbook.schemas import ACTUAL, SETTINGS_TABLES, Table
 from mastbook.storage import keyed_table
 from tests import mini_network, odd_network
-from tests.support import Stopped, add_rows, bag, defined_rows, read_tables, stop_at, write_tables
+from tests.support import (
+    Stopped,
+    add_rows,
+    bag,
+    defined_rows,
+    read_tables,
+    settings,
+    stop_at,
+    write_tables,
+)
 
 
 def activated(tables, plan):
@@ -68,3 +84,18 @@ def test_late_grown_and_repeated_dumps_give_the_same_table(spark, odd, tmp_path,
     job(spark, source, folder, loads=1)
     add_rows(source, Table.DUMP_LINES, lines)
     assert bag(job(spark, source, folder)) == bag(defined_rows(odd, job.__name__))
+
+
+def test_a_task_merges_a_bounded_share_of_the_cells_whatever_the_session_says(spark, tmp_path):
+    # This dump is made up for the test.
+    count, day, arrival = 250_000, date(2018, 2, 5), datetime(2018, 2, 6, tzinfo=UTC)
+    tables = {
+        Table.DUMP_FILES: [(0, f"{day}_LTE_CFG_QUERRY.csv", arrival)],
+        Table.DUMP_LINES: [(0, n + 1, f"{n},{n}-1{',' * 17}") for n in range(count)],
+    }
+    source = write_tables(tmp_path / "source", tables)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        known = cell_settings_on_date(spark, source, str(tmp_path), day)
+    assert known.groupBy("valid_from", "confirmed_on").count().collect() == [(day, day, count)]
+    parts = (tmp_path / "cell_history").rglob("part-*")
+    assert max(pq.read_metadata(part).num_rows for part in parts) <= 200_000
