@@ -27,8 +27,11 @@ from mastbook.llm.word_cache import (
     load_tokenizer,
     read_tokenizer,
 )
+from mastbook.llm.worker_cache import kept_by_worker
 
-CACHED_PIECES = 100_000
+# A worker holds both caches beside the merges. Pieces are Python objects, and so cost far more.
+CACHED_WORDS = 500_000
+CACHED_PIECES = 10_000
 GONE = -1
 UNSUPPORTED_OPTIONS = (
     "dropout",
@@ -121,7 +124,8 @@ class Codec:
         strings = {number: string for string, number in {**ids, **self._special}.items()}
         self._strings = pa.array([strings.get(number, "") for number in range(max(strings) + 1)])
         self._cached_piece = lru_cache(CACHED_PIECES)(self._encode_piece)
-        self._words = WordCache(self._encode_each) if drops_white_space(rules) else None
+        by_word = drops_white_space(rules)
+        self._words = WordCache(self._encode_each, CACHED_WORDS) if by_word else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -161,7 +165,7 @@ class Codec:
         return tuple(merge_symbols(symbols, self._merges))
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _codec(definition: str) -> Codec:
     """One codec per Python worker, so that its word cache serves task after task."""
     return Codec(definition)

@@ -13,7 +13,7 @@ left behind is never listed.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain
 from zlib import crc32
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from mastbook.llm.batches import Ragged, slices
 from mastbook.llm.documents import prepare_workers, stored, whole_text
 from mastbook.llm.word_cache import WordCache, drops_white_space, load_tokenizer, read_tokenizer
+from mastbook.llm.worker_cache import kept_by_worker
 from mastbook.operators.frames import shuffle_partitions
 from mastbook.storage.files import make_folder, resolve, save_table, unique_name
 from mastbook.storage.scratch import discard
@@ -144,7 +145,7 @@ def _address(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def _encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     """One encoder per Python worker, so that its word cache serves task after task."""
     tokenizer = load_tokenizer(definition)

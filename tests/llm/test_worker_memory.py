@@ -1,13 +1,18 @@
 """What a Python worker is sent at once, and what it keeps between tasks."""
 
+import tracemalloc
+import weakref
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from mastbook.llm import bpe, toxicity
 from mastbook.llm.batches import SLICE_BYTES, Ragged, Words
-from mastbook.llm.documents import BATCH_BYTES, prepare_workers
-from mastbook.llm.word_cache import LONGEST_CACHED_WORD, WordCache
-from tests.llm.corpus import prose
+from mastbook.llm.documents import BATCH_BYTES, prepare_workers, with_text_results
+from mastbook.llm.kneser_ney import fit_pair
+from mastbook.llm.word_cache import LONGEST_CACHED_WORD, WordCache, read_tokenizer
+from tests.llm.corpus import documents, prose
 
 
 def code_points(words):
@@ -53,3 +58,34 @@ def test_batches_are_small_unless_the_session_says_otherwise(spark):
     texts = spark.range(1_000, 2_000, numPartitions=1).selectExpr("repeat(string(id), 2500)")
     batches = texts.mapInArrow(sizes, "size long").collect()
     assert len(batches) > 1 and max(batch.size for batch in batches) < 1.1 * SLICE_BYTES
+
+
+def test_looking_up_ngrams_builds_nothing_of_the_size_of_the_model(spark):
+    counts = ["2L ordinary", "2L toxic", "3L ordinary_sources", "3L toxic_sources"]
+    model = fit_pair(spark.range(100_000).selectExpr("id * id gram", *counts), toxicity.WORD_GRAMS)
+    tracemalloc.start()
+    try:
+        known, unknown, beyond = model.log_probabilities(np.array([4, 5, 1 << 61]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100_000
+    assert (known > unknown).all() and np.isfinite(beyond).all()
+
+
+def test_a_worker_keeps_its_codec_until_it_scores_toxicity(spark, monkeypatch):
+    docs = documents(spark, ["a b a b"])
+    model = toxicity.train_toxicity(docs, docs.selectExpr("doc_id", "0 toxic"))
+    monkeypatch.setattr(toxicity, "with_text_results", lambda docs, work, schema: work)
+    codec = weakref.ref(bpe._codec(read_tokenizer()))
+    assert bpe._codec(read_tokenizer()) is codec()
+    toxicity.with_toxicity(docs, model)(pa.array(["a b"]))
+    assert codec() is None
+
+
+def test_arrow_and_numpy_share_an_allocator_in_a_worker(spark):
+    def allocator(texts):
+        return [pa.array([pa.default_memory_pool().backend_name] * len(texts))]
+
+    found = with_text_results(documents(spark, ["a"]), allocator, "allocator string")
+    assert found.first().allocator == "system"
