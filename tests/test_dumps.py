@@ -4,6 +4,7 @@ import csv
 import logging
 import os
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,16 @@ from mastbook.sources.dumps import Dumps, records_to_store
 from mastbook.storage import files
 from mastbook.storage.scratch import staged
 from tests import mini_network, odd_network
-from tests.support import Stopped, add_rows, bag, defined_rows, settings, stop_at, write_tables
+from tests.support import (
+    Stopped,
+    add_rows,
+    bag,
+    defined_rows,
+    final_plan,
+    settings,
+    stop_at,
+    write_tables,
+)
 
 DAY, NEXT_DAY = date(2018, 5, 7), date(2018, 5, 8)
 
@@ -117,6 +127,14 @@ def test_single_file_dumps_keep_their_line_numbers_across_blocks(spark, tmp_path
     assert bag(listed) == bag([(names[0], True, 399), (names[1], False, 2)])
 
 
+def test_lines_are_valid_text_without_their_line_end(spark, tmp_path):
+    # These lines, one of them with a corrupt byte, are made up for the test.
+    (tmp_path / dump_name(UMTS, DAY)).write_bytes(b"a\rb\nc\r\r\nd\xff\n\r\n")
+    lines = DumpFolderSource(spark, str(tmp_path)).dump_lines([0])
+    stored = [(n, bytes(raw)) for n, raw in lines.selectExpr("line_no", "binary(line)").collect()]
+    assert bag(stored) == bag(enumerate([b"a\rb", b"c\r", "d\ufffd".encode(), b""]))
+
+
 def test_a_missing_dump_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         DumpFolderSource(spark, str(tmp_path / "nowhere"))
@@ -198,6 +216,61 @@ def test_a_crowded_station_comes_back_whole_from_parts_of_bounded_size(spark, tm
     assert max(len(part.read_bytes().splitlines()) - 1 for part in parts) <= 50_000
 
 
+def test_long_records_are_saved_in_parts_of_bounded_bytes(spark, tmp_path):
+    # This name, of 10,001 bytes once its quotes are doubled, is made up for the test.
+    count, long_name, folder = 24_000, 'é"' * 2500 + "\n", tmp_path / "dump"
+    name = F.when(F.col("wcel_c_id") % 3 == 0, long_name).otherwise("short")
+    cells = spark.range(count, numPartitions=1).toDF("wcel_c_id").withColumn("co_name", name)
+    write_dump(stack([no_rows(spark, CELL_TABLES[UMTS]), cells]), UMTS, str(folder))
+    sizes = [part.stat().st_size for part in folder.glob("part-*")]
+    assert max(sizes) <= 32_000_000 and len(sizes) == 4
+    saved = read_dump(spark, UMTS, str(folder)).select("wcel_c_id", F.col("co_name") == name)
+    assert bag(saved) == bag((n, True) for n in range(count))
+    as_text = spark.read.csv(str(folder), header=True, multiLine=True, escape='"')
+    assert as_text.select("_c0").distinct().count() == count
+
+
+def test_long_lines_are_reloaded_in_tasks_of_bounded_bytes(spark, tmp_path):
+    # This dump, of which some lines come twice, is made up for the test.
+    count, line = 8000, f"0,007,S,{'n' * 10_000},1,2,3,,,,ip"
+    tables = {
+        Table.DUMP_FILES: [(0, dump_name(UMTS, DAY), 0)],
+        Table.DUMP_LINES: [(0, n % count + 1, line) for n in range(count + 100)],
+    }
+    dumps = Dumps.open(spark, write_tables(tmp_path, tables)).of(UMTS)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        cells = dumps.cell_tables()[UMTS].withColumn("task", F.spark_partition_id())
+        sizes = [n for _, n in cells.groupBy("task").agg(F.sum(F.length("co_name"))).collect()]
+    assert sum(sizes) == count * 10_000 and max(sizes) <= 64_000_000
+
+
+def test_saved_texts_are_shuffled_neither_to_be_numbered_nor_to_be_compared(spark, mini):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(saved_dump_check(spark, mini))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "RMOD" in line or "isnull(_piece" in line]
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"RMOD": "RMOD || ' '"},
+        {"TXRX": "TXRX || RMOD", "RMOD": "string(NULL)"},
+    ],
+)
+def test_a_row_that_returns_with_other_values_is_lost(spark, mini, changes):
+    reload = Dumps.cell_tables
+
+    def altered(dumps):
+        tables = reload(dumps)
+        return tables | {LTE: tables[LTE].withColumns({n: F.expr(e) for n, e in changes.items()})}
+
+    with patch.object(Dumps, "cell_tables", altered):
+        checked = saved_dump_check(spark, mini)
+    totals = checked.groupBy("tech").sum("saved_rows", "reloaded_rows", "lost_rows")
+    assert bag(totals) == bag([(LTE, 6, 6, 6), (UMTS, 2, 2, 0)])
+
+
 def test_a_long_dump_is_stored_in_bounded_stretches_whatever_the_session_says(spark):
     # This dump, of which some lines come twice, is made up for the test.
     count = 400_000
