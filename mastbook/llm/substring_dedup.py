repeated_passages: shuffle the texts once instead of four times

Symptom: Removing repeated passages shuffled 8.1 times the size of its input.
Evidence: On 0.51 GB, whole texts made up 2214 of 4132 MB: they moved twice to merge copies, once to cut pieces and once to attach the result. The places of pieces and repeats each moved twice.
Fix: The documents go once into a working copy bucketed by id, and only places are sent to them. Copies of a text are found from digests. The working copy is briefly listed in the session's catalog.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 619 -> 650 s, shuffle 5.18 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 4.01 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 5414 -> 4007 s, shuffle 60.58 -> 36.80 GB, spill 1.60 -> 1.60 GB, read 36.32 -> 43.13 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 512 -> 499 s, shuffle 1.49 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.37 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -10,9 +10,13 @@ so equal windows have equal anchors at equal offsets, and neighbouring windows m
    ends. Hashes only route pieces; bytes decide.
 4. The bucket of a frequent anchor is split. Windows that come first in their part of it go through
    these steps again with the whole window as the anchor, until no bucket has had to be split.
+
+The documents are shuffled once, into a working copy that keeps their partitioning. The places of
+pieces and repeats are then sent to the texts, which stay where they are.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
 
@@ -20,11 +24,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastbook.llm.batches import bytes_of, run_starts, scramble, slices, whole_groups
 from mastbook.llm.documents import (
+    SHUFFLE_CLEANUP,
     distinct_texts,
     prepare_workers,
     repeated_values,
@@ -33,16 +38,22 @@ from mastbook.llm.documents import (
     whole_text,
 )
 from mastbook.llm.suffix_sort import deep_shallow_sort
-from mastbook.operators.frames import stack
+from mastbook.operators.frames import shuffle_partitions, stack
 from mastbook.operators.joins import lookup
-from mastbook.storage.scratch import discard
+from mastbook.storage.scratch import bucketed, discard
 
 BUCKET_SIZE = 4096
 # Long texts are handled as overlapping stretches of this many windows.
 STRETCH_WINDOWS = 1 << 16
-STRETCH = ("doc", "version", "start")
+DOCUMENT = ("doc", "version")
+STRETCH = (*DOCUMENT, "start")
 LAST_ID = (1 << 63) - 1
 RESULTS = "removed array<struct<start: long, end: long>>, kept binary"
+SEARCH_SETTINGS = {
+    # Lets a join by stretch use the partitioning by document, which is only a part of its key.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    SHUFFLE_CLEANUP: "true",
+}
 
 
 class Search(NamedTuple):
@@ -74,30 +85,58 @@ def with_repeats_removed(
     """
     if min_bytes < 1 or bucket_size < 4:
         raise ValueError("min_bytes must be at least 1, and bucket_size at least 4")
-    prepare_workers(docs.sparkSession)
-    texts = distinct_texts(docs).select(
-        "digest",
-        F.coalesce("first_id", F.lit(LAST_ID)).alias("doc"),
-        F.xxhash64("digest").alias("version"),
-        F.col("text").cast("binary").alias("bytes"),
+    spark = docs.sparkSession
+    prepare_workers(spark)
+    keyed = docs.drop("removed", "kept").select(
+        F.struct("*").alias("document"),
+        text_digest().alias("digest"),
+        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc"),
+        F.octet_length(whole_text()).cast("long").alias("size"),
     )
-    repeats = (
-        _repeated_ranges(_stretches(texts, min_bytes), min_bytes, bucket_size)
-        .groupBy("doc", "version")
+    keyed = keyed.withColumn("version", F.xxhash64("digest"))
+    with _settings(spark, SEARCH_SETTINGS):
+        rows = bucketed(keyed, DOCUMENT, shuffle_partitions(docs))
+        copies = stored(_later_copies(rows, distinct_texts(docs), min_bytes))
+        stretches = _stretches(_with_bytes(rows), min_bytes).dropDuplicates(list(STRETCH))
+        repeats = _repeated_ranges(stretches, copies, min_bytes, bucket_size)
+
+    ranges = (
+        stack([copies, repeats])
+        .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges"))
     )
-    by_text = stored(texts.drop("bytes").join(repeats, ["doc", "version"], "left"))
+    marked = _with_bytes(rows.join(ranges, list(DOCUMENT), "left"))
+    results = F.arrow_udf(_cut_out, RESULTS)("bytes", "ranges")
+    return marked.select("document.*", F.inline(F.array(results)))
 
-    keyed = docs.drop("removed", "kept").select(
-        F.struct("*").alias("document"), text_digest().alias("digest")
+
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _with_bytes(rows: DataFrame) -> DataFrame:
+    texts = rows.withColumn("text", F.col("document.text"))
+    return texts.withColumn("bytes", whole_text().cast("binary"))
+
+
+def _later_copies(rows: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """One range over the whole of each document whose text also stands under a smaller id."""
+    searched = rows.where(F.col("size") >= window)
+    return (
+        lookup(searched, texts.select("digest", "first_id"), ["digest"])
+        .where(F.col("doc") > F.coalesce("first_id", F.lit(LAST_ID)))
+        .select(*DOCUMENT, F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))
+        .distinct()
     )
-    rows = lookup(keyed, by_text, ["digest"]).withColumn("text", F.col("document.text"))
-    size = F.octet_length(whole_text()).cast("long")
-    is_copy = (F.coalesce("document.doc_id", F.lit(LAST_ID)) > F.col("doc")) & (size >= min_bytes)
-    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end")))
-    ranges = F.when(is_copy, everything).otherwise(F.col("ranges"))
-    results = F.arrow_udf(_cut_out, RESULTS)(whole_text().cast("binary"), ranges)
-    return rows.select("document.*", F.inline(F.array(results)))
 
 
 def _stretches(texts: DataFrame, window: int) -> DataFrame:
@@ -110,20 +149,27 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _repeated_ranges(stretches: DataFrame, window: int, bucket_size: int) -> DataFrame:
-    """The byte ranges of runs of repeated windows, from as many passes as it takes."""
-    decided = []
+def _repeated_ranges(
+    stretches: DataFrame, copies: DataFrame, window: int, bucket_size: int
+) -> DataFrame:
+    """The byte ranges of repeated windows outside ``copies``, from as many passes as it takes."""
+    searched, decided = stretches.join(copies, list(DOCUMENT), "left_anti"), []
     for seed in count():
         search = Search(window, window if seed else max(1, window * 8 // 25), seed)
-        outcome = _one_pass(stretches, search, bucket_size)
+        outcome = _one_pass(searched, stretches, search, bucket_size)
         decided.append(outcome.where(F.col("bytes").isNull()).drop("bytes"))
-        stretches = outcome.where(F.col("bytes").isNotNull()).drop("end")
+        searched = stretches = outcome.where(F.col("bytes").isNotNull()).drop("end")
         if stretches.isEmpty():
             return stack(decided)
 
 
-def _one_pass(stretches: DataFrame, search: Search, bucket_size: int) -> DataFrame:
-    """Ranges that are repeats and, with their ``bytes``, ranges that are still undecided."""
+def _one_pass(
+    searched: DataFrame, stretches: DataFrame, search: Search, bucket_size: int
+) -> DataFrame:
+    """Ranges that are repeats and, with their ``bytes``, ranges that are still undecided.
+
+    Only the ``searched`` ones among the stretches get anchors, so the others yield no pieces.
+    """
 
     def find_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,20 +181,17 @@ def _one_pass(stretches: DataFrame, search: Search, bucket_size: int) -> DataFra
 
     place = ", ".join(f"{name} long" for name in STRETCH)
     anchors = stored(
-        stretches.mapInArrow(find_anchors, f"{place}, anchor long, first int, lead int, size int")
+        searched.mapInArrow(find_anchors, f"{place}, anchor long, first int, lead int, size int")
     )
     shared = repeated_values(anchors, "anchor")
     n_parts = F.ceil(F.col("count") / bucket_size)
     # Part 0 is a whole bucket.
     part = F.when(n_parts > 1, 1 + F.pmod(F.xxhash64(*STRETCH, "first", "anchor"), n_parts))
-    piece = F.struct("anchor", part.otherwise(0).alias("part"), "first", "lead", "size")
-    wanted = stored(
-        anchors.join(shared, "anchor").groupBy(*STRETCH).agg(F.collect_list(piece).alias("pieces"))
-    )
+    pieces = anchors.join(shared, "anchor").withColumn("part", part.otherwise(0))
+    wanted = stored(pieces.drop("count"))
     discard(anchors, shared)
     outcome = stored(
         stretches.join(wanted, list(STRETCH))
-        .select(*STRETCH, "bytes", F.inline("pieces"))
         .withColumn("bytes", F.substring("bytes", F.col("first") + 1, F.col("size")))
         .withColumn("start", F.col("start") + F.col("first"))
         .drop("first", "size")

@@ -51,6 +51,25 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return copy
 
 
+def bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like ``staged``, but in buckets, so that joining or grouping by ``keys`` doesn't move it.
+
+    Spark knows of buckets only through its catalog, where the copy is listed until it is opened.
+    """
+    spark, name = rows.sparkSession, unique_name("staged")
+    path, table = f"{shared_folder(spark)}/{name}", name.replace("-", "_")
+    file_system, location = resolve(spark, path)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    try:
+        writer.saveAsTable(table, "parquet", path=file_system.makeQualified(location).toString())
+        copy = spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    file_system.deleteOnExit(location)
+    _working_copies[copy] = path
+    return copy
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)

@@ -10,8 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mastbook.llm import substring_dedup
+from mastbook.llm.documents import stored
 from mastbook.llm.substring_dedup import with_repeats_removed
 from mastbook.llm.suffix_sort import deep_shallow_sort
+from tests import support
 from tests.llm.corpus import documents, odd_documents, prose, rows_of_odd
 
 
@@ -76,3 +78,40 @@ def test_odd_rows(spark):
         is_copy = (row.doc_id, row.text) == (7, prose(1, 60))
         assert (row.removed, row.kept) == (([(0, len(data))], b"") if is_copy else ([], data))
     assert with_repeats_removed(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["10m", -1])
+def test_repeated_rows_are_one_document_and_null_ids_come_last(spark, broadcast_up_to):
+    first, unnamed, half = prose(1, 40), prose(2, 40), prose(3, 40)
+    expected = 2 * [
+        (1, first, first),
+        (2, first, ""),
+        (None, first, ""),
+        (None, unnamed, unnamed),
+        (None, half, ""),
+        (2, half + half, half),
+        (3, "short", "short"),
+        (4, "short", "short"),
+        (4, None, ""),
+    ]
+    docs = support.frame(spark, [row[:2] for row in expected], "doc_id int, text string")
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
+        rows = with_repeats_removed(docs.selectExpr("*", "null AS untyped")).collect()
+    found = [(row.doc_id, row.text, row.kept.decode()) for row in rows]
+    assert support.bag(found) == support.bag(expected)
+
+
+def test_no_join_shuffles_the_texts(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return stored(rows)
+
+    monkeypatch.setattr(substring_dedup, "stored", explained)
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with_repeats_removed(stored(documents(spark, patchwork()))).explain("formatted")
+    exchange = r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\((\w+)"
+    shuffles = re.findall(exchange, capsys.readouterr().out)
+    with_text = [key for columns, key in shuffles if re.search("(bytes|text|document)#", columns)]
+    assert with_text == ["anchor"]
+    assert spark.catalog.listTables(pattern="staged*") == []
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
