stream_dump_ingest: let each table read only its own lines

Symptom: Taking in a batch read eleven times as many rows as it held.
Evidence: 2.72 million lines caused 29.9 million rows read, since both record tables, the quarantine and the table of unlisted lines each scanned the whole working copy.
Fix: Lines are sorted out as the batch is copied, into a folder each for LTE records, 3G records, other dump lines and lines of no dump. Every table scans only its folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 829 s, shuffle 1.42 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 3.09 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3499 -> 3539 s, shuffle 8.51 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 46.38 -> 18.58 GB, longest task 13 -> 27 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 889 -> 845 s, shuffle 1.42 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 3.09 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mastbook.operators.frames import no_rows, stack, together
 from mastbook.plans.dumps.checks import LINE_QUARANTINE
 from mastbook.schemas import LTE, UMTS, Table
-from mastbook.sources.dumps import Dumps, bad_lines, records_to_store
+from mastbook.sources.dumps import Dumps, bad_lines, check_lines, records_to_store
 from mastbook.sources.tables import SourceLike
 from mastbook.storage.append_table import AppendTable, covering
 from mastbook.storage.scratch import discard, output_folder, staged
@@ -17,6 +17,11 @@ from mastbook.streaming.runner import drain
 RECORD_TABLES = {LTE: "lte_records", UMTS: "umts_records"}
 UNLISTED = "unlisted_lines"
 
+# A line is a record of one technology, any other line of a dump, or a line of no known dump.
+NO_RECORD, NO_DUMP = "no_record", "no_dump"
+KINDS = (*RECORD_TABLES, NO_RECORD, NO_DUMP)
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def stream_dump_ingest(
     spark: SparkSession, source: SourceLike, folder: str | None = None
@@ -33,22 +38,28 @@ def stream_dump_ingest(
     delivered, listing = dumps.source.stream(Table.DUMP_LINES), dumps.source.read(Table.DUMP_FILES)
 
     def routed(lines: DataFrame) -> dict[str, DataFrame]:
-        body = dumps.described(lines.where(F.col("line_no") > 0), "tech", "dump_date")
+        of_kind = {kind: lines.where(F.col("kind") == kind).drop("kind") for kind in KINDS}
+
+        def body(kind: str) -> DataFrame:
+            return dumps.described(of_kind[kind].where(F.col("line_no") > 0), "tech", "dump_date")
+
         return {
-            **{name: records_to_store(body, tech) for tech, name in RECORD_TABLES.items()},
-            LINE_QUARANTINE: bad_lines(body),
-            UNLISTED: lines.join(listing, "file_id", "left_anti").distinct(),
+            **{name: records_to_store(body(tech), tech) for tech, name in RECORD_TABLES.items()},
+            LINE_QUARANTINE: bad_lines(body(NO_RECORD)),
+            UNLISTED: of_kind[NO_DUMP].join(listing, "file_id", "left_anti").distinct(),
         }
 
     tables = {
         name: AppendTable(spark, f"{path}/{name}", rows.schema, ["file_id", "line_no"])
-        for name, rows in routed(no_rows(spark, delivered.schema)).items()
+        for name, rows in routed(_with_kind(no_rows(spark, delivered.schema), dumps)).items()
     }
 
     def write(batch: DataFrame) -> None:
+        # With a file open for each kind, a task needn't sort. This session is the stream's own.
+        batch.sparkSession.conf.set(OPEN_FILES_SETTING, len(KINDS) + 1)
         # A batch may be a whole backlog. In a cache its text would lie uncompressed, and every
-        # reader would fetch all of it. From a copy, each takes only its columns and files.
-        lines = staged(batch)
+        # reader would fetch all of it. From a copy, each takes only its columns and its kind.
+        lines = staged(_with_kind(batch, dumps), ["kind"])
         try:
             files = covering(lines, "file_id")
             adds = [partial(tables[name].add, rows, files) for name, rows in routed(lines).items()]
@@ -65,3 +76,11 @@ def stream_dump_ingest(
         F.count_distinct("Site").alias("sites"),
     )
     return dumps.files.select("file_id", "tech", "dump_date").join(counts, "file_id")
+
+
+def _with_kind(lines: DataFrame, dumps: Dumps) -> DataFrame:
+    """All lines, each with the one of ``KINDS`` that it is."""
+    techs = dumps.files.select("file_id", "tech")
+    known = lines.join(F.broadcast(techs) if dumps.is_small else techs, "file_id", "left")
+    kind = F.when(F.isnull("tech"), NO_DUMP).when(F.isnull("reason"), F.col("tech"))
+    return check_lines(known).select(*lines.columns, kind.otherwise(NO_RECORD).alias("kind"))

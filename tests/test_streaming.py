@@ -1,10 +1,12 @@
 """The streams under arbitrary batches, second deliveries, stops and restarts."""
 
-from datetime import UTC, datetime
+import re
+from datetime import UTC, date, datetime
 
 import pytest
 
 from mastbook.jobs import JOBS
+from mastbook.plans.dumps.checks import LINE_QUARANTINE
 from mastbook.schemas import Table
 from mastbook.sources.tables import ParquetSource
 from mastbook.storage import files
@@ -72,3 +74,48 @@ def test_a_backlog_is_not_held_in_memory_and_leaves_no_copy(spark, odd, tmp_path
     assert bag(counts) == bag(defined_rows(odd, "stream_dump_ingest"))
     assert len(plans) == 4 and not any("InMemoryTableScan" in plan for plan in plans)
     assert list(shared.iterdir()) == []
+
+
+def test_each_table_reads_only_its_own_lines_of_a_batch(spark, odd, tmp_path, monkeypatch):
+    folders, add = [], AppendTable.add
+
+    def noting_folders(table, rows, within):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        folders.append(re.findall(r"PartitionFilters: \[[^]]*kind#\d+ = (\w+)", plan))
+        add(table, rows, within)
+
+    monkeypatch.setattr(AppendTable, "add", noting_folders)
+    stream_dump_ingest(spark, odd, str(tmp_path))
+    assert sorted(folders) == [["3G"], ["LTE"], ["no_dump"], ["no_record"]]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_odd_lines_are_stored_once_each_in_their_own_table(spark, tmp_path):
+    # These files and lines are made up for the test.
+    arrival, record = datetime(2018, 3, 1, tzinfo=UTC), "0,007,S,cell,1,2,3,,,,"
+    listing = [(1, "2018-02-01_3G_CFG_QUERRY.csv", arrival), (2, "notes.txt", arrival)]
+    in_dump = [(1, 1, record), (1, 2, ""), (1, 3, None), (1, 4, "0,007")]
+    passed_over = [(1, 0, "header"), (1, None, record), (2, 1, record)]
+    strays = [(7, 0, "header"), (7, 1, record), (None, 1, record)]
+    tables = {Table.DUMP_FILES: listing, Table.DUMP_LINES: 2 * (in_dump + passed_over + strays)}
+    counts = stream_dump_ingest(spark, write_tables(tmp_path / "inbox", tables), str(tmp_path))
+
+    def stored(name):
+        return bag(spark.read.parquet(f"{tmp_path}/ingest/{name}").drop("load"))
+
+    assert counts.collect() == [(1, "3G", date(2018, 2, 1), 1, 3, 1)]
+    assert stored(UNLISTED) == bag(strays)
+    assert stored(LINE_QUARANTINE) == bag(
+        [(1, 2, "blank", ""), (1, 3, "quoting", None), (1, 4, "field_count", "0,007")]
+    )
+
+
+def test_a_file_that_is_listed_for_both_technologies_is_read_as_both(spark, tmp_path):
+    # This listing and its line are made up for the test.
+    arrival = datetime(2018, 3, 1, tzinfo=UTC)
+    tables = {
+        Table.DUMP_FILES: [(1, f"{tech}_CFG_QUERRY.csv", arrival) for tech in ("LTE", "3G")],
+        Table.DUMP_LINES: [(1, 1, "0,007,S,cell,1,2,3,,,,")],
+    }
+    counts = stream_dump_ingest(spark, write_tables(tmp_path / "inbox", tables), str(tmp_path))
+    assert bag(counts) == bag([(1, "LTE", None, 1, 1, 1), (1, "3G", None, 1, 1, 1)])
